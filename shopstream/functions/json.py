@@ -1,0 +1,146 @@
+"""Strict decoding of storefront event payloads into typed columns.
+
+Every payload (a topic record's value, a stored ``event_json`` or an uploaded
+line) goes through :func:`decode_payload`, which is made only of built-in
+Spark expressions so it stays JVM-side and runs inside whole-stage stages.
+
+Rules enforced here:
+
+* A payload is *decoded* only when it is one strict JSON object, optionally
+  surrounded by JSON white space.  Single quotes, a byte-order mark, bare
+  ``NaN``/``Infinity``, trailing commas, truncated text and trailing text all
+  fail.  ``try_parse_json`` is strict about the first five but stops reading
+  after the first value, so the payload is parsed inside an array that ends
+  with a marker string: any text after the object either breaks the array or
+  displaces the marker.
+* A repeated key takes its last value (the session must allow duplicate keys
+  in variants; see :func:`shopstream.session.configure`).
+* Key presence is kept apart from a JSON ``null``: an absent key gives a SQL
+  NULL variant, a present ``null`` gives a variant null.
+* Text fields are taken only from JSON strings, exactly as sent.
+* A price is a JSON number, or a string in plain decimal or exponent notation
+  with no white space; anything else (booleans, ``"NaN"``, ``"inf"``,
+  ``"1_000"``, ``"1d"``, ``"12,50"``) is NULL.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The six keys every wire event must carry, in wire order.
+REQUIRED_KEYS = ("event_type", "user_id", "session_id", "sku", "price", "timestamp")
+
+# The text fields that are taken from JSON strings.
+TEXT_KEYS = ("event_type", "user_id", "session_id", "sku")
+
+# Marker appended as a second array element to detect text after the object.
+_END_MARKER = "~shopstream:end-of-payload~"
+
+# JSON white space is space, tab, line feed and carriage return.
+_JSON_WS = " \t\n\r"
+
+# Plain decimal or exponent notation, no white space, optional sign.
+PRICE_TEXT_PATTERN = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
+_NUMERIC_VARIANT_TYPES = r"\A(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))\z"
+
+
+def _variant_type(v: Column) -> Column:
+    """Type name of a scalar variant (``STRING``, ``BIGINT``, ``DECIMAL(4,2)``...)."""
+    return F.schema_of_variant(v)
+
+
+def json_text(v: Column) -> Column:
+    """JSON text of a variant value; NULL when the value is absent."""
+    return F.to_json(v)
+
+
+def parse_object(payload: Column) -> Column:
+    """Variant holding the payload's top-level object, or NULL if not strict JSON.
+
+    White space around the object is allowed; anything else is rejected.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARKER}"]')))
+    first = F.variant_get(wrapped, "$[0]", "variant")
+    well_formed = (
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+        & F.ltrim(payload, F.lit(_JSON_WS)).startswith("{")
+    )
+    return F.when(F.coalesce(well_formed, F.lit(False)), first)
+
+
+def _field(obj: Column, key: str) -> Column:
+    return F.variant_get(obj, f"$.{key}", "variant")
+
+
+def string_value(v: Column) -> Column:
+    """The string when ``v`` is a JSON string, else NULL."""
+    return F.when(_variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def price_value(v: Column) -> Column:
+    """Price as double: a JSON number, or a string in decimal/exponent notation."""
+    vtype = _variant_type(v)
+    as_text = F.variant_get(v, "$", "string")
+    return (
+        F.when(vtype.rlike(_NUMERIC_VARIANT_TYPES), F.variant_get(v, "$", "double"))
+        .when((vtype == "STRING") & as_text.rlike(PRICE_TEXT_PATTERN), as_text.try_cast("double"))
+    )
+
+
+def scalar_text(v: Column) -> Column:
+    """A JSON string unchanged; any other value as its JSON text; NULL if absent or null."""
+    return (
+        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+        .when(_variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
+        .otherwise(F.to_json(v))
+    )
+
+
+def decode_payload(df, payload_col: str = "value", keep_object: bool = False):
+    """Add the decoded event fields of ``payload_col`` to ``df``.
+
+    Added columns: ``decoded`` (strict JSON object), ``missing_keys`` (absent
+    required keys, sorted; NULL when not decoded), ``event_type``, ``user_id``,
+    ``session_id``, ``sku`` (JSON strings exactly), ``price`` (double),
+    ``event_time_text`` (timestamp when a JSON string), ``event_time_json``
+    (the timestamp value as text, numbers included), ``event_type_json`` and
+    ``price_json`` (JSON text of those values, for messages), and, when
+    ``keep_object`` is set, ``payload_object`` (the variant object).
+    Existing columns with these names are replaced.
+    """
+    obj = "payload_object"
+    staged = df.withColumn(obj, parse_object(F.col(payload_col)))
+    # One projection per step: CollapseProject keeps expensive variant
+    # extractions from being repeated when later steps reference them twice.
+    fields = {f"_v_{k}": _field(F.col(obj), k) for k in REQUIRED_KEYS}
+    staged = staged.select("*", *[c.alias(n) for n, c in fields.items()])
+    missing = F.array_compact(
+        F.array(*[F.when(F.col(f"_v_{k}").isNull(), F.lit(k)) for k in sorted(REQUIRED_KEYS)])
+    )
+    out = staged.select(
+        *[c for c in df.columns if c not in _DECODED_COLUMNS],
+        *([F.col(obj)] if keep_object else []),
+        F.col(obj).isNotNull().alias("decoded"),
+        F.when(F.col(obj).isNotNull(), missing).alias("missing_keys"),
+        *[string_value(F.col(f"_v_{k}")).alias(k) for k in TEXT_KEYS],
+        price_value(F.col("_v_price")).alias("price"),
+        string_value(F.col("_v_timestamp")).alias("event_time_text"),
+        scalar_text(F.col("_v_timestamp")).alias("event_time_json"),
+        json_text(F.col("_v_event_type")).alias("event_type_json"),
+        json_text(F.col("_v_price")).alias("price_json"),
+    )
+    return out
+
+
+_DECODED_COLUMNS = {
+    "payload_object", "decoded", "missing_keys", *TEXT_KEYS, "price", "event_time_text",
+    "event_time_json", "event_type_json", "price_json",
+}
+
+
+def object_keys(payload: Column) -> Column:
+    """Distinct top-level key names of a payload that is a JSON object."""
+    return F.array_distinct(F.json_object_keys(F.trim(payload, F.lit(_JSON_WS))))

@@ -1,0 +1,38 @@
+"""Rates and money arithmetic shared by every report."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Exact accumulator for prices: a double converts to its shortest decimal
+# text, so 19.99 adds as exactly 19.99 and the sum does not depend on the
+# order in which partitions are combined.
+MONEY_TYPE = "decimal(38,8)"
+
+# Prices at or above this magnitude do not fit the exact accumulator.
+_MONEY_LIMIT = 1e29
+
+
+def pct(numerator: Column, denominator: Column) -> Column:
+    """``round(a / b * 100, 2)``, halves away from zero; NULL when b is 0 or NULL."""
+    return F.round(numerator / F.nullif(denominator, F.lit(0)) * F.lit(100), 2)
+
+
+def money_sum(price: Column) -> Column:
+    """Aggregate: exact sum of prices, rounded to cents (half away from zero), as double.
+
+    NULL when every price is NULL. Falls back to a double sum only when some
+    price is too large for the exact accumulator.
+    """
+    exact = F.try_sum(F.when(F.abs(price) < _MONEY_LIMIT, price.try_cast(MONEY_TYPE)))
+    oversized = F.max(F.abs(price) >= _MONEY_LIMIT)
+    return (
+        F.when(F.coalesce(oversized, F.lit(False)), F.round(F.sum(price), 2))
+        .otherwise(F.round(exact, 2).cast("double"))
+    )
+
+
+def round_price(price: Column) -> Column:
+    """A price rounded to cents, halves away from zero."""
+    return F.round(price, 2)

@@ -1,0 +1,68 @@
+"""Event-time parsing and UTC bucketing, independent of the session time zone.
+
+All bucketing works on microseconds since the epoch, so hours and dates are
+UTC whatever ``spark.sql.session.timeZone`` says.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+# yyyy-MM-dd alone, or followed by 'T' or one space, HH:mm:ss, an optional
+# fraction of up to six digits and an optional zone (Z or +hh:mm / -hh:mm).
+EVENT_TIME_PATTERN = (
+    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+)
+
+
+def parse_event_time(text: Column) -> Column:
+    """The UTC instant of an ISO-8601 event-time string, or NULL.
+
+    A missing zone means UTC; a date alone means midnight. Impossible dates
+    and times (Feb 30, hour 25) give NULL.
+    """
+    def group(i: int) -> Column:
+        return F.nullif(F.regexp_extract(text, EVENT_TIME_PATTERN, i), F.lit(""))
+
+    zone = group(4)
+    normalized = F.concat(
+        group(1),
+        F.lit("T"),
+        F.coalesce(group(2), F.lit("00:00:00")),
+        F.lit("."),
+        F.rpad(F.coalesce(group(3), F.lit("")), 6, "0"),
+        F.when(zone.isNull() | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
+    )
+    return F.when(
+        text.rlike(EVENT_TIME_PATTERN),
+        F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
+    )
+
+
+def utc_hour(ts: Column) -> Column:
+    """``ts`` truncated to the start of its UTC hour."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``."""
+    micros = F.unix_micros(ts)
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in seconds, with microsecond precision."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in whole microseconds (exact, summable)."""
+    return F.unix_micros(later) - F.unix_micros(earlier)

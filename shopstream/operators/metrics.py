@@ -1,0 +1,231 @@
+"""Dashboard and report metrics over typed events.
+
+Each metric is a hash aggregate with map-side partial aggregation, or a
+top-k that Spark plans as ``TakeOrderedAndProject`` (each task keeps its own
+k best rows; only k rows per task reach the final merge). No metric sorts a
+whole table or collects rows into one task.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopstream.functions.math import money_sum, pct, round_price
+from shopstream.functions.time import seconds_between, utc_date, utc_hour
+from shopstream.functions.json import decode_payload
+from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
+
+LOOK_BACK = "INTERVAL 24 HOURS"
+
+
+def _as_of_column(as_of: datetime | str | Column | None) -> Column:
+    if as_of is None:
+        return F.current_timestamp()
+    if isinstance(as_of, Column):
+        return as_of
+    if isinstance(as_of, str):
+        return F.lit(as_of).cast("timestamp")
+    return F.lit(as_of)
+
+
+def hourly_event_counts(parsed: DataFrame, as_of=None) -> DataFrame:
+    """Events per UTC hour and type from ``as_of - 24 hours`` on, no upper bound.
+
+    ``as_of`` defaults to the current time. The first hour may be partial;
+    future events count; hours without events have no row.
+    """
+    since = _as_of_column(as_of) - F.expr(LOOK_BACK)
+    recent = parsed.where(F.col("event_at").isNotNull() & (F.col("event_at") >= since))
+    return hourly_counts(recent)
+
+
+def hourly_counts(parsed: DataFrame) -> DataFrame:
+    """Rows per (UTC hour of event time, event type); NULL type is its own group."""
+    return (
+        parsed.where(F.col("event_at").isNotNull())
+        .groupBy(utc_hour(F.col("event_at")).alias("hour"), F.col("event_type"))
+        .agg(F.count(F.lit(1)).alias("event_count"))
+    )
+
+
+def sku_orders_revenue(parsed: DataFrame) -> DataFrame:
+    """Order events and exact revenue per SKU, for SKUs with at least one order.
+
+    Filtering to orders before grouping is equivalent (SKUs without orders
+    are dropped) and shuffles only order rows.
+    """
+    orders = parsed.where(F.col("event_type") == ORDER_PLACED).select("sku", "price")
+    return orders.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("orders"), money_sum(F.col("price")).alias("revenue")
+    )
+
+
+def top_skus(sku_revenue: DataFrame, limit: int = 10) -> DataFrame:
+    """The ``limit`` SKUs with the highest revenue; ties by SKU, NULLs last."""
+    return sku_revenue.orderBy(
+        F.col("revenue").desc_nulls_last(), F.col("sku").asc_nulls_last()
+    ).limit(limit)
+
+
+def recent_events(raw: DataFrame, limit: int = 20) -> DataFrame:
+    """The ``limit`` most recently stored events, with their original time text.
+
+    The top-k runs on the stored columns first, so only ``limit`` payloads
+    per task are ever parsed.
+    """
+    latest = raw.orderBy(
+        F.col("ingested_at").desc_nulls_last(),
+        F.col("src_partition").desc_nulls_last(),
+        F.col("src_offset").desc_nulls_last(),
+    ).limit(limit)
+    decoded = decode_payload(latest, "event_json")
+    return decoded.select(
+        F.col("event_time_json").alias("event_time"),
+        "event_type",
+        "user_id",
+        "session_id",
+        "sku",
+        round_price(F.col("price")).alias("price"),
+    )
+
+
+def total_events(raw: DataFrame) -> DataFrame:
+    """One row: the number of stored rows (0 when empty)."""
+    return raw.agg(F.count(F.lit(1)).alias("total_events"))
+
+
+def _orders(staged: DataFrame) -> DataFrame:
+    return staged.where(
+        (F.col("event_type") == ORDER_PLACED) & F.col("event_at").isNotNull()
+    )
+
+
+def daily_sales_summary(staged: DataFrame) -> DataFrame:
+    """Orders, buyers and exact revenue per UTC event date.
+
+    Buyers are counted with a two-level aggregate (date, user) then date, so
+    a NULL user counts as one buyer and no ``Expand`` is planned.
+    """
+    per_buyer = _orders(staged).groupBy(
+        utc_date(F.col("event_at")).alias("event_date"), "user_id"
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.try_sum(F.col("price").try_cast("decimal(38,8)")).alias("_exact"),
+        F.sum("price").alias("_approx"),
+        F.max(F.abs("price") >= 1e29).alias("_oversized"),
+    )
+    return per_buyer.groupBy("event_date").agg(
+        F.sum("orders").cast("long").alias("orders"),
+        F.count(F.lit(1)).alias("buyers"),
+        F.when(F.coalesce(F.max("_oversized"), F.lit(False)), F.round(F.sum("_approx"), 2))
+        .otherwise(F.round(F.try_sum("_exact"), 2).cast("double"))
+        .alias("revenue"),
+    )
+
+
+def hourly_revenue(staged: DataFrame) -> DataFrame:
+    """Order events and exact revenue per UTC hour of event time."""
+    return _orders(staged).groupBy(utc_hour(F.col("event_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"), money_sum(F.col("price")).alias("revenue")
+    )
+
+
+def user_order_summary(staged: DataFrame) -> DataFrame:
+    """Per user (NULL users as one): events, orders, revenue and first/last event time."""
+    is_order = F.col("event_type") == ORDER_PLACED
+    return staged.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_order).alias("orders"),
+        F.coalesce(money_sum(F.when(is_order, F.col("price"))), F.lit(0.0)).alias("revenue"),
+        F.min("event_at").alias("first_event_at"),
+        F.max("event_at").alias("last_event_at"),
+    )
+
+
+def top_active_users(parsed: DataFrame, limit: int = 20) -> DataFrame:
+    """The users with the most stored rows and their share of all user rows.
+
+    The share's denominator is a scalar subquery over the same aggregate, so
+    the total is computed once and never joined row by row.
+    """
+    per_user = parsed.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    total = per_user.select(F.sum("events")).scalar()
+    top = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(limit)
+    return top.select("user_id", "events", pct(F.col("events"), total).alias("share_pct"))
+
+
+def abandoned_carts(staged: DataFrame) -> DataFrame:
+    """Users who added to cart but never ordered, with adds, last add and SKUs.
+
+    The SKU list is a set per user, bounded by the catalogue, and partial
+    aggregation de-duplicates it before the shuffle.
+    """
+    is_add = F.col("event_type") == ADD_TO_CART
+    per_user = staged.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count_if(is_add).alias("adds"),
+        F.count_if(F.col("event_type") == ORDER_PLACED).alias("_orders"),
+        F.max(F.when(is_add, F.col("event_at"))).alias("last_add_at"),
+        F.collect_set(F.when(is_add, F.col("sku"))).alias("_skus"),
+    )
+    return per_user.where((F.col("adds") > 0) & (F.col("_orders") == 0)).select(
+        "user_id", "adds", "last_add_at", F.array_sort("_skus").alias("skus")
+    )
+
+
+def time_to_first_order(staged: DataFrame) -> DataFrame:
+    """Per buyer: first page view, first order and the seconds between them."""
+    timed = staged.where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
+    per_user = timed.groupBy("user_id").agg(
+        F.min(F.when(F.col("event_type") == PAGE_VIEW, F.col("event_at"))).alias("first_view_at"),
+        F.min(F.when(F.col("event_type") == ORDER_PLACED, F.col("event_at"))).alias("first_order_at"),
+    )
+    return per_user.where(
+        F.col("first_view_at").isNotNull() & F.col("first_order_at").isNotNull()
+    ).withColumn("seconds_to_order", seconds_between(F.col("first_order_at"), F.col("first_view_at")))
+
+
+def popular_skus(staged: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """SKUs holding at least ``min_share`` of staged page views, with view counts.
+
+    Counts come from a hash aggregate whose partial step reduces every task to
+    one row per SKU, so the shuffle is bounded by catalogue size times tasks,
+    not by history length; the counts are exact, which satisfies any error
+    bound asked of a heavy-hitter estimate. The threshold is a scalar
+    subquery over the same aggregate.
+    """
+    views = staged.where((F.col("event_type") == PAGE_VIEW) & F.col("sku").isNotNull())
+    per_sku = views.groupBy("sku").agg(F.count(F.lit(1)).alias("views"))
+    total = per_sku.select(F.sum("views")).scalar()
+    return per_sku.where(F.col("views") >= total * F.lit(min_share))
+
+
+def sku_price_changes(staged: DataFrame) -> DataFrame:
+    """Every (SKU, price) seen, with row count and first/last event time."""
+    return staged.where(F.col("sku").isNotNull()).groupBy("sku", "price").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("event_at").alias("first_seen"),
+        F.max("event_at").alias("last_seen"),
+    )
+
+
+def future_dated_events(parsed: DataFrame) -> DataFrame:
+    """Stored events whose event time is later than their storing time."""
+    ahead = parsed.where(
+        F.col("event_at").isNotNull() & (F.col("event_at") > F.col("ingested_at"))
+    )
+    return ahead.select(
+        "src_partition",
+        "src_offset",
+        "user_id",
+        "event_type",
+        "event_at",
+        "ingested_at",
+        seconds_between(F.col("event_at"), F.col("ingested_at")).alias("ahead_seconds"),
+    )
+
+

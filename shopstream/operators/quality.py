@@ -1,0 +1,202 @@
+"""Data tests on the models and audits of the stored and topic tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstream.functions.json import REQUIRED_KEYS, object_keys, parse_object
+from shopstream.schemas import EVENT_TYPES
+
+STAGING_MODEL = "stg_events"
+MART_MODEL = "fct_conversion_funnel"
+
+# The declared not-null tests: staging columns, then mart columns.
+STAGING_NOT_NULL = ("user_id", "session_id", "event_type", "sku", "price", "event_at")
+MART_NOT_NULL = ("total_visitors", "total_adds", "total_purchases", "overall_conversion_pct")
+
+
+def _unpivot_counts(counts: DataFrame, model: str, columns: tuple[str, ...]) -> DataFrame:
+    rows = F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
+                 F.col(c).cast("long").alias("null_rows"))
+        for c in columns
+    ])
+    return counts.select(F.inline(rows))
+
+
+def dq_not_null(staged: DataFrame, mart: DataFrame) -> DataFrame:
+    """Null counts for the ten not-null tests: six staging and four mart columns.
+
+    Each model is scanned once: all six staging counts are one aggregate.
+    """
+    staging_counts = staged.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in STAGING_NOT_NULL])
+    mart_counts = mart.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in MART_NOT_NULL])
+    return _unpivot_counts(staging_counts, STAGING_MODEL, STAGING_NOT_NULL).unionByName(
+        _unpivot_counts(mart_counts, MART_MODEL, MART_NOT_NULL)
+    )
+
+
+def dq_accepted_values(parsed: DataFrame, accepted: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+    """Non-null event types outside the accepted values, with their row counts."""
+    bad = parsed.where(F.col("event_type").isNotNull() & ~F.col("event_type").isin(*accepted))
+    return bad.groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def dq_report(staged: DataFrame, mart: DataFrame) -> DataFrame:
+    """The eleven declared tests with failure counts and pass/fail.
+
+    The accepted-values test counts distinct failing values over staging.
+    """
+    not_null = dq_not_null(staged, mart).select(
+        "model", "column_name", F.lit("not_null").alias("test"), F.col("null_rows").alias("failures")
+    )
+    accepted = dq_accepted_values(staged).agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(STAGING_MODEL).alias("model"),
+        F.lit("event_type").alias("column_name"),
+        F.lit("accepted_values").alias("test"),
+        F.col("failures"),
+    )
+    return not_null.unionByName(accepted).withColumn("passed", F.col("failures") == 0)
+
+
+def suspect_key_variants(parsed: DataFrame) -> DataFrame:
+    """User ids and SKUs that differ from another value only by case or outer spaces.
+
+    Rows are first counted per exact value (partial aggregation keeps the
+    shuffle to distinct values); variants are then grouped by their
+    normalised form, where each group holds only a handful of spellings.
+    """
+    # Unicode white space, plus the separator controls Python also strips.
+    outer_space = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+    per_value = parsed.select(
+        F.explode(F.array(
+            F.struct(F.lit("user_id").alias("field"), F.col("user_id").alias("variant")),
+            F.struct(F.lit("sku").alias("field"), F.col("sku").alias("variant")),
+        )).alias("kv")
+    ).select("kv.field", "kv.variant").where(F.col("variant").isNotNull())
+    counts = per_value.groupBy("field", "variant").agg(F.count(F.lit(1)).alias("rows"))
+    normalized = counts.withColumn(
+        "normalized", F.lower(F.regexp_replace("variant", outer_space, ""))
+    )
+    shared = normalized.groupBy("field", "normalized").agg(
+        F.count(F.lit(1)).alias("_variants")
+    ).where(F.col("_variants") >= 2)
+    return normalized.join(shared, ["field", "normalized"], "left_semi").select(
+        "field", "normalized", "variant", "rows"
+    )
+
+
+def extra_key_inventory(messages: DataFrame) -> DataFrame:
+    """Top-level keys carried beyond the six required ones, per key name.
+
+    Each record contributes its distinct extra keys once; the aggregate by key
+    name has one partial row per key per task.
+    """
+    objects = messages.select("published_at", "value").where(
+        parse_object(F.col("value")).isNotNull()
+    )
+    keys = objects.select(
+        "published_at",
+        F.explode(F.array_except(object_keys(F.col("value")),
+                                 F.array(*[F.lit(k) for k in REQUIRED_KEYS]))).alias("key_name"),
+    )
+    return keys.groupBy("key_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("published_at").alias("first_published_at"),
+        F.max("published_at").alias("last_published_at"),
+    )
+
+
+def duplicate_payloads(messages: DataFrame) -> DataFrame:
+    """Payload texts published in two or more records, compared byte for byte.
+
+    Payloads can be kilobytes long and almost all are unique, so grouping the
+    full text would shuffle the whole topic. Instead a first aggregate counts
+    records per 64-bit hash and length (a few bytes per record); only records
+    whose hash repeats are read again and grouped by their exact text, which
+    also removes any hash collision.
+    """
+    valued = messages.select("value", "published_at").where(F.col("value").isNotNull())
+    fingerprint = [F.xxhash64("value").alias("_h"), F.length("value").alias("_n")]
+    repeated = (
+        valued.select(*fingerprint)
+        .groupBy("_h", "_n")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") >= 2)
+        .select("_h", "_n")
+    )
+    candidates = valued.select("*", *fingerprint).join(repeated, ["_h", "_n"], "left_semi")
+    grouped = candidates.groupBy("value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("published_at").alias("first_published_at"),
+        F.max("published_at").alias("last_published_at"),
+    )
+    return grouped.where(F.col("copies") >= 2)
+
+
+def _positioned(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("src_partition").isNotNull() & F.col("src_offset").isNotNull())
+
+
+def replay_duplicates(raw: DataFrame) -> DataFrame:
+    """Source positions stored more than once, with copies, ingest span and distinct payloads.
+
+    Positions are counted on the narrow key columns first; payload texts are
+    compared only for the few positions stored twice or more.
+    """
+    positioned = _positioned(raw)
+    repeated = positioned.groupBy("src_partition", "src_offset").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    ).where(F.col("copies") >= 2)
+    payloads = positioned.select("src_partition", "src_offset", "event_json").join(
+        repeated.select("src_partition", "src_offset"), ["src_partition", "src_offset"], "left_semi"
+    ).groupBy("src_partition", "src_offset").agg(
+        F.count_distinct("event_json").alias("distinct_payloads")
+    )
+    return repeated.join(payloads, ["src_partition", "src_offset"], "inner").select(
+        "src_partition", "src_offset", "copies", "first_ingested_at", "last_ingested_at",
+        "distinct_payloads",
+    )
+
+
+def offset_coverage(raw: DataFrame) -> DataFrame:
+    """Per partition: stored offset range, distinct offsets, gaps and rows.
+
+    Two aggregates: by (partition, offset), then by partition. Topics have
+    few partitions, so the second level relies on partial aggregation: each
+    task sends one row per partition.
+    """
+    per_offset = _positioned(raw).groupBy("src_partition", "src_offset").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_partition = per_offset.groupBy("src_partition").agg(
+        F.min("src_offset").alias("min_offset"),
+        F.max("src_offset").alias("max_offset"),
+        F.count(F.lit(1)).alias("stored_offsets"),
+        F.sum("_rows").cast("long").alias("stored_rows"),
+    )
+    return per_partition.select(
+        "src_partition",
+        "min_offset",
+        "max_offset",
+        "stored_offsets",
+        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("stored_offsets")).alias("missing_offsets"),
+        "stored_rows",
+    )
+
+
+def dedupe_raw_events(raw: DataFrame) -> DataFrame:
+    """The raw table with one row per source position (earliest ingest wins).
+
+    Rows without a position are all kept, exact repeats included: content is
+    never used to de-duplicate. ``min_by`` is a partial aggregate, so replays
+    collapse map-side before the shuffle by position.
+    """
+    kept = _positioned(raw).groupBy("src_partition", "src_offset").agg(
+        F.min_by(F.struct("event_json", "ingested_at"), F.col("ingested_at")).alias("_row")
+    ).select("_row.event_json", "_row.ingested_at", "src_partition", "src_offset")
+    unpositioned = raw.where(F.col("src_partition").isNull() | F.col("src_offset").isNull())
+    return kept.unionByName(unpositioned.select(*kept.columns))

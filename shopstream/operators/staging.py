@@ -1,0 +1,93 @@
+"""From stored JSON to typed events: decode, parse, stage and encode.
+
+``parse_raw_events`` is the one place stored JSON becomes typed columns;
+every report reads its output (or ``stage_events``) so the parsing rules are
+written once. Parsing is a narrow, map-only step: no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstream.functions.json import REQUIRED_KEYS, decode_payload
+from shopstream.functions.time import parse_event_time
+from shopstream.schemas import EVENT_TYPES, PARSED_EVENT_COLUMNS, STAGED_EVENT_COLUMNS
+
+
+def decode_events(messages: DataFrame) -> DataFrame:
+    """Decode every topic record's JSON, keeping records that fail to decode.
+
+    One row per record: ``decoded`` says whether the value is a strict JSON
+    object; fields are NULL when absent, null or of the wrong JSON type;
+    ``extra_keys`` lists the other top-level keys, sorted (NULL when not
+    decoded).
+    """
+    decoded = decode_payload(messages.select("src_partition", "src_offset", "value"), "value")
+    extra = F.array_sort(
+        F.array_except(
+            F.array_distinct(F.json_object_keys(F.trim(F.col("value"), F.lit(" \t\n\r")))),
+            F.array(*[F.lit(k) for k in REQUIRED_KEYS]),
+        )
+    )
+    return decoded.select(
+        "src_partition",
+        "src_offset",
+        "decoded",
+        "event_type",
+        "user_id",
+        "session_id",
+        "sku",
+        "price",
+        "event_time_text",
+        F.when(F.col("decoded"), extra).alias("extra_keys"),
+    )
+
+
+def parse_raw_events(raw: DataFrame, keep_time_text: bool = False) -> DataFrame:
+    """Project every stored raw event into typed columns, without filtering.
+
+    Exact repeats and replays stay. ``event_at`` is the UTC instant of the
+    ``timestamp`` string, NULL when absent, not a string or not ISO-8601.
+    With ``keep_time_text`` the original time value is kept as
+    ``event_time_json`` for feeds that show it.
+    """
+    decoded = decode_payload(raw, "event_json")
+    columns = [F.col(c) for c in PARSED_EVENT_COLUMNS if c != "event_at"]
+    columns.insert(5, parse_event_time(F.col("event_time_text")).alias("event_at"))
+    if keep_time_text:
+        columns.append(F.col("event_time_json"))
+    return decoded.select(*columns)
+
+
+def staging_filter(parsed: DataFrame) -> DataFrame:
+    """Rows of known event types with a positive price."""
+    return parsed.where(F.col("event_type").isin(*EVENT_TYPES) & (F.col("price") > 0))
+
+
+def stage_events(raw: DataFrame) -> DataFrame:
+    """The staging model: typed raw events of the three known types with price > 0.
+
+    Null users, sessions, SKUs and event times stay; repeats are kept.
+    """
+    return staging_filter(parse_raw_events(raw)).select(*STAGED_EVENT_COLUMNS)
+
+
+def encode_events(raw: DataFrame) -> DataFrame:
+    """Serialise stored events back to the six-key wire form, nulls written out.
+
+    ``timestamp`` is the original event-time text; ``price`` is a JSON number.
+    """
+    decoded = decode_payload(raw, "event_json")
+    wire = F.to_json(
+        F.struct(
+            F.col("event_type"),
+            F.col("user_id"),
+            F.col("session_id"),
+            F.col("sku"),
+            F.col("price"),
+            F.col("event_time_json").alias("timestamp"),
+        ),
+        {"ignoreNullFields": "false"},
+    )
+    return decoded.select("src_partition", "src_offset", wire.alias("wire"))

@@ -1,0 +1,76 @@
+"""Session settings the jobs rely on, and shared storage for job outputs."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+# Settings every job needs at execution time:
+# - repeated JSON keys take their last value instead of failing the parse;
+# - timestamps are shown in UTC, the zone all reports are defined in.
+REQUIRED_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings the jobs depend on to an existing session."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
+def build_session(
+    app_name: str = "shopstream", master: str | None = None, conf: dict | None = None
+) -> SparkSession:
+    """A session with adaptive execution on and the jobs' settings applied.
+
+    ``conf`` holds extra Spark settings that override the defaults.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    defaults = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.ui.enabled": "false",
+        **REQUIRED_CONF,
+    }
+    defaults.update(conf or {})
+    for key, value in defaults.items():
+        builder = builder.config(key, value)
+    return configure(builder.getOrCreate())
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session without that setting gets a private folder of
+    its own; a cluster session must name a shared folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write state or "
+                "outputs need a folder shared by the whole cluster"
+            )
+        root = tempfile.mkdtemp(prefix="shopstream-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under the checkpoint root for one job run."""
+    return os.path.join(checkpoint_root(spark), "shopstream", f"{name}-{uuid.uuid4().hex}")

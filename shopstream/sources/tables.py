@@ -1,0 +1,53 @@
+"""Readers for the stored tables, as batch or as stream, always with a schema.
+
+A table lives at ``<warehouse>/<name>.parquet``; that path may be one file
+or a folder of part files. Streaming reads need a folder, so a single-file
+table is streamed through a glob that matches exactly that file.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shopstream.schemas import TABLE_SCHEMAS
+
+
+def table_path(warehouse: str, name: str) -> str:
+    return os.path.join(warehouse, f"{name}.parquet")
+
+
+def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Batch read of a stored table with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(warehouse, name))
+
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Batch read of a table stored at ``path`` with the schema of ``name``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def stream_table(
+    spark: SparkSession,
+    warehouse: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming read of a stored table: every file is read once, in arrival order."""
+    path = table_path(warehouse, name)
+    return stream_path(spark, path, name, max_files_per_trigger)
+
+
+def stream_path(
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of parquet files at ``path`` (a folder, a file or a glob)."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        # The file source lists folders; a glob of the single file keeps the
+        # stream to exactly that table.
+        path = path + "*" if not path.endswith("*") else path
+    return reader.load(path)
