@@ -1,0 +1,465 @@
+"""Runnable jobs: one function per report or pipeline step, taking (spark, warehouse).
+
+``warehouse`` is the folder holding the stored tables (``raw_events``,
+``event_messages``, ``event_files``, ``group_offsets``, each as
+``<name>.parquet``). Every job returns a DataFrame; jobs that write tables or
+keep streaming state put them in a fresh folder under the session's
+``spark.checkpoint.dir`` and return what they wrote.
+
+Run one from the command line::
+
+    python -m shopstream.jobs conversion_funnel /data/warehouse --show 20
+"""
+
+from __future__ import annotations
+
+import argparse
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream import session
+from shopstream.functions.time import utc_date
+from shopstream.operators import files as landed
+from shopstream.operators import funnel, latency, metrics, offsets, quality, staging, validation
+from shopstream.plans import dashboard, ingest, models, raw_table
+from shopstream.sources import kafka
+from shopstream.sources.tables import read_table, stream_table
+from shopstream.streaming import ingest as stream_ingest
+from shopstream.streaming import live
+
+
+def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    session.configure(spark)
+    return read_table(spark, warehouse, name)
+
+
+def _parsed(spark, warehouse) -> DataFrame:
+    return staging.parse_raw_events(_read(spark, warehouse, "raw_events"))
+
+
+def _staged(spark, warehouse) -> DataFrame:
+    return staging.stage_events(_read(spark, warehouse, "raw_events"))
+
+
+# Typed events and staging
+
+
+def parse_raw_events(spark, warehouse):
+    """Every stored raw event as typed columns, without filtering."""
+    return _parsed(spark, warehouse)
+
+
+def stage_events(spark, warehouse):
+    """The staging model: known event types with a positive price."""
+    return _staged(spark, warehouse)
+
+
+def decode_events(spark, warehouse):
+    """Every topic record decoded into typed fields, failures kept."""
+    return staging.decode_events(_read(spark, warehouse, "event_messages"))
+
+
+def encode_events(spark, warehouse):
+    """Stored events serialised back to the six-key wire form."""
+    return staging.encode_events(_read(spark, warehouse, "raw_events"))
+
+
+# Validation of topic records
+
+
+def validate_events(spark, warehouse):
+    """Reason code for every topic record."""
+    return validation.validate_events(_read(spark, warehouse, "event_messages"))
+
+
+def quarantine_rejects(spark, warehouse):
+    """Rejected topic records with reason and detail, written as the quarantine table."""
+    messages = _read(spark, warehouse, "event_messages")
+    return ingest.write_quarantine(messages, session.scratch_path(spark, "quarantine"))
+
+
+def ingest_counts(spark, warehouse):
+    """Stored and skipped topic records."""
+    return validation.ingest_counts(_read(spark, warehouse, "event_messages"))
+
+
+def reject_reason_counts(spark, warehouse):
+    """Topic records per partition and reason."""
+    return validation.reject_reason_counts(_read(spark, warehouse, "event_messages"))
+
+
+def late_arrivals(spark, warehouse):
+    """Accepted topic events published more than an hour after their event time, per date."""
+    return latency.late_arrivals(_read(spark, warehouse, "event_messages"))
+
+
+# Funnels
+
+
+def user_journey(spark, warehouse):
+    """Steps each user ever took, over staged events."""
+    return funnel.user_journey(_staged(spark, warehouse).select("user_id", "event_type"))
+
+
+def conversion_funnel(spark, warehouse):
+    """The funnel mart over staged events."""
+    return funnel.conversion_funnel(_staged(spark, warehouse))
+
+
+def raw_funnel(spark, warehouse):
+    """The dashboard funnel over every stored row."""
+    return funnel.raw_funnel(_parsed(spark, warehouse))
+
+
+def funnel_stages(spark, warehouse):
+    """The dashboard funnel as three rows with share of the first step."""
+    return funnel.funnel_stages(funnel.raw_funnel(_parsed(spark, warehouse)))
+
+
+def kpi_summary(spark, warehouse):
+    """Headline numbers: stored events, users per step and rates."""
+    return funnel.kpi_summary(_parsed(spark, warehouse))
+
+
+def kpi_display(spark, warehouse):
+    """Headline numbers as display text."""
+    return funnel.kpi_display(funnel.kpi_summary(_parsed(spark, warehouse)))
+
+
+def has_data(spark, warehouse):
+    """Whether any visitor is stored."""
+    return funnel.has_data(funnel.raw_funnel(_parsed(spark, warehouse)))
+
+
+def daily_funnel(spark, warehouse):
+    """The funnel per UTC event date."""
+    return funnel.daily_funnel(_staged(spark, warehouse), utc_date(F.col("event_at")))
+
+
+def sku_funnel(spark, warehouse):
+    """Viewers, adders and buyers per SKU."""
+    return funnel.sku_funnel(_staged(spark, warehouse))
+
+
+def session_funnel(spark, warehouse):
+    """The funnel over browsing sessions."""
+    return funnel.session_funnel(_staged(spark, warehouse))
+
+
+def approx_funnel_users(spark, warehouse):
+    """Approximate distinct users per funnel step."""
+    return funnel.approx_funnel_users(_staged(spark, warehouse))
+
+
+# Dashboard and report metrics
+
+
+def hourly_event_counts(spark, warehouse, as_of=None):
+    """Events per hour and type over the 24 hours before ``as_of`` (default: now)."""
+    return metrics.hourly_event_counts(_parsed(spark, warehouse), as_of)
+
+
+def sku_orders_revenue(spark, warehouse):
+    """Order events and revenue per SKU over every stored row."""
+    return metrics.sku_orders_revenue(_parsed(spark, warehouse))
+
+
+def top_skus(spark, warehouse):
+    """The ten SKUs with the highest revenue."""
+    return metrics.top_skus(metrics.sku_orders_revenue(_parsed(spark, warehouse)))
+
+
+def recent_events(spark, warehouse):
+    """The 20 most recently stored events."""
+    return metrics.recent_events(_read(spark, warehouse, "raw_events"))
+
+
+def total_events(spark, warehouse):
+    """All stored rows."""
+    return metrics.total_events(_read(spark, warehouse, "raw_events"))
+
+
+def daily_sales_summary(spark, warehouse):
+    """Orders, buyers and revenue per event date."""
+    return metrics.daily_sales_summary(_staged(spark, warehouse))
+
+
+def hourly_revenue(spark, warehouse):
+    """Orders and revenue per event hour."""
+    return metrics.hourly_revenue(_staged(spark, warehouse))
+
+
+def user_order_summary(spark, warehouse):
+    """Per user: events, orders, revenue and first/last event time."""
+    return metrics.user_order_summary(_staged(spark, warehouse))
+
+
+def top_active_users(spark, warehouse):
+    """The 20 users with the most stored rows."""
+    return metrics.top_active_users(_parsed(spark, warehouse))
+
+
+def abandoned_carts(spark, warehouse):
+    """Users who added to cart but never ordered."""
+    return metrics.abandoned_carts(_staged(spark, warehouse))
+
+
+def time_to_first_order(spark, warehouse):
+    """Per buyer, first page view to first order."""
+    return metrics.time_to_first_order(_staged(spark, warehouse))
+
+
+def approx_popular_skus(spark, warehouse):
+    """SKUs holding at least 1% of staged page views."""
+    return metrics.popular_skus(_staged(spark, warehouse))
+
+
+def sku_price_changes(spark, warehouse):
+    """Every price each SKU was seen at, with its time span."""
+    return metrics.sku_price_changes(_staged(spark, warehouse))
+
+
+def future_dated_events(spark, warehouse):
+    """Stored events dated after the time they were stored."""
+    return metrics.future_dated_events(_parsed(spark, warehouse))
+
+
+def dashboard_snapshot(spark, warehouse, as_of=None):
+    """The dashboard's five results from one consistent read, as (section, item, error) rows."""
+    raw = _read(spark, warehouse, "raw_events")
+    return dashboard.load_snapshot(spark, raw, as_of).as_rows(spark)
+
+
+# Ingest latency and topic audits
+
+
+def ingest_latency_by_hour(spark, warehouse):
+    """Delay from event time to storage per storage hour."""
+    return latency.ingest_latency_by_hour(_parsed(spark, warehouse))
+
+
+def ingest_latency_percentiles(spark, warehouse):
+    """Approximate delay percentiles per storage day."""
+    return latency.ingest_latency_percentiles(_parsed(spark, warehouse))
+
+
+def extra_key_inventory(spark, warehouse):
+    """Keys topic events carry beyond the required six."""
+    return quality.extra_key_inventory(_read(spark, warehouse, "event_messages"))
+
+
+def duplicate_payloads(spark, warehouse):
+    """Payloads published more than once."""
+    return quality.duplicate_payloads(_read(spark, warehouse, "event_messages"))
+
+
+def committed_positions(spark, warehouse):
+    """Current position of every consumer group on every topic partition."""
+    return offsets.committed_positions(_read(spark, warehouse, "group_offsets"))
+
+
+def consumer_lag(spark, warehouse):
+    """Lag of every consumer group behind the retained events topic."""
+    return offsets.consumer_lag(
+        _read(spark, warehouse, "group_offsets"), _read(spark, warehouse, "event_messages")
+    )
+
+
+# Raw table audits and maintenance
+
+
+def replay_duplicates(spark, warehouse):
+    """Source positions stored more than once."""
+    return quality.replay_duplicates(_read(spark, warehouse, "raw_events"))
+
+
+def offset_coverage(spark, warehouse):
+    """Stored offset range and gaps per partition."""
+    return quality.offset_coverage(_read(spark, warehouse, "raw_events"))
+
+
+def suspect_key_variants(spark, warehouse):
+    """User ids and SKUs differing only by case or outer spaces."""
+    return quality.suspect_key_variants(_parsed(spark, warehouse))
+
+
+def dedupe_raw_events(spark, warehouse):
+    """The raw table without replay copies, written to a new table."""
+    raw = _read(spark, warehouse, "raw_events")
+    return raw_table.write_deduplicated(raw, session.scratch_path(spark, "raw_events_deduplicated"))
+
+
+# Data tests and model builds
+
+
+def dq_not_null(spark, warehouse):
+    """Null counts of the ten not-null tests."""
+    staged = _staged(spark, warehouse)
+    return quality.dq_not_null(staged, funnel.conversion_funnel(staged))
+
+
+def dq_accepted_values(spark, warehouse):
+    """Event types outside the accepted values among all typed raw rows."""
+    return quality.dq_accepted_values(_parsed(spark, warehouse))
+
+
+def dq_report(spark, warehouse):
+    """The eleven data tests, written as a results table."""
+    staged = _staged(spark, warehouse)
+    return models.write_dq_report(
+        staged, funnel.conversion_funnel(staged), session.scratch_path(spark, "data_tests")
+    )
+
+
+def refresh_models(spark, warehouse):
+    """Rebuild staging, overwrite the mart, run the data tests; returns the mart."""
+    raw = _read(spark, warehouse, "raw_events")
+    return models.refresh_models(spark, raw, session.scratch_path(spark, "models"))
+
+
+def incremental_stage_events(spark, warehouse, since=None):
+    """Stage raw rows stored after ``since`` (all on a first run) and append them."""
+    raw = _read(spark, warehouse, "raw_events")
+    root = session.scratch_path(spark, "incremental_staging")
+    return models.incremental_stage_events(
+        spark, raw, os.path.join(root, "stg_events"), os.path.join(root, "high_water_mark"), since
+    )
+
+
+def hourly_counts_backfill(spark, warehouse):
+    """Hourly counts for the whole history, written by event date."""
+    return models.hourly_counts_backfill(
+        _parsed(spark, warehouse), session.scratch_path(spark, "hourly_counts")
+    )
+
+
+# Ingest jobs
+
+
+def ingest_event_stream(spark, warehouse):
+    """Stream topic records into the raw table, quarantining rejects; returns the stored rows."""
+    session.configure(spark)
+    root = session.scratch_path(spark, "ingest")
+    sink = os.path.join(root, "events")
+    stream_ingest.run_record_ingest(
+        spark, stream_table(spark, warehouse, "event_messages"), sink, os.path.join(root, "_checkpoint")
+    )
+    return stream_ingest.read_accepted(spark, sink)
+
+
+def stream_ingest_counts(spark, warehouse):
+    """Stored and skipped counts of one streaming ingest run."""
+    session.configure(spark)
+    root = session.scratch_path(spark, "ingest")
+    counters = stream_ingest.run_record_ingest(
+        spark, stream_table(spark, warehouse, "event_messages"),
+        os.path.join(root, "events"), os.path.join(root, "_checkpoint"),
+    )
+    return spark.createDataFrame(
+        [(counters.valid_count, counters.invalid_count)], "valid_count bigint, invalid_count bigint"
+    )
+
+
+def ingest_landed_files(spark, warehouse):
+    """Stream uploaded lines into the raw table, quarantining rejects; returns the stored rows."""
+    session.configure(spark)
+    root = session.scratch_path(spark, "file_ingest")
+    sink = os.path.join(root, "events")
+    stream_ingest.run_file_ingest(
+        spark, stream_table(spark, warehouse, "event_files"), sink, os.path.join(root, "_checkpoint")
+    )
+    return stream_ingest.read_accepted(spark, sink, file_source=True)
+
+
+def landed_file_inventory(spark, warehouse):
+    """Per uploaded file: line outcomes, upload time and retry flag."""
+    return landed.landed_file_inventory(_read(spark, warehouse, "event_files"))
+
+
+def resume_ingest_from_offsets(spark, warehouse):
+    """Ingest from the ingest group's committed positions; returns the rows stored."""
+    root = session.scratch_path(spark, "resume")
+    return ingest.resume_ingest_from_offsets(
+        spark,
+        _read(spark, warehouse, "event_messages"),
+        _read(spark, warehouse, "group_offsets"),
+        raw_path=os.path.join(root, "raw_events"),
+        quarantine_path=os.path.join(root, "quarantine"),
+        commit_log_path=os.path.join(root, "group_offsets"),
+    )
+
+
+def publish_events(spark, warehouse, bootstrap_servers=None):
+    """Publish stored events as wire messages (to a broker, or a file sink without one)."""
+    raw = _read(spark, warehouse, "raw_events")
+    sink = None if bootstrap_servers else session.scratch_path(spark, "published")
+    return kafka.publish_events(raw, bootstrap_servers=bootstrap_servers, sink_path=sink)
+
+
+# Live metrics over the stored-event stream
+
+
+def _live(spark, warehouse, name):
+    session.configure(spark)
+    root = session.scratch_path(spark, "live")
+    query = live.start_live_metric(spark, stream_table(spark, warehouse, "raw_events"), name, root)
+    query.awaitTermination()
+    return live.read_live_metric(spark, root, name)
+
+
+def stream_funnel(spark, warehouse):
+    """The dashboard funnel kept by a streaming query."""
+    return _live(spark, warehouse, "funnel")
+
+
+def stream_hourly_counts(spark, warehouse):
+    """Whole-hour counts per type kept by a streaming query."""
+    return _live(spark, warehouse, "hourly")
+
+
+def stream_top_skus(spark, warehouse):
+    """The revenue leaderboard kept by a streaming query."""
+    return _live(spark, warehouse, "top_skus")
+
+
+def stream_recent_events(spark, warehouse):
+    """The live feed kept by a streaming query."""
+    return _live(spark, warehouse, "recent")
+
+
+def stream_total_events(spark, warehouse):
+    """The stored-event count kept by a streaming query."""
+    return _live(spark, warehouse, "total")
+
+
+def stream_daily_active_users(spark, warehouse):
+    """Approximate distinct active users per event date, kept by a streaming query."""
+    return _live(spark, warehouse, "daily_active_users")
+
+
+def live_dashboard_refresh(spark, warehouse):
+    """Refresh every live dashboard metric once, together; returns (section, item) rows."""
+    session.configure(spark)
+    root = session.scratch_path(spark, "live_dashboard")
+    started = live.start_live_dashboard(
+        spark, stream_table(spark, warehouse, "raw_events"), root, trigger="once"
+    )
+    started.await_all()
+    return live.live_dashboard_rows(spark, root)
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("job")
+    parser.add_argument("warehouse")
+    parser.add_argument("--show", type=int, default=20)
+    args = parser.parse_args(argv)
+    spark = session.build_session(f"shopstream-{args.job}")
+    job = globals()[args.job]
+    job(spark, args.warehouse).show(args.show, truncate=False)
+
+
+if __name__ == "__main__":
+    main()

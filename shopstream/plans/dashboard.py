@@ -1,0 +1,78 @@
+"""The dashboard's five results from one consistent read of the raw table.
+
+The raw table is parsed once into a narrow typed projection that is
+checkpointed to the shared checkpoint folder: the five results are then
+computed from that fixed copy, so they agree with each other even while
+ingest keeps appending, and a lost executor cannot make them read a newer
+version of the table.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.operators import funnel, metrics
+from shopstream.operators.staging import parse_raw_events
+from shopstream.session import checkpoint_root
+
+SECTIONS = ("funnel", "hourly", "top_skus", "recent", "total")
+
+
+@dataclass
+class Snapshot:
+    """The dashboard results; ``error`` is set (and the rest empty) when loading failed."""
+
+    funnel: DataFrame | None = None
+    hourly: DataFrame | None = None
+    top_skus: DataFrame | None = None
+    recent: DataFrame | None = None
+    total: DataFrame | None = None
+    error: str | None = None
+    _frozen: list = field(default_factory=list, repr=False)
+
+    def as_rows(self, spark: SparkSession) -> DataFrame:
+        """All results as one table: ``section``, ``item`` (the row as JSON), ``error``."""
+        schema = "section string, item string, error string"
+        if self.error is not None:
+            return spark.createDataFrame([("error", None, self.error)], schema)
+        parts = [
+            getattr(self, name).select(
+                F.lit(name).alias("section"),
+                F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("item"),
+                F.lit(None).cast("string").alias("error"),
+            )
+            for name in SECTIONS
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+
+def load_snapshot(spark: SparkSession, raw: DataFrame, as_of=None) -> Snapshot:
+    """Compute funnel, hourly counts, top SKUs, recent feed and total from one read."""
+    checkpoint_root(spark)
+    try:
+        narrow = parse_raw_events(raw).select(
+            "user_id", "event_type", "sku", "price", "event_at", "ingested_at",
+            "src_partition", "src_offset",
+        )
+        frozen = narrow.checkpoint(eager=True)
+        recent_raw = raw.orderBy(
+            F.col("ingested_at").desc_nulls_last(),
+            F.col("src_partition").desc_nulls_last(),
+            F.col("src_offset").desc_nulls_last(),
+        ).limit(20).checkpoint(eager=True)
+    except Exception as exc:  # any failure to read or parse is reported, not raised
+        return Snapshot(error=f"{type(exc).__name__}: {exc}".splitlines()[0])
+    return Snapshot(
+        funnel=funnel.raw_funnel(frozen),
+        hourly=metrics.hourly_event_counts(frozen, as_of).orderBy("hour", "event_type"),
+        top_skus=metrics.top_skus(metrics.sku_orders_revenue(frozen)),
+        recent=metrics.recent_events(recent_raw),
+        total=frozen.agg(F.count(F.lit(1)).alias("total_events")),
+        _frozen=[frozen, recent_raw],
+    )

@@ -1,0 +1,89 @@
+"""Batch ingest: quarantine, and resuming from a consumer group's committed positions."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.operators.offsets import group_positions
+from shopstream.operators.validation import OK, judge, quarantine_rejects, reason_detail
+from shopstream.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP, RAW_EVENTS
+
+
+def write_quarantine(messages: DataFrame, path: str) -> DataFrame:
+    """Write rejected topic records with reason and detail; return the table written."""
+    quarantine_rejects(messages).write.mode("overwrite").parquet(path)
+    return messages.sparkSession.read.parquet(path)
+
+
+def records_from_positions(messages: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """Records at or after the group's committed position on each partition.
+
+    Positions are one row per topic partition, a size bounded by the topic's
+    partition count, so they are broadcast to the scan of the records.
+    Partitions without a commit start at their oldest retained record.
+    """
+    positions = group_positions(commits, group_id, topic)
+    joined = messages.join(F.broadcast(positions), "src_partition", "left")
+    return joined.where(
+        F.col("position").isNull() | (F.col("src_offset") >= F.col("position"))
+    ).drop("position")
+
+
+def resume_ingest_from_offsets(
+    spark: SparkSession,
+    messages: DataFrame,
+    commits: DataFrame,
+    raw_path: str,
+    quarantine_path: str,
+    commit_log_path: str,
+    group_id: str = INGEST_GROUP,
+    topic: str = EVENTS_TOPIC,
+) -> DataFrame:
+    """Restart ingest from the committed positions; return the rows this run stored.
+
+    1. start positions come from the commit log (latest commit per partition,
+       a rewind included);
+    2. accepted records are appended to the raw table and rejected ones to the
+       quarantine table, both stamped with this run's time;
+    3. after both writes, the next offset of every partition read is
+       appended to the commit log.
+    """
+    run_at = datetime.now(timezone.utc)
+    stamp = F.lit(run_at).cast("timestamp")
+    pending = records_from_positions(messages, commits, group_id, topic)
+    judged = judge(pending, "value", keep_object=True).persist()
+    try:
+        accepted = judged.where(F.col("reason") == OK)
+        accepted_records_df = accepted.select(
+            F.to_json("payload_object").alias("event_json"), stamp.alias("ingested_at"),
+            "src_partition", "src_offset",
+        )
+        accepted_records_df.write.mode("append").parquet(raw_path)
+        judged.where(F.col("reason") != OK).select(
+            "src_partition", "src_offset", "published_at", F.col("value").alias("payload"),
+            "reason", reason_detail(F.col("value")).alias("detail"),
+            stamp.alias("quarantined_at"),
+        ).write.mode("append").parquet(quarantine_path)
+        next_offsets = judged.groupBy("src_partition").agg(
+            (F.max("src_offset") + 1).alias("committed_offset")
+        ).select(
+            F.lit(group_id).alias("group_id"),
+            F.lit(topic).alias("topic"),
+            "src_partition",
+            "committed_offset",
+            stamp.alias("committed_at"),
+            F.lit("shopstream resume").alias("commit_metadata"),
+        )
+        next_offsets.write.mode("append").parquet(commit_log_path)
+    finally:
+        judged.unpersist()
+    stored = spark.read.schema(RAW_EVENTS).parquet(raw_path)
+    return stored.where(F.col("ingested_at") == stamp)
+
+
+def read_commit_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(GROUP_OFFSETS).parquet(path)
+

@@ -1,0 +1,132 @@
+"""Model builds: staging, the funnel mart, data tests, and incremental/backfill jobs.
+
+Tables are written as parquet folders. Staging is partitioned by UTC event
+date so date-bounded reports prune files instead of re-parsing JSON.
+"""
+
+from __future__ import annotations
+
+import os
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.functions.time import utc_date
+from shopstream.operators import funnel, metrics, quality, staging
+
+STAGING_TABLE = "stg_events"
+MART_TABLE = "fct_conversion_funnel"
+TESTS_TABLE = "data_test_results"
+
+
+def _staged_schema_columns() -> list[str]:
+    return ["user_id", "session_id", "event_type", "sku", "price", "event_at", "ingested_at"]
+
+
+def write_staging(staged: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write staged events partitioned by their UTC event date."""
+    (
+        staged.withColumn("event_date", utc_date(F.col("event_at")))
+        .write.mode(mode)
+        .partitionBy("event_date")
+        .parquet(path)
+    )
+
+
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*_staged_schema_columns())
+
+
+def refresh_models(spark: SparkSession, raw: DataFrame, models_root: str) -> DataFrame:
+    """Rebuild staging from ``raw``, overwrite the funnel mart, then run the data tests.
+
+    Staging is published as a table (and a temporary view named
+    ``stg_events``); the mart is overwritten in full, so reruns replace it;
+    the eleven data tests run against the new tables and their results are
+    written whether they pass or fail. Returns the rewritten mart.
+    """
+    staging_path = os.path.join(models_root, STAGING_TABLE)
+    mart_path = os.path.join(models_root, MART_TABLE)
+    tests_path = os.path.join(models_root, TESTS_TABLE)
+
+    write_staging(staging.stage_events(raw), staging_path)
+    staged = read_staging(spark, staging_path)
+    staged.createOrReplaceTempView(STAGING_TABLE)
+
+    funnel.conversion_funnel(staged).coalesce(1).write.mode("overwrite").parquet(mart_path)
+    mart = spark.read.parquet(mart_path)
+
+    run_at = datetime.now(timezone.utc)
+    (
+        quality.dq_report(staged, mart)
+        .withColumn("run_at", F.lit(run_at))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .parquet(tests_path)
+    )
+    return mart
+
+
+def write_dq_report(staged: DataFrame, mart: DataFrame, path: str) -> DataFrame:
+    """Run the eleven data tests and write their results table; return what was written."""
+    quality.dq_report(staged, mart).coalesce(1).write.mode("overwrite").parquet(path)
+    return staged.sparkSession.read.parquet(path)
+
+
+def incremental_stage_events(
+    spark: SparkSession,
+    raw: DataFrame,
+    staged_path: str,
+    mark_path: str,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Stage raw rows stored after ``since`` and append them to the staged table.
+
+    ``since=None`` is a first run over every row. The filter on
+    ``ingested_at`` reaches the parquet reader, so older row groups are
+    skipped. The new high-water mark (the greatest ``ingested_at`` among
+    the rows read) is observed during the same write, then recorded at
+    ``mark_path``. Returns the newly staged rows.
+    """
+    newer = raw if since is None else raw.where(F.col("ingested_at") > F.lit(since))
+    observed = Observation("high_water_mark")
+    new_rows = staging.stage_events(newer.observe(observed, F.max("ingested_at").alias("mark")))
+    write_staging(new_rows, staged_path, mode="append")
+    mark = observed.get.get("mark") or since
+    spark.createDataFrame([(mark,)], "high_water_mark timestamp").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(mark_path)
+    appended = read_staging(spark, staged_path)
+    return appended if since is None else appended.where(F.col("ingested_at") > F.lit(since))
+
+
+def read_high_water_mark(spark: SparkSession, mark_path: str) -> datetime | None:
+    """The mark recorded by the last incremental run, or None before the first."""
+    try:
+        rows = spark.read.parquet(mark_path).take(1)
+    except Exception:  # no mark recorded yet
+        return None
+    return rows[0].high_water_mark if rows else None
+
+
+def hourly_counts_backfill(parsed: DataFrame, path: str) -> DataFrame:
+    """Rebuild hourly event counts for the whole history, written by event date.
+
+    Dynamic partition overwrite replaces only the dates this run produced;
+    other dates in the table stay as they are.
+    """
+    series = metrics.hourly_counts(parsed).select(
+        utc_date(F.col("hour")).alias("event_date"), "hour", "event_type", "event_count"
+    )
+    (
+        series.repartition("event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(path)
+    )
+    return parsed.sparkSession.read.parquet(path).select(
+        "event_date", "hour", "event_type", "event_count"
+    )
+

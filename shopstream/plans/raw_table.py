@@ -1,0 +1,58 @@
+"""Maintenance of the stored raw table: replay clean-up and merging topic records."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.operators.quality import dedupe_raw_events
+from shopstream.operators.validation import OK, accepted_event_json, judge
+from shopstream.schemas import RAW_EVENTS
+
+RAW_COLUMNS = [f.name for f in RAW_EVENTS.fields]
+
+
+def write_deduplicated(raw: DataFrame, path: str) -> DataFrame:
+    """Write the raw table without replay copies to ``path`` and return it."""
+    dedupe_raw_events(raw).write.mode("overwrite").parquet(path)
+    return raw.sparkSession.read.schema(RAW_EVENTS).parquet(path)
+
+
+def accepted_records(records: DataFrame, ingested_at) -> DataFrame:
+    """Raw-table rows for the topic records judged ok."""
+    judged = judge(records, "value", keep_object=True).where(F.col("reason") == OK)
+    return judged.select(
+        accepted_event_json().alias("event_json"),
+        ingested_at.alias("ingested_at"),
+        "src_partition",
+        "src_offset",
+    )
+
+
+def new_positions(raw: DataFrame, messages: DataFrame, merged_at: datetime) -> DataFrame:
+    """Accepted topic records whose source position is not stored in ``raw``.
+
+    A left-anti join on (partition, offset): both sides are shuffled on the
+    position only, and adaptive execution turns it into a broadcast join
+    when the stored side turns out small at run time.
+    """
+    stored = raw.where(F.col("src_partition").isNotNull() & F.col("src_offset").isNotNull()).select(
+        "src_partition", "src_offset"
+    )
+    unseen = messages.join(stored, ["src_partition", "src_offset"], "left_anti")
+    return accepted_records(unseen, F.lit(merged_at).cast("timestamp"))
+
+
+def upsert_raw_events(spark: SparkSession, raw_path: str, messages: DataFrame) -> DataFrame:
+    """Merge topic records into the raw table at ``raw_path``; return the merged table.
+
+    Stored rows are never rewritten: only accepted records at positions not
+    yet stored are appended, stamped with the merge time. Running the merge
+    again appends nothing.
+    """
+    raw = spark.read.schema(RAW_EVENTS).parquet(raw_path)
+    merged_at = datetime.now(timezone.utc)
+    new_positions(raw, messages, merged_at).write.mode("append").parquet(raw_path)
+    return spark.read.schema(RAW_EVENTS).parquet(raw_path)

@@ -1,0 +1,66 @@
+"""Replay-safe sinks for streaming results that are replaced on every micro-batch.
+
+A complete-mode aggregate (or a merged feed) is written by ``foreachBatch``
+into one folder per batch id. A retried batch overwrites its own folder with
+the same content, and a folder only counts once Spark has written its
+``_SUCCESS`` marker, so readers always see one whole result. Older folders
+can be pruned by retention tooling; they are never read once a newer one
+commits.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_EPOCH = re.compile(r"^epoch=(\d+)$")
+
+
+def epoch_path(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"epoch={batch_id:012d}")
+
+
+def committed_epochs(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids whose result folder under ``root`` is complete, ascending."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    epochs = []
+    for status in fs.listStatus(hadoop_path):
+        match = _EPOCH.match(status.getPath().getName())
+        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            epochs.append(int(match.group(1)))
+    return sorted(epochs)
+
+
+def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
+    return epochs[-1] if epochs else None
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest complete result under ``root``; empty with ``schema`` if none yet."""
+    epoch = latest_epoch(spark, root)
+    if epoch is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(epoch_path(root, epoch))
+
+
+def write_epoch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's whole result to its own folder (idempotent on retry)."""
+    batch.write.mode("overwrite").parquet(epoch_path(root, batch_id))
+
+
+def snapshot_writer(root: str, files: int | None = 1):
+    """A ``foreachBatch`` function that stores each batch's complete result.
+
+    ``files`` caps the number of files per result (results here are small
+    dashboards); ``None`` keeps Spark's partitioning.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_epoch(batch.coalesce(files) if files else batch, root, batch_id)
+    return write
