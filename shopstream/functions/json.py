@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import parse_event_time
+
 # The six keys every wire event must carry, in wire order.
 REQUIRED_KEYS = ("event_type", "user_id", "session_id", "sku", "price", "timestamp")
 
@@ -56,12 +58,13 @@ def json_text(v: Column) -> Column:
     return F.to_json(v)
 
 
-def parse_object(payload: Column) -> Column:
-    """Variant holding the payload's top-level object, or NULL if not strict JSON.
+def wrap_payload(payload: Column) -> Column:
+    """The payload parsed inside ``[payload, marker]``; NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARKER}"]')))
 
-    White space around the object is allowed; anything else is rejected.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARKER}"]')))
+
+def object_from_wrapped(payload: Column, wrapped: Column) -> Column:
+    """The top-level object of a wrapped payload, or NULL if the payload is not one strict object."""
     first = F.variant_get(wrapped, "$[0]", "variant")
     well_formed = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER))
@@ -71,6 +74,14 @@ def parse_object(payload: Column) -> Column:
     return F.when(F.coalesce(well_formed, F.lit(False)), first)
 
 
+def parse_object(payload: Column) -> Column:
+    """Variant holding the payload's top-level object, or NULL if not strict JSON.
+
+    White space around the object is allowed; anything else is rejected.
+    """
+    return object_from_wrapped(payload, wrap_payload(payload))
+
+
 def _field(obj: Column, key: str) -> Column:
     return F.variant_get(obj, f"$.{key}", "variant")
 
@@ -99,7 +110,7 @@ def scalar_text(v: Column) -> Column:
     )
 
 
-def decode_payload(df, payload_col: str = "value", keep_object: bool = False):
+def decode_payload(df, payload_col: str = "value", keep_object: bool = False, with_event_time: bool = False):
     """Add the decoded event fields of ``payload_col`` to ``df``.
 
     Added columns: ``decoded`` (strict JSON object), ``missing_keys`` (absent
@@ -107,37 +118,46 @@ def decode_payload(df, payload_col: str = "value", keep_object: bool = False):
     ``session_id``, ``sku`` (JSON strings exactly), ``price`` (double),
     ``event_time_text`` (timestamp when a JSON string), ``event_time_json``
     (the timestamp value as text, numbers included), ``event_type_json`` and
-    ``price_json`` (JSON text of those values, for messages), and, when
-    ``keep_object`` is set, ``payload_object`` (the variant object).
-    Existing columns with these names are replaced.
+    ``price_json`` (JSON text of those values, for messages), ``event_at``
+    with ``with_event_time``, and ``payload_object`` (the variant object)
+    with ``keep_object``. Existing columns with these names are replaced.
+
+    The decoded fields leave through a one-row ``inline`` generator. Filters
+    on them (type, price, event time) therefore stay above it: the optimizer
+    cannot push them down into the parse and substitute the parse
+    expression into the filter, which would parse every payload once for
+    the filter and again for the projection.
     """
     obj = "payload_object"
-    staged = df.withColumn(obj, parse_object(F.col(payload_col)))
-    # One projection per step: CollapseProject keeps expensive variant
-    # extractions from being repeated when later steps reference them twice.
+    # The parse is its own projection, so the three reads of its result
+    # below share one parse per payload.
+    staged = df.withColumn("_wrapped", wrap_payload(F.col(payload_col)))
+    staged = staged.withColumn(obj, object_from_wrapped(F.col(payload_col), F.col("_wrapped")))
     fields = {f"_v_{k}": _field(F.col(obj), k) for k in REQUIRED_KEYS}
     staged = staged.select("*", *[c.alias(n) for n, c in fields.items()])
+    staged = staged.select("*", string_value(F.col("_v_timestamp")).alias("_time_text"))
     missing = F.array_compact(
         F.array(*[F.when(F.col(f"_v_{k}").isNull(), F.lit(k)) for k in sorted(REQUIRED_KEYS)])
     )
-    out = staged.select(
-        *[c for c in df.columns if c not in _DECODED_COLUMNS],
-        *([F.col(obj)] if keep_object else []),
+    decoded = [
+        *([F.col(obj).alias(obj)] if keep_object else []),
         F.col(obj).isNotNull().alias("decoded"),
         F.when(F.col(obj).isNotNull(), missing).alias("missing_keys"),
         *[string_value(F.col(f"_v_{k}")).alias(k) for k in TEXT_KEYS],
         price_value(F.col("_v_price")).alias("price"),
-        string_value(F.col("_v_timestamp")).alias("event_time_text"),
+        F.col("_time_text").alias("event_time_text"),
         scalar_text(F.col("_v_timestamp")).alias("event_time_json"),
         json_text(F.col("_v_event_type")).alias("event_type_json"),
         json_text(F.col("_v_price")).alias("price_json"),
-    )
-    return out
+        *([parse_event_time(F.col("_time_text")).alias("event_at")] if with_event_time else []),
+    ]
+    kept = [c for c in df.columns if c not in _DECODED_COLUMNS]
+    return staged.select(*kept, F.inline(F.array(F.struct(*decoded))))
 
 
 _DECODED_COLUMNS = {
     "payload_object", "decoded", "missing_keys", *TEXT_KEYS, "price", "event_time_text",
-    "event_time_json", "event_type_json", "price_json",
+    "event_time_json", "event_type_json", "price_json", "event_at",
 }
 
 

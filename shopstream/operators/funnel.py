@@ -187,18 +187,17 @@ def session_funnel(staged: DataFrame) -> DataFrame:
     )
 
 
-def approx_funnel_users(staged: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Approximate distinct users per step (HyperLogLog++), one pass, no shuffle of rows.
+def approx_funnel_users(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct users per step, from HLL sketches (about 0.8% error at k=14).
 
-    Only the sketches travel to the final aggregate, so this stays cheap over
-    histories far too large to group by user.
+    Only fixed-size sketches travel to the final aggregate, never user ids,
+    and sketches of separate histories can be merged with ``hll_union_agg``.
     """
     users = staged.where(F.col("user_id").isNotNull()).select("user_id", "event_type")
 
     def step(event_type: str) -> Column:
-        return F.approx_count_distinct(
-            F.when(F.col("event_type") == event_type, F.col("user_id")), relative_sd
-        )
+        sketch = F.hll_sketch_agg(F.when(F.col("event_type") == event_type, F.col("user_id")), lg_config_k)
+        return F.hll_sketch_estimate(sketch)
 
     return users.agg(
         step(PAGE_VIEW).alias("visitors"),

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import MICROS_PER_SECOND, micros_between, parse_event_time, utc_date, utc_hour
+from shopstream.functions.time import MICROS_PER_SECOND, micros_between, utc_date, utc_hour
 from shopstream.operators.validation import OK, judge
 
 
@@ -64,10 +64,8 @@ def ingest_latency_percentiles(parsed: DataFrame, accuracy: int = 10_000) -> Dat
 
 def late_arrivals(messages: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per UTC event date: accepted topic events, those published later than ``lateness``, max delay."""
-    judged = judge(messages.select("published_at", "value"), "value").where(F.col("reason") == OK)
-    timed = judged.select(
-        "published_at", parse_event_time(F.col("event_time_text")).alias("event_at")
-    ).where(F.col("event_at").isNotNull())
+    judged = judge(messages.select("published_at", "value"), "value", with_event_time=True)
+    timed = judged.where((F.col("reason") == OK) & F.col("event_at").isNotNull())
     delay_us = micros_between(F.col("published_at"), F.col("event_at"))
     lateness_us = F.lit(lateness // timedelta(microseconds=1))
     return timed.groupBy(utc_date(F.col("event_at")).alias("event_date")).agg(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.json import REQUIRED_KEYS, decode_payload
-from shopstream.functions.time import parse_event_time
 from shopstream.schemas import EVENT_TYPES, PARSED_EVENT_COLUMNS, STAGED_EVENT_COLUMNS
 
 
@@ -52,9 +51,8 @@ def parse_raw_events(raw: DataFrame, keep_time_text: bool = False) -> DataFrame:
     With ``keep_time_text`` the original time value is kept as
     ``event_time_json`` for feeds that show it.
     """
-    decoded = decode_payload(raw, "event_json")
-    columns = [F.col(c) for c in PARSED_EVENT_COLUMNS if c != "event_at"]
-    columns.insert(5, parse_event_time(F.col("event_time_text")).alias("event_at"))
+    decoded = decode_payload(raw, "event_json", with_event_time=True)
+    columns = [F.col(c) for c in PARSED_EVENT_COLUMNS]
     if keep_time_text:
         columns.append(F.col("event_time_json"))
     return decoded.select(*columns)

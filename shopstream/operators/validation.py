@@ -77,9 +77,11 @@ def reason_detail(payload: Column) -> Column:
     )
 
 
-def judge(df: DataFrame, payload_col: str, keep_object: bool = False) -> DataFrame:
+def judge(
+    df: DataFrame, payload_col: str, keep_object: bool = False, with_event_time: bool = False
+) -> DataFrame:
     """``df`` with decoded fields, ``reason`` and ``is_valid`` added."""
-    decoded = decode_payload(df, payload_col, keep_object=keep_object)
+    decoded = decode_payload(df, payload_col, keep_object=keep_object, with_event_time=with_event_time)
     return decoded.withColumn("reason", reason_code()).withColumn("is_valid", F.col("reason") == OK)
 
 

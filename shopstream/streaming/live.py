@@ -100,12 +100,16 @@ def live_total_events(raw_stream: DataFrame) -> DataFrame:
     return raw_stream.agg(F.count(F.lit(1)).alias("total_events"))
 
 
-def live_daily_active_users(raw_stream: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per UTC event date: exact staged rows and approximate distinct users (HyperLogLog++)."""
+def live_daily_active_users(raw_stream: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC event date: exact staged rows and approximate distinct users.
+
+    Each date keeps one HLL sketch in state (about 0.8% error at k=14), so
+    state per date is fixed-size however many users are active.
+    """
     staged = staging_filter(parse_raw_events(raw_stream)).where(F.col("event_at").isNotNull())
     return staged.groupBy(utc_date(F.col("event_at")).alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_id", relative_sd).alias("active_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("active_users"),
     )
 
 
