@@ -21,6 +21,18 @@ from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
 LOOK_BACK = "INTERVAL 24 HOURS"
 
 
+def top_k(df: DataFrame, limit: int, *order: Column) -> DataFrame:
+    """The first ``limit`` rows of ``df`` in ``order``, planned as ``TakeOrderedAndProject``.
+
+    Each task keeps only its own best ``limit`` rows. The pass-through
+    generator on top keeps later projections above the limit: otherwise the
+    optimizer pushes them below it, which breaks the top-k pattern into a
+    global sort and evaluates them on every row instead of ``limit`` rows.
+    """
+    best = df.orderBy(*order).limit(limit)
+    return best.select(F.inline(F.array(F.struct(*[F.col(c) for c in best.columns]))))
+
+
 def _as_of_column(as_of: datetime | str | Column | None) -> Column:
     if as_of is None:
         return F.current_timestamp()
@@ -65,9 +77,7 @@ def sku_orders_revenue(parsed: DataFrame) -> DataFrame:
 
 def top_skus(sku_revenue: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` SKUs with the highest revenue; ties by SKU, NULLs last."""
-    return sku_revenue.orderBy(
-        F.col("revenue").desc_nulls_last(), F.col("sku").asc_nulls_last()
-    ).limit(limit)
+    return top_k(sku_revenue, limit, F.col("revenue").desc_nulls_last(), F.col("sku").asc_nulls_last())
 
 
 def recent_events(raw: DataFrame, limit: int = 20) -> DataFrame:
@@ -76,11 +86,13 @@ def recent_events(raw: DataFrame, limit: int = 20) -> DataFrame:
     The top-k runs on the stored columns first, so only ``limit`` payloads
     per task are ever parsed.
     """
-    latest = raw.orderBy(
+    latest = top_k(
+        raw,
+        limit,
         F.col("ingested_at").desc_nulls_last(),
         F.col("src_partition").desc_nulls_last(),
         F.col("src_offset").desc_nulls_last(),
-    ).limit(limit)
+    )
     decoded = decode_payload(latest, "event_json")
     return decoded.select(
         F.col("event_time_json").alias("event_time"),
@@ -155,7 +167,7 @@ def top_active_users(parsed: DataFrame, limit: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("events")
     )
     total = per_user.select(F.sum("events")).scalar()
-    top = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(limit)
+    top = top_k(per_user, limit, F.col("events").desc(), F.col("user_id").asc())
     return top.select("user_id", "events", pct(F.col("events"), total).alias("share_pct"))
 
 

@@ -20,6 +20,12 @@ MART_TABLE = "fct_conversion_funnel"
 TESTS_TABLE = "data_test_results"
 
 
+STAGED_TABLE_SCHEMA = (
+    "user_id string, session_id string, event_type string, sku string, price double, "
+    "event_at timestamp, ingested_at timestamp, event_date date"
+)
+
+
 def _staged_schema_columns() -> list[str]:
     return ["user_id", "session_id", "event_type", "sku", "price", "event_at", "ingested_at"]
 
@@ -35,7 +41,23 @@ def write_staging(staged: DataFrame, path: str, mode: str = "overwrite") -> None
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*_staged_schema_columns())
+    """The staged table written by :func:`write_staging` (empty when nothing was staged)."""
+    if not _has_files(spark, path):
+        return spark.createDataFrame([], STAGED_TABLE_SCHEMA).select(*_staged_schema_columns())
+    return spark.read.schema(STAGED_TABLE_SCHEMA).parquet(path).select(*_staged_schema_columns())
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return False
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 def refresh_models(spark: SparkSession, raw: DataFrame, models_root: str) -> DataFrame:
