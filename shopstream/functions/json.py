@@ -110,17 +110,26 @@ def scalar_text(v: Column) -> Column:
     )
 
 
-def decode_payload(df, payload_col: str = "value", keep_object: bool = False, with_event_time: bool = False):
+def decode_payload(
+    df,
+    payload_col: str = "value",
+    keep_object: bool = False,
+    with_event_time: bool = False,
+    with_checks: bool = False,
+    with_messages: bool = False,
+    with_time_json: bool = False,
+):
     """Add the decoded event fields of ``payload_col`` to ``df``.
 
-    Added columns: ``decoded`` (strict JSON object), ``missing_keys`` (absent
-    required keys, sorted; NULL when not decoded), ``event_type``, ``user_id``,
-    ``session_id``, ``sku`` (JSON strings exactly), ``price`` (double),
-    ``event_time_text`` (timestamp when a JSON string), ``event_time_json``
-    (the timestamp value as text, numbers included), ``event_type_json`` and
-    ``price_json`` (JSON text of those values, for messages), ``event_at``
-    with ``with_event_time``, and ``payload_object`` (the variant object)
-    with ``keep_object``. Existing columns with these names are replaced.
+    Always added: ``decoded`` (a strict JSON object), ``event_type``,
+    ``user_id``, ``session_id``, ``sku`` (JSON strings exactly), ``price``
+    (double) and ``event_time_text`` (the timestamp when a JSON string).
+    On request: ``event_at`` (``with_event_time``); ``missing_keys``, the
+    absent required keys sorted, NULL when not decoded (``with_checks``);
+    ``event_type_json`` and ``price_json``, the JSON text of those values
+    (``with_messages``); ``event_time_json``, the timestamp value as text,
+    numbers included (``with_time_json``); ``payload_object``, the variant
+    object (``keep_object``). Existing columns with these names are replaced.
 
     The decoded fields leave through a one-row ``inline`` generator. Filters
     on them (type, price, event time) therefore stay above it: the optimizer
@@ -142,14 +151,14 @@ def decode_payload(df, payload_col: str = "value", keep_object: bool = False, wi
     decoded = [
         *([F.col(obj).alias(obj)] if keep_object else []),
         F.col(obj).isNotNull().alias("decoded"),
-        F.when(F.col(obj).isNotNull(), missing).alias("missing_keys"),
         *[string_value(F.col(f"_v_{k}")).alias(k) for k in TEXT_KEYS],
         price_value(F.col("_v_price")).alias("price"),
         F.col("_time_text").alias("event_time_text"),
-        scalar_text(F.col("_v_timestamp")).alias("event_time_json"),
-        json_text(F.col("_v_event_type")).alias("event_type_json"),
-        json_text(F.col("_v_price")).alias("price_json"),
         *([parse_event_time(F.col("_time_text")).alias("event_at")] if with_event_time else []),
+        *([F.when(F.col(obj).isNotNull(), missing).alias("missing_keys")] if with_checks else []),
+        *([json_text(F.col("_v_event_type")).alias("event_type_json"),
+           json_text(F.col("_v_price")).alias("price_json")] if with_messages else []),
+        *([scalar_text(F.col("_v_timestamp")).alias("event_time_json")] if with_time_json else []),
     ]
     kept = [c for c in df.columns if c not in _DECODED_COLUMNS]
     return staged.select(*kept, F.inline(F.array(F.struct(*decoded))))

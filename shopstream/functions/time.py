@@ -21,28 +21,24 @@ EVENT_TIME_PATTERN = (
 )
 
 
+# A zone suffix: Z, or +hh:mm / -hh:mm.
+_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
+
+
 def parse_event_time(text: Column) -> Column:
     """The UTC instant of an ISO-8601 event-time string, or NULL.
 
     A missing zone means UTC; a date alone means midnight. Impossible dates
-    and times (Feb 30, hour 25) give NULL.
+    and times (Feb 30, hour 25) give NULL. The text is checked against the
+    strict pattern first; Spark's own timestamp cast then reads it with an
+    explicit zone appended, so the session time zone never applies.
     """
-    def group(i: int) -> Column:
-        return F.nullif(F.regexp_extract(text, EVENT_TIME_PATTERN, i), F.lit(""))
-
-    zone = group(4)
-    normalized = F.concat(
-        group(1),
-        F.lit("T"),
-        F.coalesce(group(2), F.lit("00:00:00")),
-        F.lit("."),
-        F.rpad(F.coalesce(group(3), F.lit("")), 6, "0"),
-        F.when(zone.isNull() | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
+    with_zone = (
+        F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(_ZONE_SUFFIX), text)
+        .otherwise(F.concat(text, F.lit("Z")))
     )
+    return F.when(text.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def utc_hour(ts: Column) -> Column:

@@ -25,14 +25,19 @@ from shopstream.operators import files as landed
 from shopstream.operators import funnel, latency, metrics, offsets, quality, staging, validation
 from shopstream.plans import dashboard, ingest, models, raw_table
 from shopstream.sources import kafka
-from shopstream.sources.tables import read_table, stream_table
+from shopstream.sources.tables import read_table, spread, stream_table
 from shopstream.streaming import ingest as stream_ingest
 from shopstream.streaming import live
 
 
+# Tables whose rows are JSON payloads to decode.
+_PAYLOAD_TABLES = ("raw_events", "event_messages", "event_files")
+
+
 def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     session.configure(spark)
-    return read_table(spark, warehouse, name)
+    table = read_table(spark, warehouse, name)
+    return spread(table) if name in _PAYLOAD_TABLES else table
 
 
 def _parsed(spark, warehouse) -> DataFrame:

@@ -19,17 +19,17 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, keep_object: bool = False) -> DataFrame:
+def judge_lines(lines: DataFrame, keep_object: bool = False, with_messages: bool = False) -> DataFrame:
     """Non-blank lines with decoded fields, ``reason`` and ``is_valid``; blank lines dropped."""
     cleaned = clean_lines(lines).where(~F.col("is_blank"))
-    return judge(cleaned, "text", keep_object=keep_object)
+    return judge(cleaned, "text", keep_object=keep_object, with_messages=with_messages)
 
 
 def accepted_lines(lines: DataFrame, ingested_at=None) -> DataFrame:
     """Raw rows for accepted lines: event_json, ingested_at, file_path, line_no."""
     judged = judge_lines(lines, keep_object=True).where(F.col("reason") == OK)
     return judged.select(
-        accepted_event_json().alias("event_json"),
+        accepted_event_json(F.col("text")).alias("event_json"),
         (ingested_at if ingested_at is not None else F.current_timestamp()).alias("ingested_at"),
         "file_path",
         "line_no",
@@ -38,7 +38,7 @@ def accepted_lines(lines: DataFrame, ingested_at=None) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows for rejected lines, with reason and detail."""
-    judged = judge_lines(lines).where(F.col("reason") != OK)
+    judged = judge_lines(lines, with_messages=True).where(F.col("reason") != OK)
     return judged.select(
         "file_path", "line_no", "modified_at", F.col("text").alias("payload"), "reason",
         reason_detail(F.col("text")).alias("detail"),

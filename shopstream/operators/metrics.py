@@ -93,7 +93,7 @@ def recent_events(raw: DataFrame, limit: int = 20) -> DataFrame:
         F.col("src_partition").desc_nulls_last(),
         F.col("src_offset").desc_nulls_last(),
     )
-    decoded = decode_payload(latest, "event_json")
+    decoded = decode_payload(latest, "event_json", with_time_json=True)
     return decoded.select(
         F.col("event_time_json").alias("event_time"),
         "event_type",

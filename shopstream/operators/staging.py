@@ -51,7 +51,7 @@ def parse_raw_events(raw: DataFrame, keep_time_text: bool = False) -> DataFrame:
     With ``keep_time_text`` the original time value is kept as
     ``event_time_json`` for feeds that show it.
     """
-    decoded = decode_payload(raw, "event_json", with_event_time=True)
+    decoded = decode_payload(raw, "event_json", with_event_time=True, with_time_json=keep_time_text)
     columns = [F.col(c) for c in PARSED_EVENT_COLUMNS]
     if keep_time_text:
         columns.append(F.col("event_time_json"))
@@ -76,7 +76,7 @@ def encode_events(raw: DataFrame) -> DataFrame:
 
     ``timestamp`` is the original event-time text; ``price`` is a JSON number.
     """
-    decoded = decode_payload(raw, "event_json")
+    decoded = decode_payload(raw, "event_json", with_time_json=True)
     wire = F.to_json(
         F.struct(
             F.col("event_type"),

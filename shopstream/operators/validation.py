@@ -78,10 +78,20 @@ def reason_detail(payload: Column) -> Column:
 
 
 def judge(
-    df: DataFrame, payload_col: str, keep_object: bool = False, with_event_time: bool = False
+    df: DataFrame,
+    payload_col: str,
+    keep_object: bool = False,
+    with_event_time: bool = False,
+    with_messages: bool = False,
 ) -> DataFrame:
-    """``df`` with decoded fields, ``reason`` and ``is_valid`` added."""
-    decoded = decode_payload(df, payload_col, keep_object=keep_object, with_event_time=with_event_time)
+    """``df`` with decoded fields, ``reason`` and ``is_valid`` added.
+
+    ``with_messages`` also decodes what :func:`reason_detail` needs.
+    """
+    decoded = decode_payload(
+        df, payload_col, keep_object=keep_object, with_event_time=with_event_time,
+        with_checks=True, with_messages=with_messages,
+    )
     return decoded.withColumn("reason", reason_code()).withColumn("is_valid", F.col("reason") == OK)
 
 
@@ -93,7 +103,7 @@ def validate_events(messages: DataFrame) -> DataFrame:
 
 def quarantine_rejects(messages: DataFrame) -> DataFrame:
     """Rejected topic records with reason and a readable detail message."""
-    judged = judge(messages, "value").where(F.col("reason") != OK)
+    judged = judge(messages, "value", with_messages=True).where(F.col("reason") != OK)
     return judged.select(
         "src_partition",
         "src_offset",
@@ -104,9 +114,19 @@ def quarantine_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_event_json() -> Column:
-    """The accepted payload re-serialised: its keys and values, a repeated key once."""
-    return F.to_json(F.col("payload_object"))
+def accepted_event_json(payload: Column) -> Column:
+    """The stored form of an accepted payload: exactly its keys and values.
+
+    A payload without a repeated key is stored as sent, minus surrounding
+    white space (numbers keep their original text). One with a repeated key
+    is re-serialised from the decoded object, which holds each key once
+    with its last value. Needs ``payload_object`` (``keep_object=True``).
+    """
+    keys = F.json_object_keys(payload)
+    unique_keys = F.size(keys) == F.size(F.array_distinct(keys))
+    return F.when(unique_keys, F.trim(payload, F.lit(" \t\n\r"))).otherwise(
+        F.to_json(F.col("payload_object"))
+    )
 
 
 def ingest_counts(messages: DataFrame) -> DataFrame:

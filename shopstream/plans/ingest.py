@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.offsets import group_positions
-from shopstream.operators.validation import OK, judge, quarantine_rejects, reason_detail
+from shopstream.operators.validation import OK, accepted_event_json, judge, quarantine_rejects, reason_detail
 from shopstream.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP, RAW_EVENTS
 
 
@@ -54,11 +54,11 @@ def resume_ingest_from_offsets(
     run_at = datetime.now(timezone.utc)
     stamp = F.lit(run_at).cast("timestamp")
     pending = records_from_positions(messages, commits, group_id, topic)
-    judged = judge(pending, "value", keep_object=True).persist()
+    judged = judge(pending, "value", keep_object=True, with_messages=True).persist()
     try:
         accepted = judged.where(F.col("reason") == OK)
         accepted_records_df = accepted.select(
-            F.to_json("payload_object").alias("event_json"), stamp.alias("ingested_at"),
+            accepted_event_json(F.col("value")).alias("event_json"), stamp.alias("ingested_at"),
             "src_partition", "src_offset",
         )
         accepted_records_df.write.mode("append").parquet(raw_path)

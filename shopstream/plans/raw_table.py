@@ -24,7 +24,7 @@ def accepted_records(records: DataFrame, ingested_at) -> DataFrame:
     """Raw-table rows for the topic records judged ok."""
     judged = judge(records, "value", keep_object=True).where(F.col("reason") == OK)
     return judged.select(
-        accepted_event_json().alias("event_json"),
+        accepted_event_json(F.col("value")).alias("event_json"),
         ingested_at.alias("ingested_at"),
         "src_partition",
         "src_offset",

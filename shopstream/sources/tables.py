@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(warehouse, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least one partition per core of the session.
+
+    Decoding JSON is CPU-bound, so a table stored as a few large row groups
+    would otherwise be decoded by a few tasks while the other cores idle.
+    Large tables already have far more splits than cores and pass through
+    unchanged; only small ones pay a round-robin shuffle of their rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Batch read of a table stored at ``path`` with the schema of ``name``."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

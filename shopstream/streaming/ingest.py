@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from shopstream.functions.time import utc_date
 from shopstream.operators.files import clean_lines
-from shopstream.operators.validation import OK, judge, reason_detail
+from shopstream.operators.validation import OK, accepted_event_json, judge, reason_detail
 from shopstream.schemas import RAW_EVENTS, RAW_FILE_EVENTS
 
 ACCEPTED = "accepted"
@@ -31,7 +31,7 @@ def _trigger(writer, trigger: str | None):
 
 
 def _judged_with_counts(df: DataFrame, payload_col: str) -> DataFrame:
-    judged = judge(df, payload_col, keep_object=True)
+    judged = judge(df, payload_col, keep_object=True, with_messages=True)
     return judged.observe(
         COUNTS_METRIC,
         F.count_if(F.col("is_valid")).alias("valid_count"),
@@ -45,7 +45,7 @@ def _outcome_columns(payload_col: str, position: list[str], received_at: str) ->
     return [
         F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
         utc_date(stored_at).alias("ingest_date"),
-        F.when(accepted, F.to_json("payload_object")).alias("event_json"),
+        F.when(accepted, accepted_event_json(F.col(payload_col))).alias("event_json"),
         stored_at.alias("ingested_at"),
         *position,
         F.col(received_at).alias("received_at"),
