@@ -118,9 +118,15 @@ def decode_payload(
     with_checks: bool = False,
     with_messages: bool = False,
     with_time_json: bool = False,
+    fields: tuple[str, ...] | None = None,
 ):
     """Add the decoded event fields of ``payload_col`` to ``df``.
 
+    ``fields`` limits the decoded event fields to those named (any of
+    ``event_type``, ``user_id``, ``session_id``, ``sku``, ``price``,
+    ``event_time_text``); each field costs a lookup per row, so jobs name
+    only what they read.
+
     Always added: ``decoded`` (a strict JSON object), ``event_type``,
     ``user_id``, ``session_id``, ``sku`` (JSON strings exactly), ``price``
     (double) and ``event_time_text`` (the timestamp when a JSON string).
@@ -142,18 +148,28 @@ def decode_payload(
     # below share one parse per payload.
     staged = df.withColumn("_wrapped", wrap_payload(F.col(payload_col)))
     staged = staged.withColumn(obj, object_from_wrapped(F.col(payload_col), F.col("_wrapped")))
-    fields = {f"_v_{k}": _field(F.col(obj), k) for k in REQUIRED_KEYS}
-    staged = staged.select("*", *[c.alias(n) for n, c in fields.items()])
-    staged = staged.select("*", string_value(F.col("_v_timestamp")).alias("_time_text"))
+    wanted = set(fields) if fields is not None else {*TEXT_KEYS, "price", "event_time_text"}
+    need_time = bool(wanted & {"event_time_text"}) or with_event_time or with_time_json
+    keys = [
+        k for k in REQUIRED_KEYS
+        if with_checks
+        or (k in TEXT_KEYS and k in wanted)
+        or (k == "price" and ("price" in wanted or with_messages))
+        or (k == "event_type" and with_messages)
+        or (k == "timestamp" and need_time)
+    ]
+    staged = staged.select("*", *[_field(F.col(obj), k).alias(f"_v_{k}") for k in keys])
+    if need_time:
+        staged = staged.select("*", string_value(F.col("_v_timestamp")).alias("_time_text"))
     missing = F.array_compact(
         F.array(*[F.when(F.col(f"_v_{k}").isNull(), F.lit(k)) for k in sorted(REQUIRED_KEYS)])
     )
     decoded = [
         *([F.col(obj).alias(obj)] if keep_object else []),
         F.col(obj).isNotNull().alias("decoded"),
-        *[string_value(F.col(f"_v_{k}")).alias(k) for k in TEXT_KEYS],
-        price_value(F.col("_v_price")).alias("price"),
-        F.col("_time_text").alias("event_time_text"),
+        *[string_value(F.col(f"_v_{k}")).alias(k) for k in TEXT_KEYS if k in wanted or with_checks],
+        *([price_value(F.col("_v_price")).alias("price")] if "price" in wanted or with_checks else []),
+        *([F.col("_time_text").alias("event_time_text")] if "event_time_text" in wanted else []),
         *([parse_event_time(F.col("_time_text")).alias("event_at")] if with_event_time else []),
         *([F.when(F.col(obj).isNotNull(), missing).alias("missing_keys")] if with_checks else []),
         *([json_text(F.col("_v_event_type")).alias("event_type_json"),

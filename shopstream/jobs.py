@@ -40,12 +40,14 @@ def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spread(table) if name in _PAYLOAD_TABLES else table
 
 
-def _parsed(spark, warehouse) -> DataFrame:
-    return staging.parse_raw_events(_read(spark, warehouse, "raw_events"))
+def _parsed(spark, warehouse, *columns: str) -> DataFrame:
+    """Typed raw events; only the named columns are decoded (all when none are named)."""
+    return staging.parse_raw_events(_read(spark, warehouse, "raw_events"), columns=columns or None)
 
 
-def _staged(spark, warehouse) -> DataFrame:
-    return staging.stage_events(_read(spark, warehouse, "raw_events"))
+def _staged(spark, warehouse, *columns: str) -> DataFrame:
+    """Staged events; only the named columns are decoded (all when none are named)."""
+    return staging.stage_events(_read(spark, warehouse, "raw_events"), columns=columns or None)
 
 
 # Typed events and staging
@@ -105,57 +107,57 @@ def late_arrivals(spark, warehouse):
 
 def user_journey(spark, warehouse):
     """Steps each user ever took, over staged events."""
-    return funnel.user_journey(_staged(spark, warehouse).select("user_id", "event_type"))
+    return funnel.user_journey(_staged(spark, warehouse, "user_id", "event_type").select("user_id", "event_type"))
 
 
 def conversion_funnel(spark, warehouse):
     """The funnel mart over staged events."""
-    return funnel.conversion_funnel(_staged(spark, warehouse))
+    return funnel.conversion_funnel(_staged(spark, warehouse, "user_id", "event_type"))
 
 
 def raw_funnel(spark, warehouse):
     """The dashboard funnel over every stored row."""
-    return funnel.raw_funnel(_parsed(spark, warehouse))
+    return funnel.raw_funnel(_parsed(spark, warehouse, "user_id", "event_type"))
 
 
 def funnel_stages(spark, warehouse):
     """The dashboard funnel as three rows with share of the first step."""
-    return funnel.funnel_stages(funnel.raw_funnel(_parsed(spark, warehouse)))
+    return funnel.funnel_stages(funnel.raw_funnel(_parsed(spark, warehouse, "user_id", "event_type")))
 
 
 def kpi_summary(spark, warehouse):
     """Headline numbers: stored events, users per step and rates."""
-    return funnel.kpi_summary(_parsed(spark, warehouse))
+    return funnel.kpi_summary(_parsed(spark, warehouse, "user_id", "event_type"))
 
 
 def kpi_display(spark, warehouse):
     """Headline numbers as display text."""
-    return funnel.kpi_display(funnel.kpi_summary(_parsed(spark, warehouse)))
+    return funnel.kpi_display(funnel.kpi_summary(_parsed(spark, warehouse, "user_id", "event_type")))
 
 
 def has_data(spark, warehouse):
     """Whether any visitor is stored."""
-    return funnel.has_data(funnel.raw_funnel(_parsed(spark, warehouse)))
+    return funnel.has_data(funnel.raw_funnel(_parsed(spark, warehouse, "user_id", "event_type")))
 
 
 def daily_funnel(spark, warehouse):
     """The funnel per UTC event date."""
-    return funnel.daily_funnel(_staged(spark, warehouse), utc_date(F.col("event_at")))
+    return funnel.daily_funnel(_staged(spark, warehouse, "user_id", "event_type", "event_at"), utc_date(F.col("event_at")))
 
 
 def sku_funnel(spark, warehouse):
     """Viewers, adders and buyers per SKU."""
-    return funnel.sku_funnel(_staged(spark, warehouse))
+    return funnel.sku_funnel(_staged(spark, warehouse, "sku", "user_id", "event_type"))
 
 
 def session_funnel(spark, warehouse):
     """The funnel over browsing sessions."""
-    return funnel.session_funnel(_staged(spark, warehouse))
+    return funnel.session_funnel(_staged(spark, warehouse, "session_id", "user_id", "event_type"))
 
 
 def approx_funnel_users(spark, warehouse):
     """Approximate distinct users per funnel step."""
-    return funnel.approx_funnel_users(_staged(spark, warehouse))
+    return funnel.approx_funnel_users(_staged(spark, warehouse, "user_id", "event_type"))
 
 
 # Dashboard and report metrics
@@ -163,17 +165,17 @@ def approx_funnel_users(spark, warehouse):
 
 def hourly_event_counts(spark, warehouse, as_of=None):
     """Events per hour and type over the 24 hours before ``as_of`` (default: now)."""
-    return metrics.hourly_event_counts(_parsed(spark, warehouse), as_of)
+    return metrics.hourly_event_counts(_parsed(spark, warehouse, "event_at", "event_type"), as_of)
 
 
 def sku_orders_revenue(spark, warehouse):
     """Order events and revenue per SKU over every stored row."""
-    return metrics.sku_orders_revenue(_parsed(spark, warehouse))
+    return metrics.sku_orders_revenue(_parsed(spark, warehouse, "sku", "price", "event_type"))
 
 
 def top_skus(spark, warehouse):
     """The ten SKUs with the highest revenue."""
-    return metrics.top_skus(metrics.sku_orders_revenue(_parsed(spark, warehouse)))
+    return metrics.top_skus(metrics.sku_orders_revenue(_parsed(spark, warehouse, "sku", "price", "event_type")))
 
 
 def recent_events(spark, warehouse):
@@ -188,47 +190,47 @@ def total_events(spark, warehouse):
 
 def daily_sales_summary(spark, warehouse):
     """Orders, buyers and revenue per event date."""
-    return metrics.daily_sales_summary(_staged(spark, warehouse))
+    return metrics.daily_sales_summary(_staged(spark, warehouse, "event_type", "event_at", "user_id", "price"))
 
 
 def hourly_revenue(spark, warehouse):
     """Orders and revenue per event hour."""
-    return metrics.hourly_revenue(_staged(spark, warehouse))
+    return metrics.hourly_revenue(_staged(spark, warehouse, "event_type", "event_at", "price"))
 
 
 def user_order_summary(spark, warehouse):
     """Per user: events, orders, revenue and first/last event time."""
-    return metrics.user_order_summary(_staged(spark, warehouse))
+    return metrics.user_order_summary(_staged(spark, warehouse, "user_id", "event_type", "price", "event_at"))
 
 
 def top_active_users(spark, warehouse):
     """The 20 users with the most stored rows."""
-    return metrics.top_active_users(_parsed(spark, warehouse))
+    return metrics.top_active_users(_parsed(spark, warehouse, "user_id"))
 
 
 def abandoned_carts(spark, warehouse):
     """Users who added to cart but never ordered."""
-    return metrics.abandoned_carts(_staged(spark, warehouse))
+    return metrics.abandoned_carts(_staged(spark, warehouse, "user_id", "event_type", "event_at", "sku"))
 
 
 def time_to_first_order(spark, warehouse):
     """Per buyer, first page view to first order."""
-    return metrics.time_to_first_order(_staged(spark, warehouse))
+    return metrics.time_to_first_order(_staged(spark, warehouse, "user_id", "event_type", "event_at"))
 
 
 def approx_popular_skus(spark, warehouse):
     """SKUs holding at least 1% of staged page views."""
-    return metrics.popular_skus(_staged(spark, warehouse))
+    return metrics.popular_skus(_staged(spark, warehouse, "event_type", "sku"))
 
 
 def sku_price_changes(spark, warehouse):
     """Every price each SKU was seen at, with its time span."""
-    return metrics.sku_price_changes(_staged(spark, warehouse))
+    return metrics.sku_price_changes(_staged(spark, warehouse, "sku", "price", "event_at"))
 
 
 def future_dated_events(spark, warehouse):
     """Stored events dated after the time they were stored."""
-    return metrics.future_dated_events(_parsed(spark, warehouse))
+    return metrics.future_dated_events(_parsed(spark, warehouse, "src_partition", "src_offset", "user_id", "event_type", "event_at", "ingested_at"))
 
 
 def dashboard_snapshot(spark, warehouse, as_of=None):
@@ -242,12 +244,12 @@ def dashboard_snapshot(spark, warehouse, as_of=None):
 
 def ingest_latency_by_hour(spark, warehouse):
     """Delay from event time to storage per storage hour."""
-    return latency.ingest_latency_by_hour(_parsed(spark, warehouse))
+    return latency.ingest_latency_by_hour(_parsed(spark, warehouse, "src_partition", "event_at", "ingested_at"))
 
 
 def ingest_latency_percentiles(spark, warehouse):
     """Approximate delay percentiles per storage day."""
-    return latency.ingest_latency_percentiles(_parsed(spark, warehouse))
+    return latency.ingest_latency_percentiles(_parsed(spark, warehouse, "src_partition", "event_at", "ingested_at"))
 
 
 def extra_key_inventory(spark, warehouse):
@@ -287,7 +289,7 @@ def offset_coverage(spark, warehouse):
 
 def suspect_key_variants(spark, warehouse):
     """User ids and SKUs differing only by case or outer spaces."""
-    return quality.suspect_key_variants(_parsed(spark, warehouse))
+    return quality.suspect_key_variants(_parsed(spark, warehouse, "user_id", "sku"))
 
 
 def dedupe_raw_events(spark, warehouse):
@@ -307,7 +309,7 @@ def dq_not_null(spark, warehouse):
 
 def dq_accepted_values(spark, warehouse):
     """Event types outside the accepted values among all typed raw rows."""
-    return quality.dq_accepted_values(_parsed(spark, warehouse))
+    return quality.dq_accepted_values(_parsed(spark, warehouse, "event_type"))
 
 
 def dq_report(spark, warehouse):
@@ -336,7 +338,7 @@ def incremental_stage_events(spark, warehouse, since=None):
 def hourly_counts_backfill(spark, warehouse):
     """Hourly counts for the whole history, written by event date."""
     return models.hourly_counts_backfill(
-        _parsed(spark, warehouse), session.scratch_path(spark, "hourly_counts")
+        _parsed(spark, warehouse, "event_at", "event_type"), session.scratch_path(spark, "hourly_counts")
     )
 
 

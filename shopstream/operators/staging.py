@@ -43,19 +43,30 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_raw_events(raw: DataFrame, keep_time_text: bool = False) -> DataFrame:
+def parse_raw_events(
+    raw: DataFrame, keep_time_text: bool = False, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """Project every stored raw event into typed columns, without filtering.
 
     Exact repeats and replays stay. ``event_at`` is the UTC instant of the
     ``timestamp`` string, NULL when absent, not a string or not ISO-8601.
     With ``keep_time_text`` the original time value is kept as
-    ``event_time_json`` for feeds that show it.
+    ``event_time_json`` for feeds that show it. ``columns`` names the typed
+    columns wanted (all by default); only the JSON fields behind them are
+    decoded.
     """
-    decoded = decode_payload(raw, "event_json", with_event_time=True, with_time_json=keep_time_text)
-    columns = [F.col(c) for c in PARSED_EVENT_COLUMNS]
+    wanted = tuple(columns) if columns is not None else PARSED_EVENT_COLUMNS
+    decoded = decode_payload(
+        raw,
+        "event_json",
+        with_event_time="event_at" in wanted,
+        with_time_json=keep_time_text,
+        fields=tuple(c for c in wanted if c in ("event_type", "user_id", "session_id", "sku", "price")),
+    )
+    out = [F.col(c) for c in PARSED_EVENT_COLUMNS if c in wanted]
     if keep_time_text:
-        columns.append(F.col("event_time_json"))
-    return decoded.select(*columns)
+        out.append(F.col("event_time_json"))
+    return decoded.select(*out)
 
 
 def staging_filter(parsed: DataFrame) -> DataFrame:
@@ -63,12 +74,15 @@ def staging_filter(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("event_type").isin(*EVENT_TYPES) & (F.col("price") > 0))
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
+def stage_events(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The staging model: typed raw events of the three known types with price > 0.
 
     Null users, sessions, SKUs and event times stay; repeats are kept.
+    ``columns`` names the staged columns wanted (all by default).
     """
-    return staging_filter(parse_raw_events(raw)).select(*STAGED_EVENT_COLUMNS)
+    wanted = tuple(columns) if columns is not None else STAGED_EVENT_COLUMNS
+    parsed = parse_raw_events(raw, columns=tuple({*wanted, "event_type", "price"}))
+    return staging_filter(parsed).select(*[c for c in STAGED_EVENT_COLUMNS if c in wanted])
 
 
 def encode_events(raw: DataFrame) -> DataFrame:
@@ -76,7 +90,8 @@ def encode_events(raw: DataFrame) -> DataFrame:
 
     ``timestamp`` is the original event-time text; ``price`` is a JSON number.
     """
-    decoded = decode_payload(raw, "event_json", with_time_json=True)
+    decoded = decode_payload(raw, "event_json", with_time_json=True,
+                             fields=("event_type", "user_id", "session_id", "sku", "price"))
     wire = F.to_json(
         F.struct(
             F.col("event_type"),

@@ -59,7 +59,7 @@ def live_funnel(raw_stream: DataFrame) -> DataFrame:
     one state entry per pair, forever (the funnel is all-time), and the
     aggregate counts pairs per step. No rows gives NULL totals.
     """
-    pairs = parse_raw_events(raw_stream).select("user_id", "event_type").dropDuplicates(
+    pairs = parse_raw_events(raw_stream, columns=("user_id", "event_type")).dropDuplicates(
         ["user_id", "event_type"]
     )
     any_rows = F.count(F.lit(1)) > 0
@@ -84,12 +84,14 @@ def live_funnel(raw_stream: DataFrame) -> DataFrame:
 
 def live_hourly_counts(raw_stream: DataFrame) -> DataFrame:
     """Whole-hour event counts per type; late rows add to their own hour."""
-    return metrics.hourly_counts(parse_raw_events(raw_stream))
+    return metrics.hourly_counts(parse_raw_events(raw_stream, columns=("event_at", "event_type")))
 
 
 def live_top_skus(raw_stream: DataFrame, limit: int = 10) -> DataFrame:
     """The revenue leaderboard: per-SKU state for every SKU, top ``limit`` emitted."""
-    orders = parse_raw_events(raw_stream).where(F.col("event_type") == ORDER_PLACED)
+    orders = parse_raw_events(raw_stream, columns=("sku", "price", "event_type")).where(
+        F.col("event_type") == ORDER_PLACED
+    )
     per_sku = orders.groupBy("sku").agg(
         F.count(F.lit(1)).alias("orders"), money_sum(F.col("price")).alias("revenue")
     )
@@ -106,7 +108,8 @@ def live_daily_active_users(raw_stream: DataFrame, lg_config_k: int = 14) -> Dat
     Each date keeps one HLL sketch in state (about 0.8% error at k=14), so
     state per date is fixed-size however many users are active.
     """
-    staged = staging_filter(parse_raw_events(raw_stream)).where(F.col("event_at").isNotNull())
+    parsed = parse_raw_events(raw_stream, columns=("user_id", "event_type", "price", "event_at"))
+    staged = staging_filter(parsed).where(F.col("event_at").isNotNull())
     return staged.groupBy(utc_date(F.col("event_at")).alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("active_users"),
