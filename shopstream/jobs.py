@@ -351,7 +351,8 @@ def ingest_event_stream(spark, warehouse):
     root = session.scratch_path(spark, "ingest")
     sink = os.path.join(root, "events")
     stream_ingest.run_record_ingest(
-        spark, stream_table(spark, warehouse, "event_messages"), sink, os.path.join(root, "_checkpoint")
+        spark, stream_table(spark, warehouse, "event_messages"), sink, os.path.join(root, "_checkpoint"),
+        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     return stream_ingest.read_accepted(spark, sink)
 
@@ -363,6 +364,7 @@ def stream_ingest_counts(spark, warehouse):
     counters = stream_ingest.run_record_ingest(
         spark, stream_table(spark, warehouse, "event_messages"),
         os.path.join(root, "events"), os.path.join(root, "_checkpoint"),
+        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     return spark.createDataFrame(
         [(counters.valid_count, counters.invalid_count)], "valid_count bigint, invalid_count bigint"
@@ -375,7 +377,8 @@ def ingest_landed_files(spark, warehouse):
     root = session.scratch_path(spark, "file_ingest")
     sink = os.path.join(root, "events")
     stream_ingest.run_file_ingest(
-        spark, stream_table(spark, warehouse, "event_files"), sink, os.path.join(root, "_checkpoint")
+        spark, stream_table(spark, warehouse, "event_files"), sink, os.path.join(root, "_checkpoint"),
+        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     return stream_ingest.read_accepted(spark, sink, file_source=True)
 

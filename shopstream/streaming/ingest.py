@@ -55,14 +55,24 @@ def _outcome_columns(payload_col: str, position: list[str], received_at: str) ->
     ]
 
 
+def _spread(df: DataFrame, decode_partitions: int | None) -> DataFrame:
+    """Spread records over ``decode_partitions`` tasks before decoding.
+
+    For sources with few input splits (a few large files); a Kafka source
+    should instead set ``minPartitions`` and leave this unset.
+    """
+    return df.repartition(decode_partitions) if decode_partitions else df
+
+
 def start_record_ingest(
     records: DataFrame,
     sink_path: str,
     checkpoint_path: str,
     trigger: str | None = "once",
+    decode_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting a stream of topic records into the outcome-partitioned sink."""
-    judged = _judged_with_counts(records, "value")
+    judged = _judged_with_counts(_spread(records, decode_partitions), "value")
     out = judged.select(*_outcome_columns("value", ["src_partition", "src_offset"], "published_at"))
     writer = (
         out.writeStream.format("parquet")
@@ -78,9 +88,10 @@ def start_file_ingest(
     sink_path: str,
     checkpoint_path: str,
     trigger: str | None = "once",
+    decode_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting a stream of uploaded lines; blank lines are skipped, not quarantined."""
-    kept = clean_lines(lines).where(~F.col("is_blank"))
+    kept = clean_lines(_spread(lines, decode_partitions)).where(~F.col("is_blank"))
     judged = _judged_with_counts(kept, "text")
     out = judged.select(*_outcome_columns("text", ["file_path", "line_no"], "modified_at"))
     writer = (
@@ -155,12 +166,14 @@ def run_record_ingest(
     records: DataFrame,
     sink_path: str,
     checkpoint_path: str,
+    decode_partitions: int | None = None,
 ) -> IngestCounters:
     """Ingest everything available now, stop cleanly and return this run's counters."""
     counters = IngestCounters()
     spark.streams.addListener(counters)
     try:
-        query = start_record_ingest(records, sink_path, checkpoint_path, trigger="once")
+        query = start_record_ingest(records, sink_path, checkpoint_path, trigger="once",
+                                    decode_partitions=decode_partitions)
         counters.query_id = str(query.id)
         query.awaitTermination()
         counters.collect_from(query)
@@ -174,12 +187,14 @@ def run_file_ingest(
     lines: DataFrame,
     sink_path: str,
     checkpoint_path: str,
+    decode_partitions: int | None = None,
 ) -> IngestCounters:
     """Ingest every landed line available now, stop cleanly and return the counters."""
     counters = IngestCounters()
     spark.streams.addListener(counters)
     try:
-        query = start_file_ingest(lines, sink_path, checkpoint_path, trigger="once")
+        query = start_file_ingest(lines, sink_path, checkpoint_path, trigger="once",
+                                  decode_partitions=decode_partitions)
         counters.query_id = str(query.id)
         query.awaitTermination()
         counters.collect_from(query)
