@@ -20,6 +20,9 @@ from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
 
 LOOK_BACK = "INTERVAL 24 HOURS"
 
+# Reference statement of total_events in SQL, used to test it.
+TOTAL_EVENTS_SQL = "SELECT count(*) AS total_events FROM raw_events"
+
 
 def top_k(df: DataFrame, limit: int, *order: Column) -> DataFrame:
     """The first ``limit`` rows of ``df`` in ``order``, planned as ``TakeOrderedAndProject``.

@@ -9,6 +9,46 @@ from shopstream.schemas import EVENTS_TOPIC
 
 POSITION_KEYS = ("group_id", "topic", "src_partition")
 
+# Reference statement of committed_positions in SQL, used to test it.
+COMMITTED_POSITIONS_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY group_id, topic, src_partition
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rn,
+         count(*) OVER (PARTITION BY group_id, topic, src_partition) AS commits
+  FROM group_offsets
+)
+SELECT group_id, topic, src_partition, committed_offset, committed_at, commit_metadata, commits
+FROM ranked
+WHERE rn = 1
+"""
+
+# Reference statement of consumer_lag in SQL, used to test it.
+CONSUMER_LAG_SQL = """
+WITH ranked AS (
+  SELECT group_id, topic, src_partition, committed_offset,
+         row_number() OVER (PARTITION BY group_id, topic, src_partition
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM group_offsets
+  WHERE topic = 'storefront.events'
+),
+positions AS (SELECT group_id, topic, src_partition, committed_offset FROM ranked WHERE rn = 1),
+groups AS (SELECT DISTINCT group_id, topic FROM positions),
+bounds AS (
+  SELECT 'storefront.events' AS topic, src_partition,
+         min(src_offset) AS log_start, max(src_offset) + 1 AS log_end
+  FROM event_messages
+  GROUP BY src_partition
+)
+SELECT g.group_id, b.src_partition, p.committed_offset AS position, b.log_start, b.log_end,
+       CASE WHEN p.committed_offset IS NULL THEN b.log_end - b.log_start
+            ELSE b.log_end - p.committed_offset END AS lag,
+       coalesce(p.committed_offset < b.log_start, false) AS behind_retention
+FROM groups g
+JOIN bounds b ON b.topic = g.topic
+LEFT JOIN positions p ON p.group_id = g.group_id AND p.src_partition = b.src_partition
+"""
+
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Latest commit per (group, topic, partition): latest ``committed_at``, ties to the larger offset.

@@ -11,6 +11,36 @@ from shopstream.schemas import EVENT_TYPES
 STAGING_MODEL = "stg_events"
 MART_MODEL = "fct_conversion_funnel"
 
+# Reference statements in SQL of the audits that need no JSON parsing, used to test them.
+DUPLICATE_PAYLOADS_SQL = """
+SELECT value, count(*) AS copies,
+       min(published_at) AS first_published_at, max(published_at) AS last_published_at
+FROM event_messages
+WHERE value IS NOT NULL
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+REPLAY_DUPLICATES_SQL = """
+SELECT src_partition, src_offset, count(*) AS copies,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       count(DISTINCT event_json) AS distinct_payloads
+FROM raw_events
+WHERE src_partition IS NOT NULL AND src_offset IS NOT NULL
+GROUP BY src_partition, src_offset
+HAVING count(*) >= 2
+"""
+
+OFFSET_COVERAGE_SQL = """
+SELECT src_partition, min(src_offset) AS min_offset, max(src_offset) AS max_offset,
+       count(DISTINCT src_offset) AS stored_offsets,
+       max(src_offset) - min(src_offset) + 1 - count(DISTINCT src_offset) AS missing_offsets,
+       count(*) AS stored_rows
+FROM raw_events
+WHERE src_partition IS NOT NULL AND src_offset IS NOT NULL
+GROUP BY src_partition
+"""
+
 # The declared not-null tests: staging columns, then mart columns.
 STAGING_NOT_NULL = ("user_id", "session_id", "event_type", "sku", "price", "event_at")
 MART_NOT_NULL = ("total_visitors", "total_adds", "total_purchases", "overall_conversion_pct")
