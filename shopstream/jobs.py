@@ -30,14 +30,11 @@ from shopstream.streaming import ingest as stream_ingest
 from shopstream.streaming import live
 
 
-# Tables whose rows are JSON payloads to decode.
-_PAYLOAD_TABLES = ("raw_events", "event_messages", "event_files")
-
-
-def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, warehouse: str, name: str, decodes: bool = True) -> DataFrame:
+    """A stored table; spread over the session's cores when the job decodes its payloads."""
     session.configure(spark)
     table = read_table(spark, warehouse, name)
-    return spread(table) if name in _PAYLOAD_TABLES else table
+    return spread(table) if decodes else table
 
 
 def _parsed(spark, warehouse, *columns: str) -> DataFrame:
@@ -180,12 +177,12 @@ def top_skus(spark, warehouse):
 
 def recent_events(spark, warehouse):
     """The 20 most recently stored events."""
-    return metrics.recent_events(_read(spark, warehouse, "raw_events"))
+    return metrics.recent_events(_read(spark, warehouse, "raw_events", decodes=False))
 
 
 def total_events(spark, warehouse):
     """All stored rows."""
-    return metrics.total_events(_read(spark, warehouse, "raw_events"))
+    return metrics.total_events(_read(spark, warehouse, "raw_events", decodes=False))
 
 
 def daily_sales_summary(spark, warehouse):
@@ -259,18 +256,18 @@ def extra_key_inventory(spark, warehouse):
 
 def duplicate_payloads(spark, warehouse):
     """Payloads published more than once."""
-    return quality.duplicate_payloads(_read(spark, warehouse, "event_messages"))
+    return quality.duplicate_payloads(_read(spark, warehouse, "event_messages", decodes=False))
 
 
 def committed_positions(spark, warehouse):
     """Current position of every consumer group on every topic partition."""
-    return offsets.committed_positions(_read(spark, warehouse, "group_offsets"))
+    return offsets.committed_positions(_read(spark, warehouse, "group_offsets", decodes=False))
 
 
 def consumer_lag(spark, warehouse):
     """Lag of every consumer group behind the retained events topic."""
     return offsets.consumer_lag(
-        _read(spark, warehouse, "group_offsets"), _read(spark, warehouse, "event_messages")
+        _read(spark, warehouse, "group_offsets", decodes=False), _read(spark, warehouse, "event_messages", decodes=False)
     )
 
 
@@ -279,12 +276,12 @@ def consumer_lag(spark, warehouse):
 
 def replay_duplicates(spark, warehouse):
     """Source positions stored more than once."""
-    return quality.replay_duplicates(_read(spark, warehouse, "raw_events"))
+    return quality.replay_duplicates(_read(spark, warehouse, "raw_events", decodes=False))
 
 
 def offset_coverage(spark, warehouse):
     """Stored offset range and gaps per partition."""
-    return quality.offset_coverage(_read(spark, warehouse, "raw_events"))
+    return quality.offset_coverage(_read(spark, warehouse, "raw_events", decodes=False))
 
 
 def suspect_key_variants(spark, warehouse):
@@ -294,7 +291,7 @@ def suspect_key_variants(spark, warehouse):
 
 def dedupe_raw_events(spark, warehouse):
     """The raw table without replay copies, written to a new table."""
-    raw = _read(spark, warehouse, "raw_events")
+    raw = _read(spark, warehouse, "raw_events", decodes=False)
     return raw_table.write_deduplicated(raw, session.scratch_path(spark, "raw_events_deduplicated"))
 
 
@@ -394,7 +391,7 @@ def resume_ingest_from_offsets(spark, warehouse):
     return ingest.resume_ingest_from_offsets(
         spark,
         _read(spark, warehouse, "event_messages"),
-        _read(spark, warehouse, "group_offsets"),
+        _read(spark, warehouse, "group_offsets", decodes=False),
         raw_path=os.path.join(root, "raw_events"),
         quarantine_path=os.path.join(root, "quarantine"),
         commit_log_path=os.path.join(root, "group_offsets"),
