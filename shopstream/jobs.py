@@ -94,6 +94,11 @@ def reject_reason_counts(spark, warehouse):
     return validation.reject_reason_counts(_read(spark, warehouse, "event_messages"))
 
 
+def reject_rate_by_hour(spark, warehouse):
+    """Records, rejects and reject share per publish hour."""
+    return validation.reject_rate_by_hour(_read(spark, warehouse, "event_messages"))
+
+
 def late_arrivals(spark, warehouse):
     """Accepted topic events published more than an hour after their event time, per date."""
     return latency.late_arrivals(_read(spark, warehouse, "event_messages"))
@@ -175,6 +180,12 @@ def top_skus(spark, warehouse):
     return metrics.top_skus(metrics.sku_orders_revenue(_parsed(spark, warehouse, "sku", "price", "event_type")))
 
 
+def top_skus_display(spark, warehouse):
+    """The top-SKU table as display text."""
+    parsed = _parsed(spark, warehouse, "sku", "price", "event_type")
+    return metrics.top_skus_display(metrics.top_skus(metrics.sku_orders_revenue(parsed)))
+
+
 def recent_events(spark, warehouse):
     """The 20 most recently stored events."""
     return metrics.recent_events(_read(spark, warehouse, "raw_events", decodes=False))

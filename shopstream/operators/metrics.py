@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.format import money_text, thousands
 from shopstream.functions.math import money_sum, pct, round_price
 from shopstream.functions.time import seconds_between, utc_date, utc_hour
 from shopstream.functions.json import decode_payload
@@ -83,6 +84,15 @@ def top_skus(sku_revenue: DataFrame, limit: int = 10) -> DataFrame:
     return top_k(sku_revenue, limit, F.col("revenue").desc_nulls_last(), F.col("sku").asc_nulls_last())
 
 
+def top_skus_display(top: DataFrame) -> DataFrame:
+    """The top-SKU table as display text: orders with separators, revenue as ``$1,234.50``."""
+    return top.select(
+        "sku",
+        thousands(F.col("orders")).alias("orders"),
+        money_text(F.col("revenue")).alias("revenue"),
+    )
+
+
 def recent_events(raw: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` most recently stored events, with their original time text.
 

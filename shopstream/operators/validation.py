@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.json import decode_payload
+from shopstream.functions.math import pct
+from shopstream.functions.time import utc_hour
 from shopstream.schemas import EVENT_TYPES
 
 OK = "ok"
@@ -142,3 +144,16 @@ def reject_reason_counts(messages: DataFrame) -> DataFrame:
     """Records per (partition, reason), ``ok`` included."""
     judged = judge(messages.select("src_partition", "value"), "value")
     return judged.groupBy("src_partition", "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+def reject_rate_by_hour(messages: DataFrame) -> DataFrame:
+    """Per UTC hour of publishing: records, rejected records and the rejected share.
+
+    A sudden rise points at a client release or producer sending bad events.
+    """
+    judged = judge(messages.select("published_at", "value"), "value")
+    per_hour = judged.groupBy(utc_hour(F.col("published_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~F.col("is_valid")).alias("rejected"),
+    )
+    return per_hour.withColumn("reject_pct", pct(F.col("rejected"), F.col("records")))

@@ -37,6 +37,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def create_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Create an empty table with the schema of ``name`` at ``path`` unless one exists."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(path)
+    return read_path(spark, path, name)
+
+
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Batch read of a table stored at ``path`` with the schema of ``name``."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

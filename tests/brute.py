@@ -435,3 +435,12 @@ def normalize(rows, places=6):
         return v
     out = [tuple(norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+
+
+def reject_rate_by_hour(messages):
+    per = defaultdict(lambda: [0, 0])
+    for m in messages:
+        h = hour_of(m["published_at"])
+        per[h][0] += 1
+        per[h][1] += R.reason_of(m["value"]) != "ok"
+    return [(h, n, bad, pct(bad, n)) for h, (n, bad) in per.items()]

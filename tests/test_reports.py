@@ -39,6 +39,7 @@ REPORTS_ON_MESSAGES = {
     "duplicate_payloads": brute.duplicate_payloads,
     "extra_key_inventory": brute.extra_key_inventory,
     "late_arrivals": brute.late_arrivals,
+    "reject_rate_by_hour": brute.reject_rate_by_hour,
 }
 
 
@@ -158,3 +159,10 @@ def test_latency_percentiles_ranks(spark, warehouse):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(lats) if abs(x - value) < 1e-6]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(0.01 * n, 1), (day, q)
+
+
+def test_top_skus_display(spark, warehouse):
+    raw = brute.load(os.path.join(warehouse, "raw_events.parquet"))
+    expected = [(s, f"{n:,}", None if r is None else f"${r:,.2f}") for s, n, r in brute.top_skus(raw)]
+    got = [tuple(r) for r in jobs.top_skus_display(spark, warehouse).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)

@@ -155,3 +155,34 @@ def test_encode_round_trip(spark):
     for r in wire.collect():
         obj = json.loads(r.wire)
         assert sorted(obj) == sorted(R.REQUIRED)
+
+
+def test_iso_utc_text(spark):
+    from shopstream.functions.time import iso_utc
+    df = spark.createDataFrame([(datetime(2024, 1, 2, 10, 0, 0, 5),)], "ts timestamp")
+    assert df.select(iso_utc(F.col("ts"))).collect()[0][0] == "2024-01-02T10:00:00.000005+00:00"
+
+
+def test_create_table_once(spark, workdir):
+    import os
+    from shopstream.sources.tables import create_table
+    path = os.path.join(workdir, "raw")
+    assert create_table(spark, path, "raw_events").count() == 0
+    spark.createDataFrame([("{}", datetime(2024, 1, 1), 0, 1)], create_table(spark, path, "raw_events").schema) \
+        .write.mode("append").parquet(path)
+    assert create_table(spark, path, "raw_events").count() == 1
+
+
+def test_stored_payload_keeps_last_value_of_a_repeated_key(spark):
+    from shopstream.plans.raw_table import accepted_records
+    # Made-up payloads: one repeats event_type, one is sent with outer spaces.
+    repeated = ('{"event_type": "refund", "user_id": "u", "session_id": "s", "sku": "k", '
+                '"price": 1.50, "timestamp": "t", "event_type": "page_view"}')
+    spaced = "  " + _event({"price": 12.50}) + "\n"
+    records = spark.createDataFrame([(0, 1, None, repeated), (0, 2, None, spaced)],
+                                    "src_partition int, src_offset bigint, published_at timestamp, value string")
+    stored = {r.src_offset: r.event_json for r in accepted_records(records, F.current_timestamp()).collect()}
+    first = json.loads(stored[1], object_pairs_hook=lambda pairs: pairs)
+    assert [k for k, _ in first].count("event_type") == 1
+    assert dict(first)["event_type"] == "page_view" and dict(first)["price"] == 1.5
+    assert stored[2] == spaced.strip()
