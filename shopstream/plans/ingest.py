@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.offsets import group_positions
+from shopstream.sources.tables import has_files
 from shopstream.operators.validation import OK, accepted_event_json, judge, quarantine_rejects, reason_detail
 from shopstream.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP, RAW_EVENTS
 
@@ -54,6 +55,11 @@ def resume_ingest_from_offsets(
     run_at = datetime.now(timezone.utc)
     stamp = F.lit(run_at).cast("timestamp")
     pending = records_from_positions(messages, commits, group_id, topic)
+    if has_files(spark, raw_path):
+        # A retry after a failure between storing and committing must not
+        # store the same positions again.
+        stored = spark.read.schema(RAW_EVENTS).parquet(raw_path).select("src_partition", "src_offset")
+        pending = pending.join(stored, ["src_partition", "src_offset"], "left_anti")
     judged = judge(pending, "value", keep_object=True, with_messages=True).persist()
     try:
         accepted = judged.where(F.col("reason") == OK)
@@ -80,8 +86,8 @@ def resume_ingest_from_offsets(
         next_offsets.write.mode("append").parquet(commit_log_path)
     finally:
         judged.unpersist()
-    stored = spark.read.schema(RAW_EVENTS).parquet(raw_path)
-    return stored.where(F.col("ingested_at") == stamp)
+    stored_now = spark.read.schema(RAW_EVENTS).parquet(raw_path)
+    return stored_now.where(F.col("ingested_at") == stamp)
 
 
 def read_commit_log(spark: SparkSession, path: str) -> DataFrame:

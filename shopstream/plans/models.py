@@ -7,13 +7,14 @@ date so date-bounded reports prune files instead of re-parsing JSON.
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import utc_date
 from shopstream.operators import funnel, metrics, quality, staging
+from shopstream.sources.tables import has_files
 
 STAGING_TABLE = "stg_events"
 MART_TABLE = "fct_conversion_funnel"
@@ -31,9 +32,15 @@ def _staged_schema_columns() -> list[str]:
 
 
 def write_staging(staged: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write staged events partitioned by their UTC event date."""
+    """Write staged events partitioned by their UTC event date.
+
+    The ``rebalance`` hint lets adaptive execution split a date holding a
+    large share of the rows over several tasks (and merge small ones), so
+    no single task writes a whole busy day.
+    """
     (
         staged.withColumn("event_date", utc_date(F.col("event_at")))
+        .hint("rebalance", "event_date")
         .write.mode(mode)
         .partitionBy("event_date")
         .parquet(path)
@@ -42,24 +49,11 @@ def write_staging(staged: DataFrame, path: str, mode: str = "overwrite") -> None
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """The staged table written by :func:`write_staging` (empty when nothing was staged)."""
-    if not _has_files(spark, path):
+    if not has_files(spark, path):
         return spark.createDataFrame([], STAGED_TABLE_SCHEMA).select(*_staged_schema_columns())
     return spark.read.schema(STAGED_TABLE_SCHEMA).parquet(path).select(*_staged_schema_columns())
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    files = fs.listFiles(hadoop_path, True)
-    while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
-
-
 def refresh_models(spark: SparkSession, raw: DataFrame, models_root: str) -> DataFrame:
     """Rebuild staging from ``raw``, overwrite the funnel mart, then run the data tests.
 
@@ -110,17 +104,36 @@ def incremental_stage_events(
     skipped. The new high-water mark (the greatest ``ingested_at`` among
     the rows read) is observed during the same write, then recorded at
     ``mark_path``. Returns the newly staged rows.
+
+    Each run writes under its own ``since`` partition with dynamic overwrite:
+    if a run dies after writing but before recording its mark, the retry
+    (from the same mark) replaces that partition instead of adding the rows
+    a second time.
     """
+    if since is not None and since.tzinfo is None:
+        since = since.replace(tzinfo=timezone.utc)  # naive marks are UTC
     newer = raw if since is None else raw.where(F.col("ingested_at") > F.lit(since))
     observed = Observation("high_water_mark")
     new_rows = staging.stage_events(newer.observe(observed, F.max("ingested_at").alias("mark")))
-    write_staging(new_rows, staged_path, mode="append")
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    run_token = -1 if since is None else (since - epoch) // timedelta(microseconds=1)
+    (
+        new_rows.withColumn("run_since", F.lit(run_token))
+        .withColumn("event_date", utc_date(F.col("event_at")))
+        .hint("rebalance", "event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_since", "event_date")
+        .parquet(staged_path)
+    )
     mark = observed.get.get("mark") or since
     spark.createDataFrame([(mark,)], "high_water_mark timestamp").coalesce(1).write.mode(
         "overwrite"
     ).parquet(mark_path)
-    appended = read_staging(spark, staged_path)
-    return appended if since is None else appended.where(F.col("ingested_at") > F.lit(since))
+    if not has_files(spark, staged_path):
+        return read_staging(spark, staged_path)
+    appended = spark.read.parquet(staged_path).where(F.col("run_since") == run_token)
+    return appended.select(*_staged_schema_columns())
 
 
 def read_high_water_mark(spark: SparkSession, mark_path: str) -> datetime | None:

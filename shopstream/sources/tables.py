@@ -37,12 +37,33 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def create_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Create an empty table with the schema of ``name`` at ``path`` unless one exists."""
+def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds at least one parquet data file."""
+    hadoop_path, fs = _filesystem(spark, path)
     if not fs.exists(hadoop_path):
+        return False
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
+def create_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Create an empty table with the schema of ``name`` at ``path`` unless one exists."""
+    if not path_exists(spark, path):
         spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(path)
     return read_path(spark, path, name)
 

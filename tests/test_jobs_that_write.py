@@ -160,3 +160,24 @@ def test_landed_files_reader(spark, workdir):
     for is_retry in (False, True):
         r = inventory[is_retry]
         assert (r.lines, r.blank_lines, r.accepted_lines, r.rejected_lines) == (4, 1, 2, 1)
+
+
+def test_incremental_retry_does_not_duplicate(spark, small_dir, workdir):
+    raw = read_table(spark, small_dir, "raw_events")
+    staged_path, mark_path = os.path.join(workdir, "stg"), os.path.join(workdir, "mark")
+    models.incremental_stage_events(spark, raw, staged_path, mark_path)
+    # A retry of the same run (its mark was never used) replaces, not appends.
+    models.incremental_stage_events(spark, raw, staged_path, mark_path)
+    assert models.read_staging(spark, staged_path).count() == staging.stage_events(raw).count()
+
+
+def test_resume_retry_stores_each_position_once(spark, small_dir, workdir):
+    messages = read_table(spark, small_dir, "event_messages")
+    commits = read_table(spark, small_dir, "group_offsets")
+    paths = [os.path.join(workdir, p) for p in ("raw", "q", "log")]
+    first = ingest.resume_ingest_from_offsets(spark, messages, commits, *paths).count()
+    # A retry from the same (uncommitted) positions stores nothing new.
+    ingest.resume_ingest_from_offsets(spark, messages, commits, *paths)
+    stored = spark.read.parquet(paths[0])
+    assert stored.count() == first
+    assert stored.groupBy("src_partition", "src_offset").count().where("count > 1").count() == 0
