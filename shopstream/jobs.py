@@ -322,10 +322,7 @@ def dq_accepted_values(spark, warehouse):
 
 def dq_report(spark, warehouse):
     """The eleven data tests, written as a results table."""
-    staged = _staged(spark, warehouse)
-    return models.write_dq_report(
-        staged, funnel.conversion_funnel(staged), session.scratch_path(spark, "data_tests")
-    )
+    return models.write_dq_report(_staged(spark, warehouse), session.scratch_path(spark, "data_tests"))
 
 
 def refresh_models(spark, warehouse):

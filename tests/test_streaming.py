@@ -126,3 +126,19 @@ def test_file_ingest_skips_blank_lines(spark, small_dir, workdir):
     assert len(got) == sum(row[3] for row in inventory.values())
     rejected = stream_ingest.read_quarantine(spark, sink, file_source=True).count()
     assert rejected == sum(row[4] for row in inventory.values())
+
+
+def test_file_ingest_stream_equals_batch(spark, small_dir, workdir):
+    from shopstream.operators.files import accepted_lines, rejected_lines
+    from shopstream.sources.tables import read_table
+    lines = read_table(spark, small_dir, "event_files")
+    sink, checkpoint = os.path.join(workdir, "events"), os.path.join(workdir, "ckpt")
+    stream_ingest.run_file_ingest(spark, stream_path(spark, os.path.join(small_dir, "event_files.parquet"),
+                                                     "event_files"), sink, checkpoint, decode_partitions=4)
+    streamed = stream_ingest.read_accepted(spark, sink, file_source=True)
+    batch = accepted_lines(lines)
+    assert sorted((r.file_path, r.line_no, r.event_json) for r in streamed.collect()) == \
+        sorted((r.file_path, r.line_no, r.event_json) for r in batch.collect())
+    quarantined = stream_ingest.read_quarantine(spark, sink, file_source=True)
+    assert sorted((r.file_path, r.line_no, r.reason, r.detail) for r in quarantined.collect()) == \
+        sorted((r.file_path, r.line_no, r.reason, r.detail) for r in rejected_lines(lines).collect())
