@@ -23,12 +23,15 @@ def read_event_stream(
     topic: str = EVENTS_TOPIC,
     starting_offsets: str | dict = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Topic records as a stream with the stored-record columns.
 
     ``starting_offsets`` is ``earliest``, ``latest`` or a per-partition map
     (see :func:`starting_offsets_json`). Once a query has a checkpoint, its
     saved offsets take precedence, so a restart resumes where it stopped.
+    ``min_partitions`` splits topic partitions into more Spark tasks, so
+    decoding uses more cores than the topic has partitions.
     """
     if isinstance(starting_offsets, dict):
         starting_offsets = json.dumps(starting_offsets)
@@ -41,6 +44,8 @@ def read_event_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return as_records(reader.load())
 
 
