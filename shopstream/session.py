@@ -39,6 +39,9 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Checkpoint files of a dashboard snapshot are removed once the
+        # snapshot's DataFrames are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         **REQUIRED_CONF,
     }

@@ -23,7 +23,7 @@ from shopstream.functions.math import money_sum, pct
 from shopstream.functions.time import utc_date
 from shopstream.operators import metrics
 from shopstream.operators.staging import parse_raw_events, staging_filter
-from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
+from shopstream.schemas import ADD_TO_CART, EVENT_TYPES, ORDER_PLACED, PAGE_VIEW
 from shopstream.streaming import sinks
 
 FUNNEL_SCHEMA = (
@@ -39,6 +39,9 @@ FEED_COLUMNS = ("event_json", "ingested_at", "src_partition", "src_offset")
 
 FEED_SIZE = 20
 
+# Stands for every event type outside the funnel steps in the funnel's state.
+OTHER_TYPE = "~other"
+
 
 def _start(df: DataFrame, root: str, name: str, trigger: str | None, mode: str = "complete",
            writer=None) -> StreamingQuery:
@@ -57,9 +60,15 @@ def live_funnel(raw_stream: DataFrame) -> DataFrame:
 
     Users per step are distinct (user, type) pairs: ``dropDuplicates`` keeps
     one state entry per pair, forever (the funnel is all-time), and the
-    aggregate counts pairs per step. No rows gives NULL totals.
+    aggregate counts pairs per step. Unknown types all become one
+    placeholder, so state holds at most four entries per user however many
+    odd types a client sends. No rows gives NULL totals.
     """
-    pairs = parse_raw_events(raw_stream, columns=("user_id", "event_type")).dropDuplicates(
+    parsed = parse_raw_events(raw_stream, columns=("user_id", "event_type"))
+    step_or_other = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type")).otherwise(
+        F.lit(OTHER_TYPE)
+    )
+    pairs = parsed.select("user_id", step_or_other.alias("event_type")).dropDuplicates(
         ["user_id", "event_type"]
     )
     any_rows = F.count(F.lit(1)) > 0
