@@ -255,6 +255,11 @@ def ingest_latency_by_hour(spark, warehouse):
     return latency.ingest_latency_by_hour(_parsed(spark, warehouse, "src_partition", "event_at", "ingested_at"))
 
 
+def ingest_outages(spark, warehouse):
+    """Stretches of more than an hour in which nothing was stored from a topic partition."""
+    return latency.ingest_outages(_read(spark, warehouse, "raw_events", decodes=False))
+
+
 def ingest_latency_percentiles(spark, warehouse):
     """Approximate delay percentiles per storage day."""
     return latency.ingest_latency_percentiles(_parsed(spark, warehouse, "src_partition", "event_at", "ingested_at"))

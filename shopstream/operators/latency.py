@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import MICROS_PER_SECOND, micros_between, utc_date, utc_hour
@@ -73,3 +73,35 @@ def late_arrivals(messages: DataFrame, lateness: timedelta = timedelta(hours=1))
         F.count_if(delay_us > lateness_us).alias("late_events"),
         (F.max(delay_us) / F.lit(float(MICROS_PER_SECOND))).alias("max_delay_seconds"),
     )
+
+
+def ingest_outages(raw: DataFrame, min_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per topic partition, stretches longer than ``min_gap`` with no row stored.
+
+    One row per gap: the last storing time before it, the first after it and
+    the gap in seconds. A partition can hold a third of all rows, so rows are
+    first reduced to the first and last storing time per (partition, UTC
+    hour); the window then runs over those hourly rows. With ``min_gap`` of
+    an hour or more this is exact: such a gap never fits inside one hour, so
+    it always lies between the last time of one stored hour and the first
+    time of the next stored hour.
+    """
+    if min_gap < timedelta(hours=1):
+        raise ValueError("min_gap must be at least one hour")
+    positioned = raw.where(F.col("src_partition").isNotNull()).select("src_partition", "ingested_at")
+    hours = positioned.groupBy("src_partition", utc_hour(F.col("ingested_at")).alias("hour")).agg(
+        F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at")
+    )
+    ordered = Window.partitionBy("src_partition").orderBy("hour")
+    gaps = hours.select(
+        "src_partition",
+        F.lag("last_at").over(ordered).alias("last_before"),
+        F.col("first_at").alias("first_after"),
+    ).where(F.col("last_before").isNotNull())
+    gap_us = micros_between(F.col("first_after"), F.col("last_before"))
+    return gaps.where(gap_us > F.lit(min_gap // timedelta(microseconds=1))).select(
+        "src_partition",
+        "last_before",
+        "first_after",
+        (gap_us / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"),
+    )

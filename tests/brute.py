@@ -444,3 +444,17 @@ def reject_rate_by_hour(messages):
         per[h][0] += 1
         per[h][1] += R.reason_of(m["value"]) != "ok"
     return [(h, n, bad, pct(bad, n)) for h, (n, bad) in per.items()]
+
+
+def ingest_outages(raw, min_gap=timedelta(hours=1)):
+    per = defaultdict(list)
+    for r in raw:
+        if r["src_partition"] is not None:
+            per[r["src_partition"]].append(r["ingested_at"])
+    out = []
+    for p, times in per.items():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            if b - a > min_gap:
+                out.append((p, a, b, (b - a) / timedelta(seconds=1)))
+    return out

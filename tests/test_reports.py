@@ -32,6 +32,7 @@ REPORTS_ON_RAW = {
     "offset_coverage": brute.offset_coverage,
     "ingest_latency_by_hour": brute.ingest_latency_by_hour,
     "stream_hourly_counts": brute.hourly_counts_all,
+    "ingest_outages": brute.ingest_outages,
 }
 
 REPORTS_ON_MESSAGES = {
