@@ -37,7 +37,8 @@ def top_k(df: DataFrame, limit: int, *order: Column) -> DataFrame:
     return best.select(F.inline(F.array(F.struct(*[F.col(c) for c in best.columns]))))
 
 
-def _as_of_column(as_of: datetime | str | Column | None) -> Column:
+def as_of_column(as_of: datetime | str | Column | None) -> Column:
+    """``as_of`` as a timestamp column; the current time when None."""
     if as_of is None:
         return F.current_timestamp()
     if isinstance(as_of, Column):
@@ -53,7 +54,7 @@ def hourly_event_counts(parsed: DataFrame, as_of=None) -> DataFrame:
     ``as_of`` defaults to the current time. The first hour may be partial;
     future events count; hours without events have no row.
     """
-    since = _as_of_column(as_of) - F.expr(LOOK_BACK)
+    since = as_of_column(as_of) - F.expr(LOOK_BACK)
     recent = parsed.where(F.col("event_at").isNotNull() & (F.col("event_at") >= since))
     return hourly_counts(recent)
 

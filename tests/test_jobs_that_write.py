@@ -181,3 +181,18 @@ def test_resume_retry_stores_each_position_once(spark, small_dir, workdir):
     stored = spark.read.parquet(paths[0])
     assert stored.count() == first
     assert stored.groupBy("src_partition", "src_offset").count().where("count > 1").count() == 0
+
+
+def test_dashboard_snapshot_on_odd_and_empty_tables(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "raw_events")
+    as_of = datetime(2026, 3, 25)
+    snap = dashboard.load_snapshot(spark, raw, as_of)
+    parsed = staging.parse_raw_events(raw)
+    assert _rows(snap.funnel) == _rows(funnel.raw_funnel(parsed))
+    assert _rows(snap.hourly) == _rows(metrics.hourly_event_counts(parsed, as_of))
+    assert _rows(snap.top_skus) == _rows(metrics.top_skus(metrics.sku_orders_revenue(parsed)))
+    assert snap.total.collect()[0].total_events == raw.count()
+    empty = dashboard.load_snapshot(spark, raw.limit(0), as_of)
+    assert [tuple(r) for r in empty.funnel.collect()] == [(None,) * 6]
+    assert empty.total.collect()[0].total_events == 0
+    assert empty.hourly.count() == empty.top_skus.count() == empty.recent.count() == 0
