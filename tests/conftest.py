@@ -1,13 +1,10 @@
 import os
-import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from shopstream.session import build_session  # noqa: E402
+from shopstream.session import build_session
 
 
 def data_dir(scale: str) -> str:
