@@ -424,7 +424,8 @@ def publish_events(spark, warehouse, bootstrap_servers=None):
 def _live(spark, warehouse, name):
     session.configure(spark)
     root = session.scratch_path(spark, "live")
-    query = live.start_live_metric(spark, stream_table(spark, warehouse, "raw_events"), name, root)
+    query = live.start_live_metric(spark, stream_table(spark, warehouse, "raw_events"), name, root,
+                                   decode_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return live.read_live_metric(spark, root, name)
 
@@ -464,7 +465,8 @@ def live_dashboard_refresh(spark, warehouse):
     session.configure(spark)
     root = session.scratch_path(spark, "live_dashboard")
     started = live.start_live_dashboard(
-        spark, stream_table(spark, warehouse, "raw_events"), root, trigger="once"
+        spark, stream_table(spark, warehouse, "raw_events"), root, trigger="once",
+        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     started.await_all()
     return live.live_dashboard_rows(spark, root)

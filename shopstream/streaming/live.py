@@ -168,8 +168,15 @@ class LiveQueries:
 
 
 def start_live_metric(spark: SparkSession, raw_stream: DataFrame, name: str, root: str,
-                      trigger: str | None = "once") -> StreamingQuery:
-    """Start one live metric by name, writing its results under ``root/name``."""
+                      trigger: str | None = "once", decode_partitions: int | None = None) -> StreamingQuery:
+    """Start one live metric by name, writing its results under ``root/name``.
+
+    ``decode_partitions`` spreads a source with few input splits over more
+    tasks before decoding (a Kafka source should set ``minPartitions``
+    instead).
+    """
+    if decode_partitions and name != "recent":
+        raw_stream = raw_stream.repartition(decode_partitions)
     if name == "recent":
         return _start(raw_stream.select(*FEED_COLUMNS),
                       root, name, trigger, mode="append",
@@ -208,10 +215,12 @@ DASHBOARD_METRICS = ("funnel", "hourly", "top_skus", "recent", "total")
 
 
 def start_live_dashboard(spark: SparkSession, raw_stream: DataFrame, root: str,
-                         trigger: str | None = "10 seconds") -> LiveQueries:
+                         trigger: str | None = "10 seconds",
+                         decode_partitions: int | None = None) -> LiveQueries:
     """Start every dashboard metric on the same trigger (``"once"`` refreshes on demand)."""
     queries = {
-        name: start_live_metric(spark, raw_stream, name, root, trigger) for name in DASHBOARD_METRICS
+        name: start_live_metric(spark, raw_stream, name, root, trigger, decode_partitions)
+        for name in DASHBOARD_METRICS
     }
     return LiveQueries(root=root, queries=queries)
 
