@@ -1,0 +1,45 @@
+"""Joins against a key set whose size is only known at run time."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstream.session import checkpoint_root
+
+# Key sets up to this many rows are broadcast (a few tens of MB of keys).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+@dataclass
+class KeySet:
+    """A materialised set of join keys and whether it is small enough to broadcast."""
+
+    keys: DataFrame
+    on: list[str]
+    small: bool
+
+    def filter(self, rows: DataFrame, how: str) -> DataFrame:
+        """``rows`` semi- (``left_semi``) or anti- (``left_anti``) joined with the keys.
+
+        A small key set is broadcast, so the large side is filtered where it
+        is read, without a shuffle; a large one is joined by shuffling both
+        sides on the keys.
+        """
+        return rows.join(F.broadcast(self.keys) if self.small else self.keys, self.on, how)
+
+
+def key_set(keys: DataFrame, on: list[str], row_limit: int = BROADCAST_ROW_LIMIT) -> KeySet:
+    """Checkpoint ``keys`` to the shared checkpoint folder (computed once, safe
+    against lost executors) and count it to decide how to join with it."""
+    checkpoint_root(keys.sparkSession)
+    frozen = keys.select(*on).checkpoint(eager=True)
+    return KeySet(keys=frozen, on=list(on), small=frozen.count() <= row_limit)
+
+
+def join_key_set(rows: DataFrame, keys: DataFrame, on: list[str], how: str,
+                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``rows`` semi- or anti-joined with a key set of unknown size (see :class:`KeySet`)."""
+    return key_set(keys, on, row_limit).filter(rows, how)

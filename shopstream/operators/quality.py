@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.json import REQUIRED_KEYS, object_keys, parse_object
+from shopstream.operators.joins import join_key_set, key_set
 from shopstream.schemas import EVENT_TYPES
 
 STAGING_MODEL = "stg_events"
@@ -156,7 +157,7 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         .where(F.col("_c") >= 2)
         .select("_h", "_n")
     )
-    candidates = valued.select("*", *fingerprint).join(repeated, ["_h", "_n"], "left_semi")
+    candidates = join_key_set(valued.select("*", *fingerprint), repeated, ["_h", "_n"], "left_semi")
     grouped = candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("published_at").alias("first_published_at"),
@@ -181,8 +182,9 @@ def replay_duplicates(raw: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     ).where(F.col("copies") >= 2)
-    payloads = positioned.select("src_partition", "src_offset", "event_json").join(
-        repeated.select("src_partition", "src_offset"), ["src_partition", "src_offset"], "left_semi"
+    payloads = join_key_set(
+        positioned.select("src_partition", "src_offset", "event_json"),
+        repeated, ["src_partition", "src_offset"], "left_semi",
     ).groupBy("src_partition", "src_offset").agg(
         F.count_distinct("event_json").alias("distinct_payloads")
     )
@@ -222,11 +224,22 @@ def dedupe_raw_events(raw: DataFrame) -> DataFrame:
     """The raw table with one row per source position (earliest ingest wins).
 
     Rows without a position are all kept, exact repeats included: content is
-    never used to de-duplicate. ``min_by`` is a partial aggregate, so replays
-    collapse map-side before the shuffle by position.
+    never used to de-duplicate. Replays are a small share of the table, so
+    positions stored more than once are found on the key columns alone;
+    rows at other positions pass through where they are read, and only the
+    repeated positions' rows are shuffled to pick the earliest copy.
     """
-    kept = _positioned(raw).groupBy("src_partition", "src_offset").agg(
+    keys = ["src_partition", "src_offset"]
+    positioned = _positioned(raw)
+    repeated = key_set(
+        positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") >= 2),
+        keys,
+    )
+    once = repeated.filter(positioned, "left_anti")
+    replayed = repeated.filter(positioned, "left_semi")
+    earliest = replayed.groupBy(*keys).agg(
         F.min_by(F.struct("event_json", "ingested_at"), F.col("ingested_at")).alias("_row")
-    ).select("_row.event_json", "_row.ingested_at", "src_partition", "src_offset")
+    ).select("_row.event_json", "_row.ingested_at", *keys)
     unpositioned = raw.where(F.col("src_partition").isNull() | F.col("src_offset").isNull())
-    return kept.unionByName(unpositioned.select(*kept.columns))
+    columns = ["event_json", "ingested_at", *keys]
+    return once.select(*columns).unionByName(earliest).unionByName(unpositioned.select(*columns))

@@ -40,3 +40,18 @@ def test_recent_feed_parses_only_the_top_rows(spark, small_dir):
     plan = _optimized(jobs.recent_events(spark, small_dir))
     # The parse sits above the limit.
     assert plan.index("parseJson") < plan.index("GlobalLimit")
+
+
+def test_key_set_join_broadcasts_only_small_sets(spark):
+    from shopstream.operators.joins import key_set
+    rows = spark.range(1000).selectExpr("id % 100 as k", "id")
+    keys = spark.range(0, 100, 7).selectExpr("id as k")
+    small = key_set(keys, ["k"])
+    large = key_set(keys, ["k"], row_limit=0)
+    assert small.small and not large.small
+    for how in ("left_semi", "left_anti"):
+        got_small = sorted(r.id for r in small.filter(rows, how).collect())
+        got_large = sorted(r.id for r in large.filter(rows, how).collect())
+        assert got_small == got_large
+        assert len(got_small) == (150 if how == "left_semi" else 850)
+    assert "BroadcastHashJoin" in _plan(small.filter(rows, "left_semi"))
