@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.offsets import group_positions
 from shopstream.sources.tables import has_files
 from shopstream.operators.validation import OK, accepted_event_json, judge, quarantine_rejects, reason_detail
+from shopstream.plans.raw_table import stored_positions_in_range
 from shopstream.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP, RAW_EVENTS
 
 
@@ -58,7 +59,7 @@ def resume_ingest_from_offsets(
     if has_files(spark, raw_path):
         # A retry after a failure between storing and committing must not
         # store the same positions again.
-        stored = spark.read.schema(RAW_EVENTS).parquet(raw_path).select("src_partition", "src_offset")
+        stored = stored_positions_in_range(spark.read.schema(RAW_EVENTS).parquet(raw_path), messages)
         pending = pending.join(stored, ["src_partition", "src_offset"], "left_anti")
     judged = judge(pending, "value", keep_object=True, with_messages=True).persist()
     try:

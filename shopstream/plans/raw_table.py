@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.operators.offsets import partition_bounds
 from shopstream.operators.quality import dedupe_raw_events
 from shopstream.operators.validation import OK, accepted_event_json, judge
 from shopstream.schemas import RAW_EVENTS
@@ -31,16 +32,31 @@ def accepted_records(records: DataFrame, ingested_at) -> DataFrame:
     )
 
 
-def new_positions(raw: DataFrame, messages: DataFrame, merged_at: datetime) -> DataFrame:
-    """Accepted topic records whose source position is not stored in ``raw``.
+def stored_positions_in_range(raw: DataFrame, messages: DataFrame) -> DataFrame:
+    """Positions stored in ``raw`` that fall inside the offsets the topic still retains.
 
-    A left-anti join on (partition, offset): both sides are shuffled on the
-    position only, and adaptive execution turns it into a broadcast join
-    when the stored side turns out small at run time.
+    The raw table keeps the whole history while the topic retains a short
+    window, so stored positions are first cut to each partition's retained
+    offset range: the per-partition bounds are one row per topic partition
+    and are broadcast. Only the key columns of the raw table are read.
     """
+    bounds = partition_bounds(messages.select("src_partition", "src_offset"))
     stored = raw.where(F.col("src_partition").isNotNull() & F.col("src_offset").isNotNull()).select(
         "src_partition", "src_offset"
     )
+    return stored.join(F.broadcast(bounds), "src_partition").where(
+        (F.col("src_offset") >= F.col("log_start")) & (F.col("src_offset") < F.col("log_end"))
+    ).select("src_partition", "src_offset")
+
+
+def new_positions(raw: DataFrame, messages: DataFrame, merged_at: datetime) -> DataFrame:
+    """Accepted topic records whose source position is not stored in ``raw``.
+
+    A left-anti join on (partition, offset) against the stored positions
+    inside the retained offset range; both sides are shuffled on the
+    position only.
+    """
+    stored = stored_positions_in_range(raw, messages)
     unseen = messages.join(stored, ["src_partition", "src_offset"], "left_anti")
     return accepted_records(unseen, F.lit(merged_at).cast("timestamp"))
 
