@@ -10,6 +10,8 @@ No shuffle is involved: every record is handled where it is read.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -145,12 +147,28 @@ class IngestCounters(StreamingQueryListener):
     def onQueryTerminated(self, event):
         pass
 
-    def collect_from(self, query: StreamingQuery) -> None:
-        """Fold in progress reports still held by the query (listener events are async)."""
-        for progress in query.recentProgress:
-            row = (progress.observedMetrics or {}).get(COUNTS_METRIC)
-            if row is not None:
-                self.batches[progress.batchId] = (int(row["valid_count"]), int(row["invalid_count"]))
+    def collect_from(self, query: StreamingQuery, wait_seconds: float = 30.0) -> None:
+        """Fold in the progress reports of a stopped query.
+
+        Listener events arrive asynchronously and the query keeps only its
+        most recent reports, so both are combined, waiting (boundedly) until
+        every batch of the run up to the last one has been counted.
+        """
+        first = None
+        deadline = time.monotonic() + wait_seconds
+        while True:
+            for progress in query.recentProgress:
+                first = progress.batchId if first is None else min(first, progress.batchId)
+                row = (progress.observedMetrics or {}).get(COUNTS_METRIC)
+                if row is not None:
+                    self.batches[progress.batchId] = (int(row["valid_count"]), int(row["invalid_count"]))
+            last = query.lastProgress["batchId"] if query.lastProgress else None
+            complete = last is None or all(
+                b in self.batches for b in range(min([first, *self.batches], default=last), last + 1)
+            )
+            if complete or time.monotonic() > deadline:
+                return
+            time.sleep(0.1)
 
     @property
     def valid_count(self) -> int:
