@@ -55,3 +55,37 @@ def test_key_set_join_broadcasts_only_small_sets(spark):
         assert got_small == got_large
         assert len(got_small) == (150 if how == "left_semi" else 850)
     assert "BroadcastHashJoin" in _plan(small.filter(rows, "left_semi"))
+
+
+def test_aggregates_combine_map_side(spark, small_dir):
+    # A user holding a third of all rows is reduced to one row per task
+    # before any shuffle: every aggregate keyed by user runs a partial step.
+    for name in ("conversion_funnel", "raw_funnel", "user_order_summary", "abandoned_carts",
+                 "time_to_first_order", "top_active_users", "daily_funnel", "sku_funnel"):
+        plan = _plan(getattr(jobs, name)(spark, small_dir))
+        assert "partial_" in plan, name
+        assert "ObjectHashAggregate" in plan or "HashAggregate" in plan, name
+
+
+def test_hot_user_funnel_matches_brute_force(spark):
+    import json
+    from datetime import datetime
+
+    from shopstream.operators import funnel, staging
+    # Made-up events: one account sends a third of all rows.
+    rows = []
+    for i in range(3000):
+        user = "usr_hot" if i % 3 == 0 else f"usr_{i % 97}"
+        kind = ("page_view", "add_to_cart", "order_placed")[i % 7 % 3]
+        payload = {"event_type": kind, "user_id": user, "session_id": "s", "sku": f"SKU-{i % 11}",
+                   "price": 5.0, "timestamp": "2026-03-01T00:00:00Z"}
+        rows.append((json.dumps(payload), datetime(2026, 3, 2), 0, i))
+    raw = spark.createDataFrame(rows, "event_json string, ingested_at timestamp, src_partition int, src_offset bigint")
+    users = {}
+    for payload, *_ in rows:
+        e = json.loads(payload)
+        users.setdefault(e["user_id"], set()).add(e["event_type"])
+    expected = tuple(sum(t in kinds for kinds in users.values())
+                     for t in ("page_view", "add_to_cart", "order_placed"))
+    got = funnel.conversion_funnel(staging.stage_events(raw.repartition(8))).collect()[0]
+    assert (got.total_visitors, got.total_adds, got.total_purchases) == expected
