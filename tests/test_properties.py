@@ -23,7 +23,7 @@ SCALARS = st.one_of(
                      "2026-03-01", "2026-02-30", "1711929600000"]),
 )
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3)
-                      | st.dictionaries(st.text(max_size=5), inner, max_size=3), max_leaves=6)
+                      | st.dictionaries(st.text(max_size=5), inner, max_size=3), max_leaves=4)
 
 
 @st.composite
@@ -50,8 +50,8 @@ def payloads(draw):
     return body
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(payloads(), min_size=150, max_size=150))
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(payloads(), min_size=40, max_size=40))
 def test_generated_payloads_match_plain_rules(spark, batch):
     # Made-up payloads, many deliberately malformed.
     messages = spark.createDataFrame(
