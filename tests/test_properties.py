@@ -71,3 +71,49 @@ def test_generated_payloads_match_plain_rules(spark, batch):
         expected = R.parse_row(p)
         for key, value in expected.items():
             assert parsed[i][key] == value, (key, p)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.integers(0, 10**6), st.integers(0, 10**6)), min_size=50, max_size=50),
+    st.lists(st.lists(st.decimals(min_value="0.01", max_value="99999.99", places=2), max_size=30),
+             min_size=20, max_size=20),
+)
+def test_rates_and_money_sums(spark, pairs, groups):
+    from pyspark.sql import functions as F
+
+    import brute
+    from shopstream.functions.math import money_sum, pct
+
+    ratio = spark.createDataFrame(pairs, "a long, b long").select(pct(F.col("a"), F.col("b")).alias("r"))
+    assert [r.r for r in ratio.collect()] == [brute.pct(a, b) for a, b in pairs]
+
+    rows = [(g, float(p)) for g, prices in enumerate(groups) for p in prices]
+    sums = spark.createDataFrame(rows, "g int, price double").groupBy("g").agg(money_sum(F.col("price")).alias("s"))
+    got = {r.g: r.s for r in sums.collect()}
+    for g, prices in enumerate(groups):
+        if prices:
+            assert got[g] == float(sum(prices)), (g, prices)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(
+    st.tuples(
+        st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+        st.integers(0, 60), st.integers(0, 60), st.sampled_from(["", ".5", ".123456", ".1234567"]),
+        st.sampled_from(["", "Z", "+02:00", "-05:30", "+14:00", "+25:00"]), st.sampled_from(["T", " ", "t"]),
+        st.booleans(),
+    ), min_size=60, max_size=60))
+def test_event_times_match_plain_rules(spark, parts):
+    from pyspark.sql import functions as F
+
+    from shopstream.functions.time import parse_event_time
+    texts = []
+    for y, mo, d, h, mi, s, frac, zone, sep, date_only in parts:
+        text = f"{y:04d}-{mo:02d}-{d:02d}"
+        if not date_only:
+            text += f"{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}"
+        texts.append(text)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ts for r in df.select(parse_event_time(F.col("t")).alias("ts")).collect()]
+    assert got == [R.event_time(t) for t in texts]
