@@ -17,10 +17,8 @@ import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream import session
-from shopstream.functions.time import utc_date
 from shopstream.operators import files as landed
 from shopstream.operators import funnel, latency, metrics, offsets, quality, staging, validation
 from shopstream.plans import dashboard, ingest, models, raw_table
@@ -144,7 +142,7 @@ def has_data(spark, warehouse):
 
 def daily_funnel(spark, warehouse):
     """The funnel per UTC event date."""
-    return funnel.daily_funnel(_staged(spark, warehouse, "user_id", "event_type", "event_at"), utc_date(F.col("event_at")))
+    return funnel.daily_funnel(_staged(spark, warehouse, "user_id", "event_type", "event_at"))
 
 
 def sku_funnel(spark, warehouse):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.format import percent_text, thousands
 from shopstream.functions.math import pct
+from shopstream.functions.time import utc_date
 from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
 
 STEPS = ((PAGE_VIEW, "saw_page"), (ADD_TO_CART, "added_to_cart"), (ORDER_PLACED, "purchased"))
@@ -136,10 +137,11 @@ def has_data(funnel: DataFrame) -> DataFrame:
     )
 
 
-def daily_funnel(staged: DataFrame, event_date: Column) -> DataFrame:
-    """The funnel per UTC event date, users grouped within each date."""
+def daily_funnel(staged: DataFrame, event_date: Column | None = None) -> DataFrame:
+    """The funnel per event date (UTC date of ``event_at`` by default), users grouped within each date."""
+    date = event_date if event_date is not None else utc_date(F.col("event_at"))
     dated = staged.where(F.col("event_at").isNotNull()).select(
-        event_date.alias("event_date"), "user_id", "event_type"
+        date.alias("event_date"), "user_id", "event_type"
     )
     totals = _totals(user_journey(dated, ("event_date",)), ("event_date",))
     return totals.select(
