@@ -142,3 +142,20 @@ def test_file_ingest_stream_equals_batch(spark, small_dir, workdir):
     quarantined = stream_ingest.read_quarantine(spark, sink, file_source=True)
     assert sorted((r.file_path, r.line_no, r.reason, r.detail) for r in quarantined.collect()) == \
         sorted((r.file_path, r.line_no, r.reason, r.detail) for r in rejected_lines(lines).collect())
+
+
+def test_live_dashboard_on_a_timer_stops_cleanly(spark, small_dir, workdir):
+    root = os.path.join(workdir, "timed")
+    source = stream_path(spark, os.path.join(small_dir, "raw_events.parquet"), "raw_events")
+    started = live.start_live_dashboard(spark, source, root, trigger="1 second")
+    try:
+        for query in started.queries.values():
+            query.processAllAvailable()
+    finally:
+        started.stop()
+    assert all(not q.isActive for q in started.queries.values())
+    rows = {r.section: r.item for r in live.live_dashboard_rows(spark, root).collect()}
+    raw = read_path(spark, os.path.join(small_dir, "raw_events.parquet"), "raw_events")
+    assert rows["total"] == f'{{"total_events":{raw.count()}}}'
+    expected = funnel.raw_funnel(staging.parse_raw_events(raw)).collect()[0]
+    assert f'"total_visitors":{expected.total_visitors}' in rows["funnel"]
