@@ -152,21 +152,18 @@ class IngestCounters(StreamingQueryListener):
 
         Listener events arrive asynchronously and the query keeps only its
         most recent reports, so both are combined, waiting (boundedly) until
-        every batch of the run up to the last one has been counted.
+        every batch that read rows has been counted.
         """
-        first = None
         deadline = time.monotonic() + wait_seconds
         while True:
+            pending = []
             for progress in query.recentProgress:
-                first = progress.batchId if first is None else min(first, progress.batchId)
                 row = (progress.observedMetrics or {}).get(COUNTS_METRIC)
                 if row is not None:
                     self.batches[progress.batchId] = (int(row["valid_count"]), int(row["invalid_count"]))
-            last = query.lastProgress["batchId"] if query.lastProgress else None
-            complete = last is None or all(
-                b in self.batches for b in range(min([first, *self.batches], default=last), last + 1)
-            )
-            if complete or time.monotonic() > deadline:
+                elif progress.numInputRows > 0 and progress.batchId not in self.batches:
+                    pending.append(progress.batchId)
+            if not pending or time.monotonic() > deadline:
                 return
             time.sleep(0.1)
 

@@ -159,3 +159,33 @@ def test_live_dashboard_on_a_timer_stops_cleanly(spark, small_dir, workdir):
     assert rows["total"] == f'{{"total_events":{raw.count()}}}'
     expected = funnel.raw_funnel(staging.parse_raw_events(raw)).collect()[0]
     assert f'"total_visitors":{expected.total_visitors}' in rows["funnel"]
+
+
+def test_landed_file_stream_reads_only_new_files(spark, workdir):
+    import json as _json
+
+    from shopstream.sources.files import stream_landed_files
+    landing = os.path.join(workdir, "landing")
+    sink, checkpoint = os.path.join(workdir, "events"), os.path.join(workdir, "ckpt")
+
+    def event(user):
+        # Made-up upload content.
+        return _json.dumps({"event_type": "page_view", "user_id": user, "session_id": "s", "sku": "SKU-1",
+                            "price": 2.5, "timestamp": "2026-03-01T00:00:00Z"}, separators=(",", ":"))
+
+    def land(relative, lines):
+        path = os.path.join(landing, relative)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\r\n".join(lines) + "\r\n")
+
+    land("dt=2026-03-01/mobile-1-1.jsonl", [event("u1"), "", event("u2"), "{broken"])
+    first = stream_ingest.run_file_ingest(spark, stream_landed_files(spark, landing), sink, checkpoint)
+    assert (first.valid_count, first.invalid_count) == (2, 1)
+    land("dt=2026-03-01/retry/mobile-1-1.jsonl", [event("u1"), "", event("u2"), "{broken"])
+    land("dt=2026-03-02/mobile-1-2.jsonl", [event("u3")])
+    second = stream_ingest.run_file_ingest(spark, stream_landed_files(spark, landing), sink, checkpoint)
+    assert (second.valid_count, second.invalid_count) == (3, 1)
+    stored = stream_ingest.read_accepted(spark, sink, file_source=True).collect()
+    assert len(stored) == 5
+    assert sorted(r.line_no for r in stored if r.file_path.endswith("dt=2026-03-01/mobile-1-1.jsonl")) == [1, 3]
