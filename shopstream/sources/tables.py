@@ -1,8 +1,8 @@
 """Readers for the stored tables, as batch or as stream, always with a schema.
 
 A table lives at ``<warehouse>/<name>.parquet``; that path may be one file
-or a folder of part files. Streaming reads need a folder, so a single-file
-table is streamed through a glob that matches exactly that file.
+or a folder of part files. Streaming reads need a folder or a glob, so a
+single-file table is streamed through a glob that matches exactly that file.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def stream_path(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
-        # The file source lists folders; a glob of the single file keeps the
-        # stream to exactly that table.
-        path = path + "*" if not path.endswith("*") else path
+        # The file source needs a folder or a glob. A one-character class on
+        # the last character makes a glob that matches exactly this file.
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.load(path)
