@@ -75,6 +75,22 @@ def late_arrivals(messages: DataFrame, lateness: timedelta = timedelta(hours=1))
     )
 
 
+# Reference statement of ingest_outages in SQL (row by row, without the
+# hourly reduction), used to test it.
+INGEST_OUTAGES_SQL = """
+WITH ordered AS (
+  SELECT src_partition, ingested_at,
+         lag(ingested_at) OVER (PARTITION BY src_partition ORDER BY ingested_at) AS previous
+  FROM raw_events
+  WHERE src_partition IS NOT NULL
+)
+SELECT src_partition, previous AS last_before, ingested_at AS first_after,
+       (epoch_us(ingested_at) - epoch_us(previous)) / 1000000.0 AS gap_seconds
+FROM ordered
+WHERE previous IS NOT NULL AND epoch_us(ingested_at) - epoch_us(previous) > 3600000000
+"""
+
+
 def ingest_outages(raw: DataFrame, min_gap: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per topic partition, stretches longer than ``min_gap`` with no row stored.
 

@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from shopstream import jobs
-from shopstream.operators import metrics, offsets, quality
+from shopstream.operators import latency, metrics, offsets, quality
 
 STATED = {
     "committed_positions": offsets.COMMITTED_POSITIONS_SQL,
@@ -16,6 +16,7 @@ STATED = {
     "replay_duplicates": quality.REPLAY_DUPLICATES_SQL,
     "offset_coverage": quality.OFFSET_COVERAGE_SQL,
     "total_events": metrics.TOTAL_EVENTS_SQL,
+    "ingest_outages": latency.INGEST_OUTAGES_SQL,
 }
 
 
