@@ -9,12 +9,15 @@ keep streaming state put them in a fresh folder under the session's
 Run one from the command line::
 
     python -m shopstream.jobs conversion_funnel /data/warehouse --show 20
+    python -m shopstream.jobs hourly_event_counts /data/warehouse --as-of 2026-03-20T12:00:00+00:00
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -475,10 +478,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("warehouse")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--as-of", help="UTC time for the 24-hour look-back (jobs that take as_of)")
+    parser.add_argument("--since", help="UTC high-water mark (jobs that take since)")
     args = parser.parse_args(argv)
     spark = session.build_session(f"shopstream-{args.job}")
     job = globals()[args.job]
-    job(spark, args.warehouse).show(args.show, truncate=False)
+    params = inspect.signature(job).parameters
+    options = {}
+    if args.as_of and "as_of" in params:
+        options["as_of"] = datetime.fromisoformat(args.as_of)
+    if args.since and "since" in params:
+        options["since"] = datetime.fromisoformat(args.since)
+    job(spark, args.warehouse, **options).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

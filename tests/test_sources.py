@@ -27,3 +27,10 @@ def test_starting_offsets_from_commits(spark):
        "commit_metadata string")
     offsets = kafka.starting_offsets_json(group_positions(commits, "g"))
     assert offsets == {"storefront.events": {"0": 120, "1": 77}}
+
+
+def test_command_line_runs_a_job(spark, small_dir, capsys):
+    from shopstream import jobs
+    jobs.main(["hourly_event_counts", small_dir, "--as-of", "2026-03-20T12:00:00+00:00", "--show", "2"])
+    out = capsys.readouterr().out
+    assert "event_count" in out and "only showing top 2 rows" in out
