@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 def _to_lines(files: DataFrame, relative_to: str | None) -> DataFrame:
     path = F.col("_metadata.file_path")
     if relative_to:
+        # File paths come back as URIs (``file:/...``, ``s3a://bucket/...``);
+        # the part after the ``relative_to`` folder is kept.
         prefix = relative_to.rstrip("/") + "/"
-        path = F.when(path.startswith(prefix), F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")).otherwise(path)
+        at = F.locate(prefix, path)
+        path = F.when(at > 0, path.substr(at + F.lit(len(prefix)), F.length(path))).otherwise(path)
     parts = F.split(F.col("value"), "\n", -1)
     # A final newline ends the last line; it does not start an empty one.
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)

@@ -152,7 +152,9 @@ def test_landed_files_reader(spark, workdir):
     for path in (os.path.join(landing, "mobile-1-1.jsonl"), os.path.join(landing, "retry", "mobile-1-1.jsonl")):
         with open(path, "w", encoding="utf-8", newline="") as f:
             f.write(text)
-    lines = files.read_landed_files(spark, os.path.join(workdir, "landing"))
+    lines = files.read_landed_files(spark, os.path.join(workdir, "landing"), relative_to=workdir)
+    assert sorted({r.file_path for r in lines.collect()}) == [
+        "landing/dt=2026-03-02/mobile-1-1.jsonl", "landing/dt=2026-03-02/retry/mobile-1-1.jsonl"]
     rows = sorted((r.file_path.endswith("retry/mobile-1-1.jsonl"), r.line_no, r.line) for r in lines.collect())
     assert [r[1] for r in rows] == [1, 2, 3, 4, 1, 2, 3, 4]
     from shopstream.operators.files import landed_file_inventory
