@@ -14,7 +14,7 @@ Rules enforced here:
   with a marker string: any text after the object either breaks the array or
   displaces the marker.
 * A repeated key takes its last value (the session must allow duplicate keys
-  in variants; see :func:`shopstream.session.configure`).
+  in variants; see :func:`clickmill.session.configure`).
 * Key presence is kept apart from a JSON ``null``: an absent key gives a SQL
   NULL variant, a present ``null`` gives a variant null.
 * Text fields are taken only from JSON strings, exactly as sent.
@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import parse_event_time
+from clickmill.functions.time import parse_event_time
 
 # The six keys every wire event must carry, in wire order.
 REQUIRED_KEYS = ("event_type", "user_id", "session_id", "sku", "price", "timestamp")
@@ -37,7 +37,7 @@ REQUIRED_KEYS = ("event_type", "user_id", "session_id", "sku", "price", "timesta
 TEXT_KEYS = ("event_type", "user_id", "session_id", "sku")
 
 # Marker appended as a second array element to detect text after the object.
-_END_MARKER = "~shopstream:end-of-payload~"
+_END_MARKER = "~clickmill:end-of-payload~"
 
 # JSON white space is space, tab, line feed and carriage return.
 _JSON_WS = " \t\n\r"

@@ -68,6 +68,6 @@ def iso_utc(ts: Column) -> Column:
     """``ts`` as ISO-8601 text in UTC with microseconds and a ``+00:00`` offset.
 
     Formatting uses the session time zone, which
-    :func:`shopstream.session.configure` sets to UTC.
+    :func:`clickmill.session.configure` sets to UTC.
     """
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")

@@ -8,8 +8,8 @@ keep streaming state put them in a fresh folder under the session's
 
 Run one from the command line::
 
-    python -m shopstream.jobs conversion_funnel /data/warehouse --show 20
-    python -m shopstream.jobs hourly_event_counts /data/warehouse --as-of 2026-03-20T12:00:00+00:00
+    python -m clickmill.jobs conversion_funnel /data/warehouse --show 20
+    python -m clickmill.jobs hourly_event_counts /data/warehouse --as-of 2026-03-20T12:00:00+00:00
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream import session
-from shopstream.operators import files as landed
-from shopstream.operators import funnel, latency, metrics, offsets, quality, staging, validation
-from shopstream.plans import dashboard, ingest, models, raw_table
-from shopstream.sources import kafka
-from shopstream.sources.tables import read_table, spread, stream_table
-from shopstream.streaming import ingest as stream_ingest
-from shopstream.streaming import live
+from clickmill import session
+from clickmill.operators import files as landed
+from clickmill.operators import funnel, latency, metrics, offsets, quality, staging, validation
+from clickmill.plans import dashboard, ingest, models, raw_table
+from clickmill.sources import kafka
+from clickmill.sources.tables import read_table, spread, stream_table
+from clickmill.streaming import ingest as stream_ingest
+from clickmill.streaming import live
 
 
 def _read(spark: SparkSession, warehouse: str, name: str, decodes: bool = True) -> DataFrame:
@@ -312,6 +312,16 @@ def dedupe_raw_events(spark, warehouse):
     return raw_table.write_deduplicated(raw, session.scratch_path(spark, "raw_events_deduplicated"))
 
 
+def upsert_raw_events(spark, warehouse):
+    """The raw table merged with the topic: each source position stored at most once more."""
+    return raw_table.upsert_raw_events(
+        spark,
+        _read(spark, warehouse, "raw_events", decodes=False),
+        _read(spark, warehouse, "event_messages"),
+        session.scratch_path(spark, "raw_events_additions"),
+    )
+
+
 # Data tests and model builds
 
 
@@ -481,7 +491,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", help="UTC time for the 24-hour look-back (jobs that take as_of)")
     parser.add_argument("--since", help="UTC high-water mark (jobs that take since)")
     args = parser.parse_args(argv)
-    spark = session.build_session(f"shopstream-{args.job}")
+    spark = session.build_session(f"clickmill-{args.job}")
     job = globals()[args.job]
     params = inspect.signature(job).parameters
     options = {}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.validation import OK, accepted_event_json, judge, reason_detail
+from clickmill.operators.validation import OK, accepted_event_json, judge, reason_detail
 
 RETRY_MARKER = "/retry/"
 

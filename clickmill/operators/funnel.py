@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.format import percent_text, thousands
-from shopstream.functions.math import pct
-from shopstream.functions.time import utc_date
-from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
+from clickmill.functions.format import percent_text, thousands
+from clickmill.functions.math import pct
+from clickmill.functions.time import utc_date
+from clickmill.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
 
 STEPS = ((PAGE_VIEW, "saw_page"), (ADD_TO_CART, "added_to_cart"), (ORDER_PLACED, "purchased"))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.session import checkpoint_root
+from clickmill.session import checkpoint_root
 
 # Key sets up to this many rows are broadcast (a few tens of MB of keys).
 BROADCAST_ROW_LIMIT = 2_000_000

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import MICROS_PER_SECOND, micros_between, utc_date, utc_hour
-from shopstream.operators.validation import OK, judge
+from clickmill.functions.time import MICROS_PER_SECOND, micros_between, utc_date, utc_hour
+from clickmill.operators.validation import OK, judge
 
 
 def _consumer_latency(parsed: DataFrame) -> DataFrame:

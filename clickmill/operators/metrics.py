@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.format import money_text, thousands
-from shopstream.functions.math import money_sum, pct, round_price
-from shopstream.functions.time import seconds_between, utc_date, utc_hour
-from shopstream.functions.json import decode_payload
-from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
+from clickmill.functions.format import money_text, thousands
+from clickmill.functions.math import money_sum, pct, round_price
+from clickmill.functions.time import seconds_between, utc_date, utc_hour
+from clickmill.functions.json import decode_payload
+from clickmill.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
 
 LOOK_BACK = "INTERVAL 24 HOURS"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.schemas import EVENTS_TOPIC
+from clickmill.schemas import EVENTS_TOPIC
 
 POSITION_KEYS = ("group_id", "topic", "src_partition")
 

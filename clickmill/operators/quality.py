@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json import REQUIRED_KEYS, object_keys, parse_object
-from shopstream.operators.joins import join_key_set, key_set
-from shopstream.schemas import EVENT_TYPES
+from clickmill.functions.json import REQUIRED_KEYS, object_keys, parse_object
+from clickmill.operators.joins import join_key_set, key_set
+from clickmill.schemas import EVENT_TYPES
 
 STAGING_MODEL = "stg_events"
 MART_MODEL = "fct_conversion_funnel"

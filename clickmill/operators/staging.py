@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json import REQUIRED_KEYS, decode_payload
-from shopstream.schemas import EVENT_TYPES, PARSED_EVENT_COLUMNS, STAGED_EVENT_COLUMNS
+from clickmill.functions.json import REQUIRED_KEYS, decode_payload
+from clickmill.schemas import EVENT_TYPES, PARSED_EVENT_COLUMNS, STAGED_EVENT_COLUMNS
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.json import decode_payload
-from shopstream.functions.math import pct
-from shopstream.functions.time import utc_hour
-from shopstream.schemas import EVENT_TYPES
+from clickmill.functions.json import decode_payload
+from clickmill.functions.math import pct
+from clickmill.functions.time import utc_hour
+from clickmill.schemas import EVENT_TYPES
 
 OK = "ok"
 MALFORMED_JSON = "malformed_json"

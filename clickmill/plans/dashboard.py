@@ -18,13 +18,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.math import money_sum
-from shopstream.functions.time import utc_hour
-from shopstream.operators import funnel, metrics
-from shopstream.operators.metrics import LOOK_BACK, as_of_column
-from shopstream.operators.staging import parse_raw_events
-from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
-from shopstream.session import checkpoint_root
+from clickmill.functions.math import money_sum
+from clickmill.functions.time import utc_hour
+from clickmill.operators import funnel, metrics
+from clickmill.operators.metrics import LOOK_BACK, as_of_column
+from clickmill.operators.staging import parse_raw_events
+from clickmill.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
+from clickmill.session import checkpoint_root
 
 SECTIONS = ("funnel", "hourly", "top_skus", "recent", "total")
 

@@ -7,11 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators.offsets import group_positions
-from shopstream.operators.validation import OK, accepted_event_json, judge, quarantine_rejects, reason_detail
-from shopstream.plans.raw_table import stored_positions_in_range
-from shopstream.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP, RAW_EVENTS
-from shopstream.sources.tables import has_files
+from clickmill.operators.offsets import group_positions
+from clickmill.operators.validation import OK, accepted_event_json, judge, quarantine_rejects, reason_detail
+from clickmill.plans.raw_table import stored_positions_in_range
+from clickmill.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP, RAW_EVENTS
+from clickmill.sources.tables import has_files
 
 
 def write_quarantine(messages: DataFrame, path: str) -> DataFrame:
@@ -82,7 +82,7 @@ def resume_ingest_from_offsets(
             "src_partition",
             "committed_offset",
             stamp.alias("committed_at"),
-            F.lit("shopstream resume").alias("commit_metadata"),
+            F.lit("clickmill resume").alias("commit_metadata"),
         )
         next_offsets.write.mode("append").parquet(commit_log_path)
     finally:

@@ -13,9 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import utc_date
-from shopstream.operators import funnel, metrics, quality, staging
-from shopstream.sources.tables import has_files
+from clickmill.functions.time import utc_date
+from clickmill.operators import funnel, metrics, quality, staging
+from clickmill.sources.tables import has_files
 
 STAGING_TABLE = "stg_events"
 MART_TABLE = "fct_conversion_funnel"

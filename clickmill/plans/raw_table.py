@@ -7,10 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators.offsets import partition_bounds
-from shopstream.operators.quality import dedupe_raw_events
-from shopstream.operators.validation import OK, accepted_event_json, judge
-from shopstream.schemas import RAW_EVENTS
+from clickmill.operators.offsets import partition_bounds
+from clickmill.operators.quality import dedupe_raw_events
+from clickmill.operators.validation import OK, accepted_event_json, judge
+from clickmill.schemas import RAW_EVENTS
 
 RAW_COLUMNS = [f.name for f in RAW_EVENTS.fields]
 
@@ -61,14 +61,16 @@ def new_positions(raw: DataFrame, messages: DataFrame, merged_at: datetime) -> D
     return accepted_records(unseen, F.lit(merged_at).cast("timestamp"))
 
 
-def upsert_raw_events(spark: SparkSession, raw_path: str, messages: DataFrame) -> DataFrame:
-    """Merge topic records into the raw table at ``raw_path``; return the merged table.
+def upsert_raw_events(
+    spark: SparkSession, raw: DataFrame, messages: DataFrame, additions_path: str
+) -> DataFrame:
+    """Merge topic records into the stored raw rows; return the merged table.
 
-    Stored rows are never rewritten: only accepted records at positions not
-    yet stored are appended, stamped with the merge time. Running the merge
-    again appends nothing.
+    Stored rows are never copied or rewritten: only accepted records at
+    positions not yet stored are appended to ``additions_path`` (the table's
+    own folder, or one beside it), stamped with the merge time. Running the
+    merge again over the result appends nothing.
     """
-    raw = spark.read.schema(RAW_EVENTS).parquet(raw_path)
     merged_at = datetime.now(timezone.utc)
-    new_positions(raw, messages, merged_at).write.mode("append").parquet(raw_path)
-    return spark.read.schema(RAW_EVENTS).parquet(raw_path)
+    new_positions(raw, messages, merged_at).write.mode("append").parquet(additions_path)
+    return raw.select(*RAW_COLUMNS).unionByName(spark.read.schema(RAW_EVENTS).parquet(additions_path))

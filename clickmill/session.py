@@ -26,7 +26,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(
-    app_name: str = "shopstream", master: str | None = None, conf: dict | None = None
+    app_name: str = "clickmill", master: str | None = None, conf: dict | None = None
 ) -> SparkSession:
     """A session with adaptive execution on and the jobs' settings applied.
 
@@ -67,7 +67,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; jobs that write state or "
                 "outputs need a folder shared by the whole cluster"
             )
-        root = tempfile.mkdtemp(prefix="shopstream-checkpoints-")
+        root = tempfile.mkdtemp(prefix="clickmill-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -76,4 +76,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
-    return os.path.join(checkpoint_root(spark), "shopstream", f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), "clickmill", f"{name}-{uuid.uuid4().hex}")

@@ -13,8 +13,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators.staging import encode_events
-from shopstream.schemas import EVENTS_TOPIC
+from clickmill.operators.staging import encode_events
+from clickmill.schemas import EVENTS_TOPIC
 
 
 def read_event_stream(

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.schemas import TABLE_SCHEMAS
+from clickmill.schemas import TABLE_SCHEMAS
 
 
 def table_path(warehouse: str, name: str) -> str:

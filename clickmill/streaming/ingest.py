@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from shopstream.functions.time import utc_date
-from shopstream.operators.files import clean_lines
-from shopstream.operators.validation import OK, accepted_event_json, judge, reason_detail
-from shopstream.schemas import RAW_EVENTS, RAW_FILE_EVENTS
+from clickmill.functions.time import utc_date
+from clickmill.operators.files import clean_lines
+from clickmill.operators.validation import OK, accepted_event_json, judge, reason_detail
+from clickmill.schemas import RAW_EVENTS, RAW_FILE_EVENTS
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"

@@ -7,7 +7,7 @@ metric is all-time or covers every hour, and a watermark would drop the late
 rows the metrics must count.
 
 Results are replaced on every micro-batch and written through
-:mod:`shopstream.streaming.sinks`, one folder per batch id.
+:mod:`clickmill.streaming.sinks`, one folder per batch id.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.math import money_sum, pct
-from shopstream.functions.time import utc_date
-from shopstream.operators import metrics
-from shopstream.operators.staging import parse_raw_events, staging_filter
-from shopstream.schemas import ADD_TO_CART, EVENT_TYPES, ORDER_PLACED, PAGE_VIEW
-from shopstream.streaming import sinks
+from clickmill.functions.math import money_sum, pct
+from clickmill.functions.time import utc_date
+from clickmill.operators import metrics
+from clickmill.operators.staging import parse_raw_events, staging_filter
+from clickmill.schemas import ADD_TO_CART, EVENT_TYPES, ORDER_PLACED, PAGE_VIEW
+from clickmill.streaming import sinks
 
 FUNNEL_SCHEMA = (
     "total_visitors bigint, total_adds bigint, total_purchases bigint, "
@@ -49,7 +49,7 @@ def _start(df: DataFrame, root: str, name: str, trigger: str | None, mode: str =
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", os.path.join(root, "_checkpoints", name))
         .foreachBatch(writer or sinks.snapshot_writer(os.path.join(root, name)))
-        .queryName(f"shopstream_{name}_{os.path.basename(root.rstrip('/'))}")
+        .queryName(f"clickmill_{name}_{os.path.basename(root.rstrip('/'))}")
     )
     w = w.trigger(availableNow=True) if trigger in (None, "once") else w.trigger(processingTime=trigger)
     return w.start()

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from shopstream.session import build_session
+from clickmill.session import build_session
 
 
 def data_dir(scale: str) -> str:
@@ -20,16 +20,16 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
     }
-    session = build_session("shopstream-tests", master="local[4]", conf=conf)
+    session = build_session("clickmill-tests", master="local[4]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopstream-test-ckpt-"))
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickmill-test-ckpt-"))
     yield session
 
 
 @pytest.fixture()
 def workdir():
-    return tempfile.mkdtemp(prefix="shopstream-test-")
+    return tempfile.mkdtemp(prefix="clickmill-test-")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from shopstream.operators import funnel, metrics, quality, staging
+from clickmill.operators import funnel, metrics, quality, staging
 
 # Made-up events: (n, event_type, user_id, sku, price, timestamp). n is the
 # source offset; the row is stored at 2024-01-02 11:00:00 plus n seconds.

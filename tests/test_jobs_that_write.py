@@ -5,10 +5,10 @@ import os
 from datetime import datetime
 
 import brute
-from shopstream.operators import funnel, metrics, quality, staging
-from shopstream.plans import dashboard, ingest, models, raw_table
-from shopstream.sources import files, kafka
-from shopstream.sources.tables import read_table
+from clickmill.operators import funnel, metrics, quality, staging
+from clickmill.plans import dashboard, ingest, models, raw_table
+from clickmill.sources import files, kafka
+from clickmill.sources.tables import read_table
 
 
 def _rows(df):
@@ -76,12 +76,12 @@ def test_dedupe_keeps_unpositioned_rows(spark, small_dir, workdir):
 
 
 def test_upsert_twice_adds_once(spark, small_dir, workdir):
-    target = os.path.join(workdir, "raw")
-    read_table(spark, small_dir, "raw_events").write.parquet(target)
+    stored = read_table(spark, small_dir, "raw_events")
     messages = read_table(spark, small_dir, "event_messages")
-    before = spark.read.parquet(target).count()
-    merged = raw_table.upsert_raw_events(spark, target, messages).count()
-    again = raw_table.upsert_raw_events(spark, target, messages).count()
+    before = stored.count()
+    once = raw_table.upsert_raw_events(spark, stored, messages, os.path.join(workdir, "first"))
+    merged = once.count()
+    again = raw_table.upsert_raw_events(spark, once, messages, os.path.join(workdir, "second")).count()
     rows = brute.load(os.path.join(small_dir, "raw_events.parquet"))
     stored = {(r["src_partition"], r["src_offset"]) for r in rows}
     new = [m for m in brute.load(os.path.join(small_dir, "event_messages.parquet"))
@@ -157,7 +157,7 @@ def test_landed_files_reader(spark, workdir):
         "landing/dt=2026-03-02/mobile-1-1.jsonl", "landing/dt=2026-03-02/retry/mobile-1-1.jsonl"]
     rows = sorted((r.file_path.endswith("retry/mobile-1-1.jsonl"), r.line_no, r.line) for r in lines.collect())
     assert [r[1] for r in rows] == [1, 2, 3, 4, 1, 2, 3, 4]
-    from shopstream.operators.files import landed_file_inventory
+    from clickmill.operators.files import landed_file_inventory
     inventory = {r.is_retry: r for r in landed_file_inventory(lines).collect()}
     for is_retry in (False, True):
         r = inventory[is_retry]

@@ -1,6 +1,6 @@
 """Physical plan checks: scans are pruned, payloads are parsed once, nothing runs in Python."""
 
-from shopstream import jobs
+from clickmill import jobs
 
 
 def _plan(df) -> str:
@@ -43,7 +43,7 @@ def test_recent_feed_parses_only_the_top_rows(spark, small_dir):
 
 
 def test_key_set_join_broadcasts_only_small_sets(spark):
-    from shopstream.operators.joins import key_set
+    from clickmill.operators.joins import key_set
     rows = spark.range(1000).selectExpr("id % 100 as k", "id")
     keys = spark.range(0, 100, 7).selectExpr("id as k")
     small = key_set(keys, ["k"])
@@ -71,7 +71,7 @@ def test_hot_user_funnel_matches_brute_force(spark):
     import json
     from datetime import datetime
 
-    from shopstream.operators import funnel, staging
+    from clickmill.operators import funnel, staging
     # Made-up events: one account sends a third of all rows.
     rows = []
     for i in range(3000):

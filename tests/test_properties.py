@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import reference_rules as R
-from shopstream.operators import staging, validation
+from clickmill.operators import staging, validation
 
 KEYS = st.sampled_from(list(R.REQUIRED) + ["coupon", "cart", "Event_Type", "price ", "utm_source"])
 
@@ -83,7 +83,7 @@ def test_rates_and_money_sums(spark, pairs, groups):
     from pyspark.sql import functions as F
 
     import brute
-    from shopstream.functions.math import money_sum, pct
+    from clickmill.functions.math import money_sum, pct
 
     ratio = spark.createDataFrame(pairs, "a long, b long").select(pct(F.col("a"), F.col("b")).alias("r"))
     assert [r.r for r in ratio.collect()] == [brute.pct(a, b) for a, b in pairs]
@@ -107,7 +107,7 @@ def test_rates_and_money_sums(spark, pairs, groups):
 def test_event_times_match_plain_rules(spark, parts):
     from pyspark.sql import functions as F
 
-    from shopstream.functions.time import parse_event_time
+    from clickmill.functions.time import parse_event_time
     texts = []
     for y, mo, d, h, mi, s, frac, zone, sep, date_only in parts:
         text = f"{y:04d}-{mo:02d}-{d:02d}"

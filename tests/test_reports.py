@@ -5,7 +5,7 @@ import os
 import pytest
 
 import brute
-from shopstream import jobs
+from clickmill import jobs
 
 REPORTS_ON_RAW = {
     "conversion_funnel": brute.conversion_funnel,

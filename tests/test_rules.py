@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import reference_rules as R
-from shopstream.functions.time import parse_event_time
-from shopstream.operators import staging, validation
+from clickmill.functions.time import parse_event_time
+from clickmill.operators import staging, validation
 
 # A made-up base event; each case below changes it.
 BASE = {
@@ -158,14 +158,14 @@ def test_encode_round_trip(spark):
 
 
 def test_iso_utc_text(spark):
-    from shopstream.functions.time import iso_utc
+    from clickmill.functions.time import iso_utc
     df = spark.createDataFrame([(datetime(2024, 1, 2, 10, 0, 0, 5),)], "ts timestamp")
     assert df.select(iso_utc(F.col("ts"))).collect()[0][0] == "2024-01-02T10:00:00.000005+00:00"
 
 
 def test_create_table_once(spark, workdir):
     import os
-    from shopstream.sources.tables import create_table
+    from clickmill.sources.tables import create_table
     path = os.path.join(workdir, "raw")
     assert create_table(spark, path, "raw_events").count() == 0
     spark.createDataFrame([("{}", datetime(2024, 1, 1), 0, 1)], create_table(spark, path, "raw_events").schema) \
@@ -174,7 +174,7 @@ def test_create_table_once(spark, workdir):
 
 
 def test_stored_payload_keeps_last_value_of_a_repeated_key(spark):
-    from shopstream.plans.raw_table import accepted_records
+    from clickmill.plans.raw_table import accepted_records
     # Made-up payloads: one repeats event_type, one is sent with outer spaces.
     repeated = ('{"event_type": "refund", "user_id": "u", "session_id": "s", "sku": "k", '
                 '"price": 1.50, "timestamp": "t", "event_type": "page_view"}')

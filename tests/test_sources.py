@@ -2,8 +2,8 @@
 
 from datetime import datetime
 
-from shopstream.operators.offsets import group_positions
-from shopstream.sources import kafka
+from clickmill.operators.offsets import group_positions
+from clickmill.sources import kafka
 
 
 def test_kafka_rows_become_records(spark):
@@ -30,7 +30,7 @@ def test_starting_offsets_from_commits(spark):
 
 
 def test_command_line_runs_a_job(spark, small_dir, capsys):
-    from shopstream import jobs
+    from clickmill import jobs
     jobs.main(["hourly_event_counts", small_dir, "--as-of", "2026-03-20T12:00:00+00:00", "--show", "2"])
     out = capsys.readouterr().out
     assert "event_count" in out and "only showing top 2 rows" in out

@@ -6,8 +6,8 @@ import duckdb
 import pytest
 
 import brute
-from shopstream import jobs
-from shopstream.operators import latency, metrics, offsets, quality
+from clickmill import jobs
+from clickmill.operators import latency, metrics, offsets, quality
 
 STATED = {
     "committed_positions": offsets.COMMITTED_POSITIONS_SQL,

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from shopstream.functions.time import utc_date
-from shopstream.operators import funnel, metrics, staging
-from shopstream.sources.tables import read_path, stream_path
-from shopstream.streaming import ingest as stream_ingest
-from shopstream.streaming import live
+from clickmill.functions.time import utc_date
+from clickmill.operators import funnel, metrics, staging
+from clickmill.sources.tables import read_path, stream_path
+from clickmill.streaming import ingest as stream_ingest
+from clickmill.streaming import live
 
 
 def _split_table(src: str, dest_dir: str, parts: int) -> list[str]:
@@ -129,8 +129,8 @@ def test_file_ingest_skips_blank_lines(spark, small_dir, workdir):
 
 
 def test_file_ingest_stream_equals_batch(spark, small_dir, workdir):
-    from shopstream.operators.files import accepted_lines, rejected_lines
-    from shopstream.sources.tables import read_table
+    from clickmill.operators.files import accepted_lines, rejected_lines
+    from clickmill.sources.tables import read_table
     lines = read_table(spark, small_dir, "event_files")
     sink, checkpoint = os.path.join(workdir, "events"), os.path.join(workdir, "ckpt")
     stream_ingest.run_file_ingest(spark, stream_path(spark, os.path.join(small_dir, "event_files.parquet"),
@@ -164,7 +164,7 @@ def test_live_dashboard_on_a_timer_stops_cleanly(spark, small_dir, workdir):
 def test_landed_file_stream_reads_only_new_files(spark, workdir):
     import json as _json
 
-    from shopstream.sources.files import stream_landed_files
+    from clickmill.sources.files import stream_landed_files
     landing = os.path.join(workdir, "landing")
     sink, checkpoint = os.path.join(workdir, "events"), os.path.join(workdir, "ckpt")
 
