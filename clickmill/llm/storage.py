@@ -1,0 +1,18 @@
+"""Intermediate tables of multi-step jobs, kept in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clickmill.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under ``spark.checkpoint.dir`` and return it as read back.
+
+    Later steps read the files instead of repeating the work, on whichever
+    executor they run, and the optimiser sees the table's real size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
