@@ -11,8 +11,8 @@ Rules enforced here:
   ``NaN``/``Infinity``, trailing commas, truncated text and trailing text all
   fail.  ``try_parse_json`` is strict about the first five but stops reading
   after the first value, so the payload is parsed inside an array that ends
-  with a marker string: any text after the object either breaks the array or
-  displaces the marker.
+  with the payload's own digest: any text after the object either breaks the
+  array or displaces the digest, which no payload can contain.
 * A repeated key takes its last value (the session must allow duplicate keys
   in variants; see :func:`clickmill.session.configure`).
 * Key presence is kept apart from a JSON ``null``: an absent key gives a SQL
@@ -36,9 +36,6 @@ REQUIRED_KEYS = ("event_type", "user_id", "session_id", "sku", "price", "timesta
 # The text fields that are taken from JSON strings.
 TEXT_KEYS = ("event_type", "user_id", "session_id", "sku")
 
-# Marker appended as a second array element to detect text after the object.
-_END_MARKER = "~clickmill:end-of-payload~"
-
 # JSON white space is space, tab, line feed and carriage return.
 _JSON_WS = " \t\n\r"
 
@@ -60,14 +57,14 @@ def json_text(v: Column) -> Column:
 
 def wrap_payload(payload: Column) -> Column:
     """The payload parsed inside ``[payload, marker]``; NULL when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARKER}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), F.md5(payload), F.lit('"]')))
 
 
 def object_from_wrapped(payload: Column, wrapped: Column) -> Column:
     """The top-level object of a wrapped payload, or NULL if the payload is not one strict object."""
     first = F.variant_get(wrapped, "$[0]", "variant")
     well_formed = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER))
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(payload))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & F.ltrim(payload, F.lit(_JSON_WS)).startswith("{")
     )
@@ -110,6 +107,14 @@ def scalar_text(v: Column) -> Column:
     )
 
 
+def exact_text(payload: Column, key: str, v: Column) -> Column:
+    """Like :func:`scalar_text` for a top-level ``key``, but a number keeps the digits it was sent with."""
+    value = F.variant_get(v, "$", "double")
+    numbers = F.regexp_extract_all(payload, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    as_sent = F.try_element_at(F.filter(numbers, lambda text: text.try_cast("double") == value), F.lit(-1))
+    return F.when(_variant_type(v).rlike(_NUMERIC_VARIANT_TYPES), as_sent).otherwise(scalar_text(v))
+
+
 def decode_payload(
     df,
     payload_col: str = "value",
@@ -132,7 +137,7 @@ def decode_payload(
     (double) and ``event_time_text`` (the timestamp when a JSON string).
     On request: ``event_at`` (``with_event_time``); ``missing_keys``, the
     absent required keys sorted, NULL when not decoded (``with_checks``);
-    ``event_type_json`` and ``price_json``, the JSON text of those values
+    ``event_type_json`` and ``price_json``, those values as text
     (``with_messages``); ``event_time_json``, the timestamp value as text,
     numbers included (``with_time_json``); ``payload_object``, the variant
     object (``keep_object``). Existing columns with these names are replaced.
@@ -173,8 +178,9 @@ def decode_payload(
         *([parse_event_time(F.col("_time_text")).alias("event_at")] if with_event_time else []),
         *([F.when(F.col(obj).isNotNull(), missing).alias("missing_keys")] if with_checks else []),
         *([json_text(F.col("_v_event_type")).alias("event_type_json"),
-           json_text(F.col("_v_price")).alias("price_json")] if with_messages else []),
-        *([scalar_text(F.col("_v_timestamp")).alias("event_time_json")] if with_time_json else []),
+           scalar_text(F.col("_v_price")).alias("price_json")] if with_messages else []),
+        *([exact_text(F.col(payload_col), "timestamp", F.col("_v_timestamp")).alias("event_time_json")]
+          if with_time_json else []),
     ]
     kept = [c for c in df.columns if c not in _DECODED_COLUMNS]
     return staged.select(*kept, F.inline(F.array(F.struct(*decoded))))

@@ -23,6 +23,7 @@ EVENT_TIME_PATTERN = (
 
 # A zone suffix: Z, or +hh:mm / -hh:mm.
 _ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
+_OFFSET = r"[0-9][+-][0-9]{2}:[0-9]{2}\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -38,7 +39,14 @@ def parse_event_time(text: Column) -> Column:
         .when(text.rlike(_ZONE_SUFFIX), text)
         .otherwise(F.concat(text, F.lit("Z")))
     )
-    return F.when(text.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
+    # Spark's cast knows offsets up to 18 hours; further ones are subtracted here.
+    hours, minutes = (F.substring(text, at, 2).try_cast("long") for at in (-5, -2))
+    local = F.concat(F.substring(text, F.lit(1), F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    offset = (60 * hours + minutes) * F.lit(60 * MICROS_PER_SECOND)
+    far = F.when(text.rlike(_OFFSET) & (hours < 24) & (minutes < 60), F.timestamp_micros(
+        F.unix_micros(local) - F.when(F.substring(text, -6, 1) == "-", -offset).otherwise(offset)
+    ))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.coalesce(with_zone.try_cast("timestamp"), far))
 
 
 def utc_hour(ts: Column) -> Column:

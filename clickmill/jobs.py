@@ -19,6 +19,7 @@ import inspect
 import os
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import session
@@ -244,7 +245,10 @@ def future_dated_events(spark, warehouse):
 
 def dashboard_snapshot(spark, warehouse, as_of=None):
     """The dashboard's five results from one consistent read, as (section, item, error) rows."""
-    raw = _read(spark, warehouse, "raw_events")
+    try:
+        raw = _read(spark, warehouse, "raw_events")
+    except AnalysisException as missing:
+        return dashboard.Snapshot(error=str(missing).splitlines()[0]).as_rows(spark)
     return dashboard.load_snapshot(spark, raw, as_of).as_rows(spark)
 
 
@@ -373,7 +377,6 @@ def ingest_event_stream(spark, warehouse):
     sink = os.path.join(root, "events")
     stream_ingest.run_record_ingest(
         spark, stream_table(spark, warehouse, "event_messages"), sink, os.path.join(root, "_checkpoint"),
-        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     return stream_ingest.read_accepted(spark, sink)
 
@@ -385,7 +388,6 @@ def stream_ingest_counts(spark, warehouse):
     counters = stream_ingest.run_record_ingest(
         spark, stream_table(spark, warehouse, "event_messages"),
         os.path.join(root, "events"), os.path.join(root, "_checkpoint"),
-        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     return spark.createDataFrame(
         [(counters.valid_count, counters.invalid_count)], "valid_count bigint, invalid_count bigint"
@@ -399,7 +401,6 @@ def ingest_landed_files(spark, warehouse):
     sink = os.path.join(root, "events")
     stream_ingest.run_file_ingest(
         spark, stream_table(spark, warehouse, "event_files"), sink, os.path.join(root, "_checkpoint"),
-        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     return stream_ingest.read_accepted(spark, sink, file_source=True)
 
@@ -435,8 +436,7 @@ def publish_events(spark, warehouse, bootstrap_servers=None):
 def _live(spark, warehouse, name):
     session.configure(spark)
     root = session.scratch_path(spark, "live")
-    query = live.start_live_metric(spark, stream_table(spark, warehouse, "raw_events"), name, root,
-                                   decode_partitions=spark.sparkContext.defaultParallelism)
+    query = live.start_live_metric(spark, stream_table(spark, warehouse, "raw_events"), name, root)
     query.awaitTermination()
     return live.read_live_metric(spark, root, name)
 
@@ -477,7 +477,6 @@ def live_dashboard_refresh(spark, warehouse):
     root = session.scratch_path(spark, "live_dashboard")
     started = live.start_live_dashboard(
         spark, stream_table(spark, warehouse, "raw_events"), root, trigger="once",
-        decode_partitions=spark.sparkContext.defaultParallelism,
     )
     started.await_all()
     return live.live_dashboard_rows(spark, root)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.format import money_text, thousands
-from clickmill.functions.math import money_sum, pct, round_price
+from clickmill.functions.math import money_parts, money_sum, money_total, pct, round_price
 from clickmill.functions.time import seconds_between, utc_date, utc_hour
 from clickmill.functions.json import decode_payload
 from clickmill.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
@@ -135,20 +135,17 @@ def daily_sales_summary(staged: DataFrame) -> DataFrame:
     Buyers are counted with a two-level aggregate (date, user) then date, so
     a NULL user counts as one buyer and no ``Expand`` is planned.
     """
+    parts = money_parts(F.col("price"))
     per_buyer = _orders(staged).groupBy(
         utc_date(F.col("event_at")).alias("event_date"), "user_id"
     ).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.try_sum(F.col("price").try_cast("decimal(38,8)")).alias("_exact"),
-        F.sum("price").alias("_approx"),
-        F.max(F.abs("price") >= 1e29).alias("_oversized"),
+        *[F.sum(part).alias(f"_{name}") for name, part in parts.items()],
     )
     return per_buyer.groupBy("event_date").agg(
         F.sum("orders").cast("long").alias("orders"),
         F.count(F.lit(1)).alias("buyers"),
-        F.when(F.coalesce(F.max("_oversized"), F.lit(False)), F.round(F.sum("_approx"), 2))
-        .otherwise(F.round(F.try_sum("_exact"), 2).cast("double"))
-        .alias("revenue"),
+        money_total({name: F.sum(f"_{name}") for name in parts}).alias("revenue"),
     )
 
 

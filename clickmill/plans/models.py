@@ -10,7 +10,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.time import utc_date
@@ -20,6 +20,7 @@ from clickmill.sources.tables import has_files
 STAGING_TABLE = "stg_events"
 MART_TABLE = "fct_conversion_funnel"
 TESTS_TABLE = "data_test_results"
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 STAGED_TABLE_SCHEMA = (
@@ -114,8 +115,8 @@ def incremental_stage_events(
     ``since=None`` is a first run over every row. The filter on
     ``ingested_at`` reaches the parquet reader, so older row groups are
     skipped. The new high-water mark (the greatest ``ingested_at`` among
-    the rows read) is observed during the same write, then recorded at
-    ``mark_path``. Returns the newly staged rows.
+    the rows read, from a read of that column alone) is recorded at
+    ``mark_path`` after the write; without new rows it stays as it was. Returns the newly staged rows.
 
     Each run writes under its own ``since`` partition with dynamic overwrite:
     if a run dies after writing but before recording its mark, the retry
@@ -125,10 +126,11 @@ def incremental_stage_events(
     if since is not None and since.tzinfo is None:
         since = since.replace(tzinfo=timezone.utc)  # naive marks are UTC
     newer = raw if since is None else raw.where(F.col("ingested_at") > F.lit(since))
-    observed = Observation("high_water_mark")
-    new_rows = staging.stage_events(newer.observe(observed, F.max("ingested_at").alias("mark")))
-    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    run_token = -1 if since is None else (since - epoch) // timedelta(microseconds=1)
+    newest = newer.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    if newest is not None:  # rows that arrive during the run wait for the next one
+        newer = newer.where(F.unix_micros("ingested_at") <= newest)
+    new_rows = staging.stage_events(newer)
+    run_token = -1 if since is None else (since - EPOCH) // timedelta(microseconds=1)
     (
         new_rows.withColumn("run_since", F.lit(run_token))
         .withColumn("event_date", utc_date(F.col("event_at")))
@@ -138,23 +140,25 @@ def incremental_stage_events(
         .partitionBy("run_since", "event_date")
         .parquet(staged_path)
     )
-    mark = observed.get.get("mark") or since
-    spark.createDataFrame([(mark,)], "high_water_mark timestamp").coalesce(1).write.mode(
+    mark = newest if newest is not None else None if since is None else run_token
+    spark.createDataFrame([(mark,)], "micros long").select(
+        F.timestamp_micros("micros").alias("high_water_mark")
+    ).coalesce(1).write.mode(
         "overwrite"
     ).parquet(mark_path)
     if not has_files(spark, staged_path):
         return read_staging(spark, staged_path)
-    appended = spark.read.parquet(staged_path).where(F.col("run_since") == run_token)
+    appended = spark.read.schema(f"{STAGED_TABLE_SCHEMA}, run_since long").parquet(staged_path).where(F.col("run_since") == run_token)
     return appended.select(*_staged_schema_columns())
 
 
 def read_high_water_mark(spark: SparkSession, mark_path: str) -> datetime | None:
     """The mark recorded by the last incremental run, or None before the first."""
     try:
-        rows = spark.read.parquet(mark_path).take(1)
+        rows = spark.read.parquet(mark_path).select(F.unix_micros("high_water_mark")).take(1)
     except Exception:  # no mark recorded yet
         return None
-    return rows[0].high_water_mark if rows else None
+    return EPOCH + timedelta(microseconds=rows[0][0]) if rows and rows[0][0] is not None else None
 
 
 def hourly_counts_backfill(parsed: DataFrame, path: str) -> DataFrame:
@@ -173,7 +177,7 @@ def hourly_counts_backfill(parsed: DataFrame, path: str) -> DataFrame:
         .partitionBy("event_date")
         .parquet(path)
     )
-    return parsed.sparkSession.read.parquet(path).select(
+    return parsed.sparkSession.read.schema(series.schema).parquet(path).select(
         "event_date", "hour", "event_type", "event_count"
     )
 

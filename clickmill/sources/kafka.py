@@ -24,6 +24,7 @@ def read_event_stream(
     starting_offsets: str | dict = "earliest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Topic records as a stream with the stored-record columns.
 
@@ -31,7 +32,9 @@ def read_event_stream(
     (see :func:`starting_offsets_json`). Once a query has a checkpoint, its
     saved offsets take precedence, so a restart resumes where it stopped.
     ``min_partitions`` splits topic partitions into more Spark tasks, so
-    decoding uses more cores than the topic has partitions.
+    decoding uses more cores than the topic has partitions. Offsets that the
+    broker no longer holds fail the query, unless ``fail_on_data_loss`` is
+    off: then it goes on without them.
     """
     if isinstance(starting_offsets, dict):
         starting_offsets = json.dumps(starting_offsets)
@@ -40,7 +43,7 @@ def read_event_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

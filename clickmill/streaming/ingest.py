@@ -20,6 +20,7 @@ from clickmill.functions.time import utc_date
 from clickmill.operators.files import clean_lines
 from clickmill.operators.validation import OK, accepted_event_json, judge, reason_detail
 from clickmill.schemas import RAW_EVENTS, RAW_FILE_EVENTS
+from clickmill.sources.tables import has_files
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -108,6 +109,8 @@ def start_file_ingest(
 def read_accepted(spark: SparkSession, sink_path: str, file_source: bool = False) -> DataFrame:
     """The raw table written by an ingest sink (committed files only)."""
     schema = RAW_FILE_EVENTS if file_source else RAW_EVENTS
+    if not has_files(spark, sink_path):  # nothing has arrived yet
+        return spark.createDataFrame([], schema)
     stored = spark.read.parquet(sink_path).where(F.col("outcome") == ACCEPTED)
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -163,8 +166,10 @@ class IngestCounters(StreamingQueryListener):
                     self.batches[progress.batchId] = (int(row["valid_count"]), int(row["invalid_count"]))
                 elif progress.numInputRows > 0 and progress.batchId not in self.batches:
                     pending.append(progress.batchId)
-            if not pending or time.monotonic() > deadline:
+            if not pending:
                 return
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no counts were reported for the batches {pending}")
             time.sleep(0.1)
 
     @property

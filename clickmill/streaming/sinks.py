@@ -3,8 +3,7 @@
 A complete-mode aggregate (or a merged feed) is written by ``foreachBatch``
 into one folder per batch id. A retried batch overwrites its own folder with
 the same content, and a folder only counts once Spark has written its
-``_SUCCESS`` marker, so readers always see one whole result. Older folders
-can be pruned by retention tooling; they are never read once a newer one
+``_SUCCESS`` marker, so readers always see one whole result. Older folders are never read once a newer one
 commits.
 """
 
@@ -55,12 +54,22 @@ def write_epoch(batch: DataFrame, root: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(epoch_path(root, batch_id))
 
 
-def snapshot_writer(root: str, files: int | None = 1):
+def snapshot_writer(root: str, keep: int = 5):
     """A ``foreachBatch`` function that stores each batch's complete result.
 
-    ``files`` caps the number of files per result (results here are small
-    dashboards); ``None`` keeps Spark's partitioning.
+    The result keeps Spark's partitions, so the state behind it is updated by
+    as many tasks. Of the folders written by this function, the last ``keep``
+    stay; folders of earlier runs are left alone.
     """
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch.coalesce(files) if files else batch, root, batch_id)
+        write_epoch(batch, root, batch_id)
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep:
+            spark = batch.sparkSession
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(epoch_path(root, written.pop(0)))
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
     return write

@@ -88,7 +88,7 @@ def event_time(text):
     if zone and zone != "Z":
         sign = 1 if zone[0] == "+" else -1
         hours, minutes = int(zone[1:3]), int(zone[4:6])
-        if hours > 18 or minutes > 59:
+        if hours > 23 or minutes > 59:
             return None
         ts = ts - sign * timedelta(hours=hours, minutes=minutes)
     return ts

@@ -42,11 +42,11 @@ def test_incremental_runs_add_up_to_one_full_run(spark, small_dir, workdir):
     staged_path, mark_path = os.path.join(workdir, "stg"), os.path.join(workdir, "mark")
     first = models.incremental_stage_events(spark, raw.where(raw.ingested_at <= cut), staged_path, mark_path)
     mark = models.read_high_water_mark(spark, mark_path)
-    assert mark == cut
+    assert mark.replace(tzinfo=None) == cut
     second = models.incremental_stage_events(spark, raw, staged_path, mark_path, since=mark)
     assert first.count() + second.count() == staging.stage_events(raw).count()
     assert _rows(models.read_staging(spark, staged_path)) == _rows(staging.stage_events(raw))
-    assert models.read_high_water_mark(spark, mark_path) == times[-1]
+    assert models.read_high_water_mark(spark, mark_path).replace(tzinfo=None) == times[-1]
 
 
 def test_backfill_overwrites_only_its_dates(spark, small_dir, workdir):
