@@ -28,7 +28,7 @@ SCRIPT_STARTS = {
     0xFB00: "latin", 0x20000: "han",
 }
 SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
-CODE_POINTS = 0x32000  # letters lie below, save for rare historic ones
+CODE_POINTS = 0x33000  # all letters lie below; the last one here stands for everything above and is none
 TRIGRAMS = 1 << 16
 CHARACTERS_AT_ONCE = 1_000_000
 UNKNOWN = "und"

@@ -31,19 +31,21 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     """``vec_id, embedding`` of the vectors that can be compared.
 
     Left out are null and all-zero vectors, those with null or non-finite
-    components, rows without an id, and vectors of another than the most
-    common dimension.
+    components, rows without an id, and vectors of another than the given
+    dimension, by default the most common one.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = vectors.select("vec_id", "embedding").where(
         F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     )
-    sizes = whole.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return whole.where(F.size("embedding") == (sizes["size"] if sizes else 0))
+    if dimension is None:
+        sizes = whole.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        dimension = sizes["size"] if sizes else 0
+    return whole.where(F.size("embedding") == dimension)
 
 
 def _nearest(rows: DataFrame, key: str, limit: int) -> DataFrame:
@@ -200,7 +202,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     compared = stored(usable(vectors), "vectors")
     nodes = stored(compared.groupBy("embedding").agg(F.min("vec_id").alias("node")), "nodes").select("node", "embedding")
     n_nodes = nodes.count()
-    asked = usable(queries).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("target")).dropDuplicates(["query_id"])
+    first = nodes.first()
+    asked = usable(queries, len(first["embedding"]) if first else 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("target")).dropDuplicates(["query_id"])
     if n_nodes == 0:
         return asked.select("query_id", F.lit(0).alias("rank"), F.col("query_id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
     pivots = pivots_of(nodes, n_nodes)
@@ -209,8 +212,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     # Back from nodes to the ids that share their vector, at most k + 1 of each.
     ids = compared.join(nodes, "embedding").select("node", "vec_id").distinct()
-    first = Window.partitionBy("node").orderBy("vec_id")
-    ids = ids.withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1).drop("copy")
+    by_id = Window.partitionBy("node").orderBy("vec_id")
+    ids = ids.withColumn("copy", F.row_number().over(by_id)).where(F.col("copy") <= k + 1).drop("copy")
     order = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     return (
         found.join(ids, "node").where("vec_id != query_id").withColumn("rank", F.row_number().over(order))

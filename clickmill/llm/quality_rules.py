@@ -127,20 +127,13 @@ def proven_cutoffs(
     )
 
 
-def judge_documents(
-    documents: DataFrame, labels: DataFrame, stratum: str = "lang",
-    max_false_rejection: float = 0.02, error_level: float = 0.05,
+def _judged(
+    documents: DataFrame, labels: DataFrame, stratum: str, max_false_rejection: float, error_level: float
 ) -> DataFrame:
-    """Counts and verdict of every document, one row per row of ``documents``.
-
-    Returns ``doc_id``, the counts, ``base_failed`` and ``kept``. Documents
-    without a stratum form one of their own. A document labelled more than
-    once counts as bad if any label says so; null labels do not count. With
-    no labels, only the base rules reject.
-    """
+    """Verdicts with ``stratum`` and ``text_hash``, which tell rows that share a ``doc_id`` apart."""
     counted = stored(
-        text_counts(documents.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")).drop("text")
-        .withColumn("base_failed", base_failed()),
+        text_counts(documents.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text"))
+        .withColumn("text_hash", F.xxhash64("text")).drop("text").withColumn("base_failed", base_failed()),
         "document_counts",
     )
     marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
@@ -156,17 +149,41 @@ def judge_documents(
     return (
         counted.join(cutoffs.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left")
         .withColumn("kept", ~F.col("base_failed") & ~rejected)
-        .drop("stratum", "of", "cutoffs")
+        .drop("of", "cutoffs")
     )
 
 
-def keep_passing(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(
+    documents: DataFrame, labels: DataFrame, stratum: str = "lang",
+    max_false_rejection: float = 0.02, error_level: float = 0.05,
+) -> DataFrame:
+    """Counts and verdict of every document, one row per row of ``documents``.
+
+    Returns ``doc_id``, the counts, ``base_failed`` and ``kept``. Documents
+    without a stratum form one of their own. A document labelled more than
+    once counts as bad if any label says so; null labels do not count. With
+    no labels, only the base rules reject.
+    """
+    return _judged(documents, labels, stratum, max_false_rejection, error_level).drop("stratum", "text_hash")
+
+
+def keep_passing(
+    documents: DataFrame, labels: DataFrame, stratum: str = "lang",
+    max_false_rejection: float = 0.02, error_level: float = 0.05,
+) -> DataFrame:
     """The rows of ``documents`` that the rules keep, all columns unchanged.
 
-    Rows with a null ``doc_id`` cannot be matched to a verdict and stay.
+    Rows are matched to their verdict by id, text and stratum, so that a row
+    never goes because another one with its ``doc_id``, or none, was rejected.
     """
-    rejected = judge_documents(documents, labels).where(~F.col("kept")).select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    rejected = _judged(documents, labels, stratum, max_false_rejection, error_level).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("stratum").alias("_stratum")
+    )
+    same = (
+        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+        & F.col(stratum).cast("string").eqNullSafe(F.col("_stratum"))
+    )
+    return documents.join(rejected, same, "left_anti")
 
 
 def document_rules(spark, warehouse):

@@ -205,31 +205,42 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
-    One row per row of ``documents``: ``doc_id``, ``fp`` (signed long) and
-    ``component_id``, the smallest ``doc_id`` that links of at most
+    One row per row of ``documents``: ``doc_id``, ``fp`` (signed long),
+    ``text_hash`` and ``component_id``, the smallest ``doc_id`` that links of at most
     ``max_bits`` differing bits reach. Texts without words, null ones too,
     have fingerprint zero and link like any other. A row without ``doc_id``
     takes its fingerprint's group, null if no other row has that fingerprint
     or one near it. Equal fingerprints are compared once, whatever the number of copies.
     """
-    marked = stored(documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")), "fingerprints")
+    marked = stored(
+        documents.select(
+            "doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp"), F.xxhash64("text").alias("text_hash")
+        ),
+        "fingerprints",
+    )
     distinct = stored(
         marked.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct_fingerprints"
     )
     roots = connected_components(_bucket_links(distinct, max_bits, bucket_rows))
     groups = distinct.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
-    return marked.join(groups, "fp", "left").select("doc_id", "fp", "component_id")
+    return marked.join(groups, "fp", "left").select("doc_id", "fp", "text_hash", "component_id")
 
 
 def keep_first_of_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``documents`` without near duplicates: of each group, the row with the smallest ``doc_id`` stays.
 
-    Rows that repeat that ``doc_id`` are copies of it and go too. Rows
-    without a ``doc_id`` stay.
+    Of rows that repeat both its id and its text, one stays. A row without a
+    ``doc_id`` stays only if no row with one has its fingerprint or one near
+    it; of several such rows with equal fingerprints, one stays.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    alone = F.when(F.col("component_id").isNull(), F.col("fp"))
+    first = groups.groupBy("component_id", alone.alias("alone")).agg(F.min(row).alias("first")).select("first._id", "first._hash")
+    found = documents.withColumn("_text_hash", F.xxhash64("text")).join(
+        first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi"
+    )
+    return found.dropDuplicates(["doc_id", "_text_hash"]).select(*documents.columns)
 
 
 def near_duplicates(spark, warehouse):

@@ -12,6 +12,9 @@ import tiktoken
 #: How the vocabulary's own tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's one added token; its tokenizer finds it inside texts too.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
+
 
 def default_vocabulary() -> str:
     """The byte-level BPE ranks file in the folder that TOKENIZER_DIR names."""
@@ -23,12 +26,12 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     """The tokenizer of a ranks file; each Python worker loads it once."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def token_ids(text: str | None, vocabulary: str, end_id: int = 0) -> np.ndarray:
-    """Ids of the whole text as ordinary text, then ``end_id``; null counts as empty."""
-    ids = encoding(vocabulary).encode_ordinary(text) if text else []
+    """Ids of the whole text, then ``end_id``; null counts as empty."""
+    ids = encoding(vocabulary).encode(text, allowed_special="all") if text else []
     ids.append(end_id)
     return np.array(ids, "<u4")
 

@@ -24,4 +24,5 @@ def test_neighbours_against_comparing_all(spark):
     assert [i for i, _ in found[0]] == [1, 2, 4, 6, 8, 10, 12, 14, 16, 18]
     few = table.where("vec_id < 104 and vec_id > 97")
     assert neighbours.nearest_neighbours(few, few.where("vec_id = 100")).count() == 5
+    assert neighbours.nearest_neighbours(few, table.where("vec_id = 5004")).count() == 0
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0

@@ -25,7 +25,7 @@ def test_a_plan_uses_every_piece_once_and_wastes_little():
 
 def test_packed_pieces_hold_the_tokenizers_ids(documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = {1: None, 2: "", 3: "Some words.", 4: "ünï 😀 " * 900, 5: "x" * 9000, 6: "Some words."}
+    texts = {1: None, 2: "", 3: "Some words.", 4: "ünï 😀 " * 900, 5: "x" * 9000, 6: "Some words.", 7: "a <|endoftext|> b"}
     frame = documents(list(texts.items()) + [(6, "Some words.")])
     rows = packing.pack_documents(frame, capacity=256).collect()
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in texts.items()}

@@ -73,5 +73,8 @@ def test_proven_cutoffs_reject_bad_documents_and_spare_good_ones(spark, document
     kept = {r.doc_id: r.kept for r in quality_rules.judge_documents(documents(rows), marks).collect()}
     assert all(kept[i] == (i % 4 != 0) for i in range(900))
     assert kept[2000] and not kept[2001] and kept[2002]  # no proof for these strata: base rules only
-    assert quality_rules.keep_passing(documents(rows), marks).columns == documents(rows).columns
+    more = [(1, "too short", "en"), (None, "too short", "en"), (None, rows[1][1], "en")]
+    passing = quality_rules.keep_passing(documents(rows + more), marks)
+    assert passing.columns == documents(rows).columns
+    assert sorted(r.doc_id or -1 for r in passing.collect()) == sorted([-1, *(i for i, k in kept.items() if k)])
     assert quality_rules.judge_documents(documents(rows).limit(0), marks.limit(0)).count() == 0

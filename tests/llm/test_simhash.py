@@ -54,5 +54,7 @@ def test_groups_of_documents(spark, documents):
         assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 3), (2, 2), (2, 2), (3, 3), (5, 3), (7, 7), (8, 7), (9, 3)]
     kept = simhash.keep_first_of_group(documents(rows))
     assert kept.columns == documents(rows).columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 2, 3, 7]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [2, 3, 7]
+    more = [(9, "a second text under an id that another text has already"), (None, "without an id and without a copy"), (None, "without an id and without a copy")]
+    assert sorted(r.doc_id or 0 for r in simhash.keep_first_of_group(documents(rows + more)).collect()) == [0, 2, 3, 7, 9]
     assert simhash.near_duplicate_groups(documents(rows).limit(0)).count() == 0

@@ -62,9 +62,9 @@ def test_languages_of_texts_and_spans(documents):
     greek = "ο καιρός είναι καλός και όλοι πάνε στο βουνό"
     rows = [(i, t, lang) for i in range(30) for t, lang in ((english, "en"), (german, "de"), (greek, "el"))]
     model = language_id.fit(documents(rows + [(99, None, "en"), (99, "x", None)]))
-    odd = [(1, english), (2, f"{english}. {german} 12"), (3, None), (4, "12 !"), (5, ""), (6, "βουνό")]
+    odd = [(1, english), (2, f"{english}. {german} 12"), (3, None), (4, "12 !"), (5, ""), (6, "βουνό"), (7, "\U0001F3F4\U000E0067\U000E007F")]
     got = {r.doc_id: r for r in language_id.label_languages(documents(odd), model).collect()}
-    assert [got[i].lang_pred for i in (1, 3, 4, 5, 6)] == ["en", "und", "und", "und", "el"]
+    assert [got[i].lang_pred for i in (1, 3, 4, 5, 6, 7)] == ["en", "und", "und", "und", "el", "und"]
     assert [(s.start, s.end, s.lang) for s in got[2].spans] == [(0, len(english), "en"), (len(english) + 2, len(english) + 2 + len(german), "de")]
     assert language_id.fit(documents(rows).limit(0)) is None
     assert language_id.label_languages(documents(odd), None).where("lang_pred = 'und'").count() == len(odd)
