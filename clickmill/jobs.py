@@ -4,12 +4,14 @@
 ``event_messages``, ``event_files``, ``group_offsets``, each as
 ``<name>.parquet``). Every job returns a DataFrame; jobs that write tables or
 keep streaming state put them in a fresh folder under the session's
-``spark.checkpoint.dir`` and return what they wrote.
+``spark.checkpoint.dir`` and return what they wrote. With ``target``, a
+lasting folder, the next run goes on where the last one stopped.
 
 Run one from the command line::
 
     python -m clickmill.jobs conversion_funnel /data/warehouse --show 20
     python -m clickmill.jobs hourly_event_counts /data/warehouse --as-of 2026-03-20T12:00:00+00:00
+    python -m clickmill.jobs ingest_to_mart /data/warehouse --target /data/store --brokers host:9092 --every "1 minute"
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import session
 from clickmill.operators import files as landed
-from clickmill.operators import funnel, latency, metrics, offsets, quality, staging, validation
-from clickmill.plans import dashboard, ingest, models, raw_table
+from clickmill.operators import customers, funnel, latency, metrics, offsets, quality, staging, validation
+from clickmill.plans import dashboard, flow, history, ingest, models, raw_table, typed_reports
+from clickmill.schemas import INGEST_GROUP
 from clickmill.sources import kafka
 from clickmill.sources.tables import read_table, spread, stream_table
 from clickmill.streaming import ingest as stream_ingest
@@ -49,6 +52,12 @@ def _staged(spark, warehouse, *columns: str) -> DataFrame:
     return staging.stage_events(_read(spark, warehouse, "raw_events"), columns=columns or None)
 
 
+def _records(spark, warehouse, brokers: str | None) -> DataFrame:
+    """Topic records as a stream: from ``brokers``, or else from the stored table."""
+    session.configure(spark)
+    return kafka.read_event_stream(spark, brokers) if brokers else stream_table(spark, warehouse, "event_messages")
+
+
 # Typed events and staging
 
 
@@ -172,6 +181,11 @@ def hourly_event_counts(spark, warehouse, as_of=None):
     return metrics.hourly_event_counts(_parsed(spark, warehouse, "event_at", "event_type"), as_of)
 
 
+def hourly_series(spark, warehouse, as_of="2026-03-19 12:30:00"):
+    """The hourly counts up to ``as_of`` as one ordered line per event type."""
+    return metrics.hourly_series(hourly_event_counts(spark, warehouse, as_of))
+
+
 def sku_orders_revenue(spark, warehouse):
     """Order events and revenue per SKU over every stored row."""
     return metrics.sku_orders_revenue(_parsed(spark, warehouse, "sku", "price", "event_type"))
@@ -243,6 +257,26 @@ def future_dated_events(spark, warehouse):
     return metrics.future_dated_events(_parsed(spark, warehouse, "src_partition", "src_offset", "user_id", "event_type", "event_at", "ingested_at"))
 
 
+def broken_sessions(spark, warehouse):
+    """Sessions that lack a step, or change SKU or price."""
+    return customers.broken_sessions(_staged(spark, warehouse, "user_id", "session_id", "event_type", "sku", "price"))
+
+
+def cohort_retention(spark, warehouse):
+    """Share of the users first seen on a date who are active on each later day."""
+    return customers.cohort_retention(_staged(spark, warehouse, "user_id", "event_at"))
+
+
+def bought_together(spark, warehouse):
+    """SKUs that the same users ordered, with their lift."""
+    return customers.bought_together(_staged(spark, warehouse, "user_id", "event_type", "sku"))
+
+
+def campaign_revenue(spark, warehouse):
+    """Orders and revenue per campaign source that last brought the customer."""
+    return customers.campaign_revenue(staging.stage_with_payload(_read(spark, warehouse, "raw_events")))
+
+
 def dashboard_snapshot(spark, warehouse, as_of=None):
     """The dashboard's five results from one consistent read, as (section, item, error) rows."""
     try:
@@ -316,6 +350,29 @@ def dedupe_raw_events(spark, warehouse):
     return raw_table.write_deduplicated(raw, session.scratch_path(spark, "raw_events_deduplicated"))
 
 
+def erase_user_events(spark, warehouse, user_ids=("usr_1000",), target=None):
+    """The raw table without the given users' events; staging and mart are rebuilt from it."""
+    raw = _read(spark, warehouse, "raw_events")
+    return history.erase_user_events(spark, raw, user_ids, target or session.scratch_path(spark, "erasure"))
+
+
+def audit_ingest_losses(spark, warehouse, target=None):
+    """What became of each topic partition's records; lost ones are written for another ingest."""
+    return history.audit_ingest_losses(
+        _read(spark, warehouse, "raw_events", decodes=False), _read(spark, warehouse, "event_messages"),
+        _read(spark, warehouse, "group_offsets", decodes=False), INGEST_GROUP,
+        target or session.scratch_path(spark, "recovery"),
+    )
+
+
+def unify_event_history(spark, warehouse, target=None):
+    """Stored, topic and uploaded events as one typed table without replays."""
+    return history.unify_event_history(
+        _read(spark, warehouse, "raw_events"), _read(spark, warehouse, "event_messages"),
+        _read(spark, warehouse, "event_files"), target or session.scratch_path(spark, "event_history"),
+    )
+
+
 def upsert_raw_events(spark, warehouse):
     """The raw table merged with the topic: each source position stored at most once more."""
     return raw_table.upsert_raw_events(
@@ -345,16 +402,24 @@ def dq_report(spark, warehouse):
     return models.write_dq_report(_staged(spark, warehouse), session.scratch_path(spark, "data_tests"))
 
 
-def refresh_models(spark, warehouse):
+def staged_reports_from_table(spark, warehouse, target=None):
+    """Store staged events by date, then report funnel and revenue from that table."""
+    path = target or session.scratch_path(spark, "staged_events")
+    models.write_staging(_staged(spark, warehouse), path)
+    return typed_reports.funnel_and_revenue(models.read_staging(spark, path))
+
+
+def refresh_models(spark, warehouse, target=None):
     """Rebuild staging, overwrite the mart, run the data tests; returns the mart."""
     raw = _read(spark, warehouse, "raw_events")
-    return models.refresh_models(spark, raw, session.scratch_path(spark, "models"))
+    return models.refresh_models(spark, raw, target or session.scratch_path(spark, "models"))
 
 
-def incremental_stage_events(spark, warehouse, since=None):
-    """Stage raw rows stored after ``since`` (all on a first run) and append them."""
+def incremental_stage_events(spark, warehouse, since=None, target=None):
+    """Stage raw rows stored after ``since``, by default after the last run on ``target``, and append them."""
     raw = _read(spark, warehouse, "raw_events")
-    root = session.scratch_path(spark, "incremental_staging")
+    root = target or session.scratch_path(spark, "incremental_staging")
+    since = since or models.read_high_water_mark(spark, os.path.join(root, "high_water_mark"))
     return models.incremental_stage_events(
         spark, raw, os.path.join(root, "stg_events"), os.path.join(root, "high_water_mark"), since
     )
@@ -370,14 +435,18 @@ def hourly_counts_backfill(spark, warehouse):
 # Ingest jobs
 
 
-def ingest_event_stream(spark, warehouse):
+def ingest_to_mart(spark, warehouse, target=None, brokers=None, every=None):
+    """Ingest new topic records into a lasting store and refresh its staging, mart and data tests."""
+    store = target or session.scratch_path(spark, "store")
+    return flow.ingest_to_mart(spark, _records(spark, warehouse, brokers), store, every)
+
+
+def ingest_event_stream(spark, warehouse, target=None, brokers=None):
     """Stream topic records into the raw table, quarantining rejects; returns the stored rows."""
-    session.configure(spark)
-    root = session.scratch_path(spark, "ingest")
+    records = _records(spark, warehouse, brokers)
+    root = target or session.scratch_path(spark, "ingest")
     sink = os.path.join(root, "events")
-    stream_ingest.run_record_ingest(
-        spark, stream_table(spark, warehouse, "event_messages"), sink, os.path.join(root, "_checkpoint"),
-    )
+    stream_ingest.run_record_ingest(spark, records, sink, os.path.join(root, "_checkpoint"))
     return stream_ingest.read_accepted(spark, sink)
 
 
@@ -394,10 +463,10 @@ def stream_ingest_counts(spark, warehouse):
     )
 
 
-def ingest_landed_files(spark, warehouse):
+def ingest_landed_files(spark, warehouse, target=None):
     """Stream uploaded lines into the raw table, quarantining rejects; returns the stored rows."""
     session.configure(spark)
-    root = session.scratch_path(spark, "file_ingest")
+    root = target or session.scratch_path(spark, "file_ingest")
     sink = os.path.join(root, "events")
     stream_ingest.run_file_ingest(
         spark, stream_table(spark, warehouse, "event_files"), sink, os.path.join(root, "_checkpoint"),
@@ -489,6 +558,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--as-of", help="UTC time for the 24-hour look-back (jobs that take as_of)")
     parser.add_argument("--since", help="UTC high-water mark (jobs that take since)")
+    parser.add_argument("--target", help="lasting folder for what the job writes (jobs that take target)")
+    parser.add_argument("--brokers", help="read the topic from these brokers (jobs that take brokers)")
+    parser.add_argument("--every", help="go on at this pace until stopped, such as '1 minute' (jobs that take every)")
     args = parser.parse_args(argv)
     spark = session.build_session(f"clickmill-{args.job}")
     job = globals()[args.job]
@@ -498,6 +570,7 @@ def main(argv: list[str] | None = None) -> None:
         options["as_of"] = datetime.fromisoformat(args.as_of)
     if args.since and "since" in params:
         options["since"] = datetime.fromisoformat(args.since)
+    options |= {name: value for name in ("target", "brokers", "every") if (value := getattr(args, name)) and name in params}
     job(spark, args.warehouse, **options).show(args.show, truncate=False)
 
 

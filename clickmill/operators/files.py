@@ -19,10 +19,14 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, keep_object: bool = False, with_messages: bool = False) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, keep_object: bool = False, with_messages: bool = False, with_event_time: bool = False
+) -> DataFrame:
     """Non-blank lines with decoded fields, ``reason`` and ``is_valid``; blank lines dropped."""
     cleaned = clean_lines(lines).where(~F.col("is_blank"))
-    return judge(cleaned, "text", keep_object=keep_object, with_messages=with_messages)
+    return judge(
+        cleaned, "text", keep_object=keep_object, with_messages=with_messages, with_event_time=with_event_time
+    )
 
 
 def accepted_lines(lines: DataFrame, ingested_at=None) -> DataFrame:

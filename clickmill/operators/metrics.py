@@ -59,6 +59,14 @@ def hourly_event_counts(parsed: DataFrame, as_of=None) -> DataFrame:
     return hourly_counts(recent)
 
 
+def hourly_series(counts: DataFrame) -> DataFrame:
+    """Hourly event counts as one line per type: its hours in order, and their counts."""
+    points = F.array_sort(F.collect_list(F.struct("hour", "event_count")))
+    return counts.groupBy("event_type").agg(points.alias("points")).select(
+        "event_type", F.col("points.hour").alias("hours"), F.col("points.event_count").alias("event_counts")
+    )
+
+
 def hourly_counts(parsed: DataFrame) -> DataFrame:
     """Rows per (UTC hour of event time, event type); NULL type is its own group."""
     return (

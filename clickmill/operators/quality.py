@@ -221,7 +221,7 @@ def offset_coverage(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_raw_events(raw: DataFrame) -> DataFrame:
-    """The raw table with one row per source position (earliest ingest wins).
+    """The raw table with one row per source position (earliest ingest wins, then the least payload).
 
     Rows without a position are all kept, exact repeats included: content is
     never used to de-duplicate. Replays are a small share of the table, so
@@ -238,7 +238,7 @@ def dedupe_raw_events(raw: DataFrame) -> DataFrame:
     once = repeated.filter(positioned, "left_anti")
     replayed = repeated.filter(positioned, "left_semi")
     earliest = replayed.groupBy(*keys).agg(
-        F.min_by(F.struct("event_json", "ingested_at"), F.col("ingested_at")).alias("_row")
+        F.min(F.struct("ingested_at", "event_json")).alias("_row")
     ).select("_row.event_json", "_row.ingested_at", *keys)
     unpositioned = raw.where(F.col("src_partition").isNull() | F.col("src_offset").isNull())
     columns = ["event_json", "ingested_at", *keys]

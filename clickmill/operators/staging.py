@@ -85,6 +85,11 @@ def stage_events(raw: DataFrame, columns: tuple[str, ...] | None = None) -> Data
     return staging_filter(parsed).select(*[c for c in STAGED_EVENT_COLUMNS if c in wanted])
 
 
+def stage_with_payload(raw: DataFrame) -> DataFrame:
+    """Staged events that keep ``payload_object``, for reports on keys beyond the required ones."""
+    return staging_filter(decode_payload(raw, "event_json", keep_object=True, with_event_time=True))
+
+
 def encode_events(raw: DataFrame) -> DataFrame:
     """Serialise stored events back to the six-key wire form, nulls written out.
 
