@@ -234,13 +234,13 @@ def keep_first_of_group(documents: DataFrame, shingle_words: int = 4, max_bits:
     it; of several such rows with equal fingerprints, one stays.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     alone = F.when(F.col("component_id").isNull(), F.col("fp"))
-    first = groups.groupBy("component_id", alone.alias("alone")).agg(F.min(row).alias("first")).select("first._id", "first._hash")
-    found = documents.withColumn("_text_hash", F.xxhash64("text")).join(
-        first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi"
-    )
-    return found.dropDuplicates(["doc_id", "_text_hash"]).select(*documents.columns)
+    text_hash = F.coalesce("text_hash", F.lit(0)).alias("text_hash")  # never null; gives both keys the same type
+    order = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", text_hash).alias("_row"))
+    first = groups.groupBy("component_id", alone).agg(F.min(order).alias("first")).select("first._row")
+    # One key for the join and for dropping repeats, so that the texts are shuffled once.
+    found = documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(first, "_row", "left_semi")
+    return found.dropDuplicates(["_row"]).select(*documents.columns)
 
 
 def near_duplicates(spark, warehouse):
