@@ -30,16 +30,14 @@ from clickmill.operators import customers, funnel, latency, metrics, offsets, qu
 from clickmill.plans import dashboard, flow, history, ingest, models, raw_table, typed_reports
 from clickmill.schemas import INGEST_GROUP
 from clickmill.sources import kafka
-from clickmill.sources.tables import read_table, spread, stream_table
+from clickmill.sources.tables import read_table, stream_table
 from clickmill.streaming import ingest as stream_ingest
 from clickmill.streaming import live
 
 
-def _read(spark: SparkSession, warehouse: str, name: str, decodes: bool = True) -> DataFrame:
-    """A stored table; spread over the session's cores when the job decodes its payloads."""
+def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     session.configure(spark)
-    table = read_table(spark, warehouse, name)
-    return spread(table) if decodes else table
+    return read_table(spark, warehouse, name)
 
 
 def _parsed(spark, warehouse, *columns: str) -> DataFrame:
@@ -204,12 +202,12 @@ def top_skus_display(spark, warehouse):
 
 def recent_events(spark, warehouse):
     """The 20 most recently stored events."""
-    return metrics.recent_events(_read(spark, warehouse, "raw_events", decodes=False))
+    return metrics.recent_events(_read(spark, warehouse, "raw_events"))
 
 
 def total_events(spark, warehouse):
     """All stored rows."""
-    return metrics.total_events(_read(spark, warehouse, "raw_events", decodes=False))
+    return metrics.total_events(_read(spark, warehouse, "raw_events"))
 
 
 def daily_sales_summary(spark, warehouse):
@@ -296,7 +294,7 @@ def ingest_latency_by_hour(spark, warehouse):
 
 def ingest_outages(spark, warehouse):
     """Stretches of more than an hour in which nothing was stored from a topic partition."""
-    return latency.ingest_outages(_read(spark, warehouse, "raw_events", decodes=False))
+    return latency.ingest_outages(_read(spark, warehouse, "raw_events"))
 
 
 def ingest_latency_percentiles(spark, warehouse):
@@ -311,18 +309,18 @@ def extra_key_inventory(spark, warehouse):
 
 def duplicate_payloads(spark, warehouse):
     """Payloads published more than once."""
-    return quality.duplicate_payloads(_read(spark, warehouse, "event_messages", decodes=False))
+    return quality.duplicate_payloads(_read(spark, warehouse, "event_messages"))
 
 
 def committed_positions(spark, warehouse):
     """Current position of every consumer group on every topic partition."""
-    return offsets.committed_positions(_read(spark, warehouse, "group_offsets", decodes=False))
+    return offsets.committed_positions(_read(spark, warehouse, "group_offsets"))
 
 
 def consumer_lag(spark, warehouse):
     """Lag of every consumer group behind the retained events topic."""
     return offsets.consumer_lag(
-        _read(spark, warehouse, "group_offsets", decodes=False), _read(spark, warehouse, "event_messages", decodes=False)
+        _read(spark, warehouse, "group_offsets"), _read(spark, warehouse, "event_messages")
     )
 
 
@@ -331,12 +329,12 @@ def consumer_lag(spark, warehouse):
 
 def replay_duplicates(spark, warehouse):
     """Source positions stored more than once."""
-    return quality.replay_duplicates(_read(spark, warehouse, "raw_events", decodes=False))
+    return quality.replay_duplicates(_read(spark, warehouse, "raw_events"))
 
 
 def offset_coverage(spark, warehouse):
     """Stored offset range and gaps per partition."""
-    return quality.offset_coverage(_read(spark, warehouse, "raw_events", decodes=False))
+    return quality.offset_coverage(_read(spark, warehouse, "raw_events"))
 
 
 def suspect_key_variants(spark, warehouse):
@@ -346,7 +344,7 @@ def suspect_key_variants(spark, warehouse):
 
 def dedupe_raw_events(spark, warehouse):
     """The raw table without replay copies, written to a new table."""
-    raw = _read(spark, warehouse, "raw_events", decodes=False)
+    raw = _read(spark, warehouse, "raw_events")
     return raw_table.write_deduplicated(raw, session.scratch_path(spark, "raw_events_deduplicated"))
 
 
@@ -359,8 +357,8 @@ def erase_user_events(spark, warehouse, user_ids=("usr_1000",), target=None):
 def audit_ingest_losses(spark, warehouse, target=None):
     """What became of each topic partition's records; lost ones are written for another ingest."""
     return history.audit_ingest_losses(
-        _read(spark, warehouse, "raw_events", decodes=False), _read(spark, warehouse, "event_messages"),
-        _read(spark, warehouse, "group_offsets", decodes=False), INGEST_GROUP,
+        _read(spark, warehouse, "raw_events"), _read(spark, warehouse, "event_messages"),
+        _read(spark, warehouse, "group_offsets"), INGEST_GROUP,
         target or session.scratch_path(spark, "recovery"),
     )
 
@@ -377,7 +375,7 @@ def upsert_raw_events(spark, warehouse):
     """The raw table merged with the topic: each source position stored at most once more."""
     return raw_table.upsert_raw_events(
         spark,
-        _read(spark, warehouse, "raw_events", decodes=False),
+        _read(spark, warehouse, "raw_events"),
         _read(spark, warehouse, "event_messages"),
         session.scratch_path(spark, "raw_events_additions"),
     )
@@ -388,8 +386,7 @@ def upsert_raw_events(spark, warehouse):
 
 def dq_not_null(spark, warehouse):
     """Null counts of the ten not-null tests."""
-    staged = _staged(spark, warehouse)
-    return quality.dq_not_null(staged, funnel.conversion_funnel(staged))
+    return quality.dq_not_null(_staged(spark, warehouse))
 
 
 def dq_accepted_values(spark, warehouse):
@@ -485,9 +482,8 @@ def resume_ingest_from_offsets(spark, warehouse):
     return ingest.resume_ingest_from_offsets(
         spark,
         _read(spark, warehouse, "event_messages"),
-        _read(spark, warehouse, "group_offsets", decodes=False),
-        raw_path=os.path.join(root, "raw_events"),
-        quarantine_path=os.path.join(root, "quarantine"),
+        _read(spark, warehouse, "group_offsets"),
+        events_path=os.path.join(root, "events"),
         commit_log_path=os.path.join(root, "group_offsets"),
     )
 
@@ -540,12 +536,12 @@ def stream_daily_active_users(spark, warehouse):
     return _live(spark, warehouse, "daily_active_users")
 
 
-def live_dashboard_refresh(spark, warehouse):
-    """Refresh every live dashboard metric once, together; returns (section, item) rows."""
+def live_dashboard_refresh(spark, warehouse, target=None, every=None):
+    """Refresh every live dashboard metric, once or at a pace; returns (section, item) rows."""
     session.configure(spark)
-    root = session.scratch_path(spark, "live_dashboard")
+    root = target or session.scratch_path(spark, "live_dashboard")
     started = live.start_live_dashboard(
-        spark, stream_table(spark, warehouse, "raw_events"), root, trigger="once",
+        spark, stream_table(spark, warehouse, "raw_events"), root, trigger=every or "once",
     )
     started.await_all()
     return live.live_dashboard_rows(spark, root)

@@ -42,20 +42,31 @@ def _totals(journey: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return journey.agg(*sums)
 
 
+def totals_per_type() -> list[Column]:
+    """The three user totals over rows that are distinct by user and type; NULL without rows."""
+    names = ("total_visitors", "total_adds", "total_purchases")
+    return [
+        F.when(F.count(F.lit(1)) > 0, F.count_if(F.col("event_type") == t)).alias(name)
+        for (t, _), name in zip(STEPS, names)
+    ]
+
+
+def mart_rates() -> list[Column]:
+    """The mart's step rates over the three user totals."""
+    return [
+        pct(F.col("total_adds"), F.col("total_visitors")).alias("page_to_cart_pct"),
+        pct(F.col("total_purchases"), F.col("total_adds")).alias("cart_to_order_pct"),
+        pct(F.col("total_purchases"), F.col("total_visitors")).alias("overall_conversion_pct"),
+    ]
+
+
 def conversion_funnel(staged: DataFrame) -> DataFrame:
     """The funnel mart over staged events: three user totals and step rates.
 
     No staged events gives one row with every column NULL.
     """
     totals = _totals(user_journey(staged.select("user_id", "event_type")))
-    return totals.select(
-        "total_visitors",
-        "total_adds",
-        "total_purchases",
-        pct(F.col("total_adds"), F.col("total_visitors")).alias("page_to_cart_pct"),
-        pct(F.col("total_purchases"), F.col("total_adds")).alias("cart_to_order_pct"),
-        pct(F.col("total_purchases"), F.col("total_visitors")).alias("overall_conversion_pct"),
-    )
+    return totals.select("total_visitors", "total_adds", "total_purchases", *mart_rates())
 
 
 def _dashboard_funnel_columns() -> list[Column]:

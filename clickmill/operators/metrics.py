@@ -197,7 +197,8 @@ def abandoned_carts(staged: DataFrame) -> DataFrame:
     aggregation de-duplicates it before the shuffle.
     """
     is_add = F.col("event_type") == ADD_TO_CART
-    per_user = staged.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    steps = staged.where(F.col("user_id").isNotNull() & F.col("event_type").isin(ADD_TO_CART, ORDER_PLACED))
+    per_user = steps.groupBy("user_id").agg(
         F.count_if(is_add).alias("adds"),
         F.count_if(F.col("event_type") == ORDER_PLACED).alias("_orders"),
         F.max(F.when(is_add, F.col("event_at"))).alias("last_add_at"),

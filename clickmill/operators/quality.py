@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.json import REQUIRED_KEYS, object_keys, parse_object
-from clickmill.operators.joins import join_key_set, key_set
+from clickmill.functions.json import REQUIRED_KEYS, decode_payload, object_keys
+from clickmill.operators import funnel
 from clickmill.schemas import EVENT_TYPES
+from clickmill.session import stored
 
 STAGING_MODEL = "stg_events"
 MART_MODEL = "fct_conversion_funnel"
@@ -47,24 +48,49 @@ STAGING_NOT_NULL = ("user_id", "session_id", "event_type", "sku", "price", "even
 MART_NOT_NULL = ("total_visitors", "total_adds", "total_purchases", "overall_conversion_pct")
 
 
-def _unpivot_counts(counts: DataFrame, model: str, columns: tuple[str, ...]) -> DataFrame:
-    rows = F.array(*[
-        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                 F.col(c).cast("long").alias("null_rows"))
-        for c in columns
-    ])
-    return counts.select(F.inline(rows))
+def _failures(model: str, test: str, counts: dict[str, Column]) -> list[Column]:
+    return [
+        F.struct(F.lit(model).alias("model"), F.lit(name).alias("column_name"), F.lit(test).alias("test"),
+                 F.coalesce(count, F.lit(0)).cast("long").alias("failures"))
+        for name, count in counts.items()
+    ]
 
 
-def dq_not_null(staged: DataFrame, mart: DataFrame) -> DataFrame:
-    """Null counts for the ten not-null tests: six staging and four mart columns.
+def data_tests(staged: DataFrame, mart: DataFrame | None = None) -> DataFrame:
+    """The eleven declared tests: ``model, column_name, test, failures``.
 
-    Each model is scanned once: all six staging counts are one aggregate.
+    Ten columns must not be null; the accepted-values test counts distinct
+    unknown event types. ``mart`` is the stored funnel mart. Without it, the
+    mart that ``staged`` gives is tested. Staging is read once: a first
+    aggregate per user and type feeds the null counts and the mart alike.
     """
-    staging_counts = staged.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in STAGING_NOT_NULL])
-    mart_counts = mart.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in MART_NOT_NULL])
-    return _unpivot_counts(staging_counts, STAGING_MODEL, STAGING_NOT_NULL).unionByName(
-        _unpivot_counts(mart_counts, MART_MODEL, MART_NOT_NULL)
+    keys = ("user_id", "event_type")
+    per_type = staged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in STAGING_NOT_NULL if c not in keys],
+    )
+    unknown = F.when(~F.col("event_type").isin(*EVENT_TYPES), F.col("event_type"))
+    counts = per_type.agg(
+        *[F.sum(F.when(F.col(c).isNull(), F.col("rows")) if c in keys else F.col(c)).alias(f"null_{c}")
+          for c in STAGING_NOT_NULL],
+        F.count_distinct(unknown).alias("unknown_types"),
+        *funnel.totals_per_type(),
+    )
+    tests = _failures(STAGING_MODEL, "not_null", {c: F.col(f"null_{c}") for c in STAGING_NOT_NULL})
+    tests += _failures(STAGING_MODEL, "accepted_values", {"event_type": F.col("unknown_types")})
+    if mart is None:
+        counts = counts.select("*", *funnel.mart_rates())
+        tests += _failures(MART_MODEL, "not_null", {c: F.col(c).isNull().cast("long") for c in MART_NOT_NULL})
+        return counts.select(F.inline(F.array(*tests)))
+    nulls = mart.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in MART_NOT_NULL])
+    mart_tests = _failures(MART_MODEL, "not_null", {c: F.col(c) for c in MART_NOT_NULL})
+    return counts.select(F.inline(F.array(*tests))).unionByName(nulls.select(F.inline(F.array(*mart_tests))))
+
+
+def dq_not_null(staged: DataFrame, mart: DataFrame | None = None) -> DataFrame:
+    """Null counts for the ten not-null tests: six staging and four mart columns."""
+    return data_tests(staged, mart).where(F.col("test") == "not_null").select(
+        "model", "column_name", F.col("failures").alias("null_rows")
     )
 
 
@@ -74,21 +100,9 @@ def dq_accepted_values(parsed: DataFrame, accepted: tuple[str, ...] = EVENT_TYPE
     return bad.groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def dq_report(staged: DataFrame, mart: DataFrame) -> DataFrame:
-    """The eleven declared tests with failure counts and pass/fail.
-
-    The accepted-values test counts distinct failing values over staging.
-    """
-    not_null = dq_not_null(staged, mart).select(
-        "model", "column_name", F.lit("not_null").alias("test"), F.col("null_rows").alias("failures")
-    )
-    accepted = dq_accepted_values(staged).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(STAGING_MODEL).alias("model"),
-        F.lit("event_type").alias("column_name"),
-        F.lit("accepted_values").alias("test"),
-        F.col("failures"),
-    )
-    return not_null.unionByName(accepted).withColumn("passed", F.col("failures") == 0)
+def dq_report(staged: DataFrame, mart: DataFrame | None = None) -> DataFrame:
+    """The eleven declared tests with failure counts and pass/fail."""
+    return data_tests(staged, mart).withColumn("passed", F.col("failures") == 0)
 
 
 def suspect_key_variants(parsed: DataFrame) -> DataFrame:
@@ -124,9 +138,7 @@ def extra_key_inventory(messages: DataFrame) -> DataFrame:
     Each record contributes its distinct extra keys once; the aggregate by key
     name has one partial row per key per task.
     """
-    objects = messages.select("published_at", "value").where(
-        parse_object(F.col("value")).isNotNull()
-    )
+    objects = decode_payload(messages.select("published_at", "value"), fields=()).where("decoded")
     keys = objects.select(
         "published_at",
         F.explode(F.array_except(object_keys(F.col("value")),
@@ -157,7 +169,7 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         .where(F.col("_c") >= 2)
         .select("_h", "_n")
     )
-    candidates = join_key_set(valued.select("*", *fingerprint), repeated, ["_h", "_n"], "left_semi")
+    candidates = valued.select("*", *fingerprint).join(stored(repeated, "repeated_payloads"), ["_h", "_n"], "left_semi")
     grouped = candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("published_at").alias("first_published_at"),
@@ -176,22 +188,17 @@ def replay_duplicates(raw: DataFrame) -> DataFrame:
     Positions are counted on the narrow key columns first; payload texts are
     compared only for the few positions stored twice or more.
     """
+    keys = ["src_partition", "src_offset"]
     positioned = _positioned(raw)
-    repeated = positioned.groupBy("src_partition", "src_offset").agg(
+    repeated = stored(positioned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
-    ).where(F.col("copies") >= 2)
-    payloads = join_key_set(
-        positioned.select("src_partition", "src_offset", "event_json"),
-        repeated, ["src_partition", "src_offset"], "left_semi",
-    ).groupBy("src_partition", "src_offset").agg(
+    ).where(F.col("copies") >= 2), "repeated_positions")
+    payloads = positioned.select(*keys, "event_json").join(repeated, keys, "left_semi").groupBy(*keys).agg(
         F.count_distinct("event_json").alias("distinct_payloads")
     )
-    return repeated.join(payloads, ["src_partition", "src_offset"], "inner").select(
-        "src_partition", "src_offset", "copies", "first_ingested_at", "last_ingested_at",
-        "distinct_payloads",
-    )
+    return repeated.join(payloads, keys).select(*repeated.columns, "distinct_payloads")
 
 
 def offset_coverage(raw: DataFrame) -> DataFrame:
@@ -230,16 +237,13 @@ def dedupe_raw_events(raw: DataFrame) -> DataFrame:
     repeated positions' rows are shuffled to pick the earliest copy.
     """
     keys = ["src_partition", "src_offset"]
-    positioned = _positioned(raw)
-    repeated = key_set(
-        positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") >= 2),
-        keys,
+    columns = ["event_json", "ingested_at", *keys]
+    repeated = stored(
+        _positioned(raw).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2).select(*keys),
+        "repeated_positions",
     )
-    once = repeated.filter(positioned, "left_anti")
-    replayed = repeated.filter(positioned, "left_semi")
-    earliest = replayed.groupBy(*keys).agg(
+    others = raw.select(*columns).join(repeated, keys, "left_anti")  # rows without a position match no key
+    earliest = raw.join(repeated, keys, "left_semi").groupBy(*keys).agg(
         F.min(F.struct("ingested_at", "event_json")).alias("_row")
     ).select("_row.event_json", "_row.ingested_at", *keys)
-    unpositioned = raw.where(F.col("src_partition").isNull() | F.col("src_offset").isNull())
-    columns = ["event_json", "ingested_at", *keys]
-    return once.select(*columns).unionByName(earliest).unionByName(unpositioned.select(*columns))
+    return others.select(*columns).unionByName(earliest)

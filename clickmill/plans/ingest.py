@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.offsets import group_positions
-from clickmill.operators.validation import OK, accepted_event_json, judge, quarantine_rejects, reason_detail
+from clickmill.operators.validation import judge, quarantine_rejects
 from clickmill.plans.raw_table import stored_positions_in_range
-from clickmill.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP, RAW_EVENTS
+from clickmill.schemas import EVENTS_TOPIC, GROUP_OFFSETS, INGEST_GROUP
 from clickmill.sources.tables import has_files
+from clickmill.streaming.ingest import outcome_columns, read_accepted
 
 
 def write_quarantine(messages: DataFrame, path: str) -> DataFrame:
@@ -38,8 +39,7 @@ def resume_ingest_from_offsets(
     spark: SparkSession,
     messages: DataFrame,
     commits: DataFrame,
-    raw_path: str,
-    quarantine_path: str,
+    events_path: str,
     commit_log_path: str,
     group_id: str = INGEST_GROUP,
     topic: str = EVENTS_TOPIC,
@@ -48,47 +48,32 @@ def resume_ingest_from_offsets(
 
     1. start positions come from the commit log (latest commit per partition,
        a rewind included);
-    2. accepted records are appended to the raw table and rejected ones to the
-       quarantine table, both stamped with this run's time;
-    3. after both writes, the next offset of every partition read is
+    2. accepted and rejected records are appended by one write to the store at
+       ``events_path``, which is laid out like that of the streaming ingest;
+    3. after that write, the next offset of every partition read is
        appended to the commit log.
     """
-    run_at = datetime.now(timezone.utc)
-    stamp = F.lit(run_at).cast("timestamp")
-    pending = records_from_positions(messages, commits, group_id, topic)
-    if has_files(spark, raw_path):
+    stamp = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    records = records_from_positions(messages, commits, group_id, topic)
+    pending = records
+    if has_files(spark, events_path):
         # A retry after a failure between storing and committing must not
         # store the same positions again.
-        stored = stored_positions_in_range(spark.read.schema(RAW_EVENTS).parquet(raw_path), messages)
-        pending = pending.join(stored, ["src_partition", "src_offset"], "left_anti")
-    judged = judge(pending, "value", keep_object=True, with_messages=True).persist()
-    try:
-        accepted = judged.where(F.col("reason") == OK)
-        accepted_records_df = accepted.select(
-            accepted_event_json(F.col("value")).alias("event_json"), stamp.alias("ingested_at"),
-            "src_partition", "src_offset",
-        )
-        accepted_records_df.write.mode("append").parquet(raw_path)
-        judged.where(F.col("reason") != OK).select(
-            "src_partition", "src_offset", "published_at", F.col("value").alias("payload"),
-            "reason", reason_detail(F.col("value")).alias("detail"),
-            stamp.alias("quarantined_at"),
-        ).write.mode("append").parquet(quarantine_path)
-        next_offsets = judged.groupBy("src_partition").agg(
-            (F.max("src_offset") + 1).alias("committed_offset")
-        ).select(
-            F.lit(group_id).alias("group_id"),
-            F.lit(topic).alias("topic"),
-            "src_partition",
-            "committed_offset",
-            stamp.alias("committed_at"),
-            F.lit("clickmill resume").alias("commit_metadata"),
-        )
-        next_offsets.write.mode("append").parquet(commit_log_path)
-    finally:
-        judged.unpersist()
-    stored_now = spark.read.schema(RAW_EVENTS).parquet(raw_path)
-    return stored_now.where(F.col("ingested_at") == stamp)
+        kept = spark.read.schema("src_partition int, src_offset long").parquet(events_path)
+        pending = records.join(stored_positions_in_range(kept, messages), ["src_partition", "src_offset"], "left_anti")
+    judged = judge(pending, "value", keep_object=True, with_messages=True)
+    judged.select(*outcome_columns("value", ["src_partition", "src_offset"], "published_at", stamp)).write.mode(
+        "append"
+    ).partitionBy("outcome", "ingest_date").parquet(events_path)
+    records.groupBy("src_partition").agg((F.max("src_offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"),
+        F.lit(topic).alias("topic"),
+        "src_partition",
+        "committed_offset",
+        stamp.alias("committed_at"),
+        F.lit("clickmill resume").alias("commit_metadata"),
+    ).write.mode("append").parquet(commit_log_path)
+    return read_accepted(spark, events_path).where(F.col("ingested_at") == stamp)
 
 
 def read_commit_log(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,19 +86,8 @@ def refresh_models(spark: SparkSession, raw: DataFrame, models_root: str) -> Dat
 
 
 def write_dq_report(staged: DataFrame, path: str) -> DataFrame:
-    """Build the mart from ``staged``, run the eleven data tests and write their results.
-
-    The tests read staging three times (null counts, the mart, accepted
-    values), so the staged rows are kept for the length of the job instead
-    of being decoded three times. Returns the table written.
-    """
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quality.dq_report(staged, funnel.conversion_funnel(staged)).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(path)
-    finally:
-        staged.unpersist()
+    """Run the eleven data tests on ``staged`` and its mart; return the results table written."""
+    quality.dq_report(staged).coalesce(1).write.mode("overwrite").parquet(path)
     return staged.sparkSession.read.parquet(path)
 
 

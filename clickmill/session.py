@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs at execution time:
 # - repeated JSON keys take their last value instead of failing the parse;
@@ -77,3 +77,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), "clickmill", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return it as read back.
+
+    Later steps read the files instead of repeating the work, on whichever
+    executor they run, and the optimiser sees the table's real size: it
+    broadcasts a small table and shuffles for a large one.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

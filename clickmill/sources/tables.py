@@ -23,20 +23,6 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(warehouse, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core of the session.
-
-    Decoding JSON is CPU-bound, so a table stored as a few large row groups
-    would otherwise be decoded by a few tasks while the other cores idle.
-    Large tables already have far more splits than cores and pass through
-    unchanged; only small ones pay a round-robin shuffle of their rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -91,7 +77,8 @@ def stream_path(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    hadoop_path, fs = _filesystem(spark, path)
+    if not any(c in path for c in "*?[{") and fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
         # The file source needs a folder or a glob. A one-character class on
         # the last character makes a glob that matches exactly this file.
         path = f"{path[:-1]}[{path[-1]}]"

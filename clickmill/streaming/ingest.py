@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -42,9 +42,10 @@ def _judged_with_counts(df: DataFrame, payload_col: str) -> DataFrame:
     )
 
 
-def _outcome_columns(payload_col: str, position: list[str], received_at: str) -> list:
+def outcome_columns(payload_col: str, position: list[str], received_at: str, stored_at: Column | None = None) -> list:
+    """The columns of an ingest store, for accepted and quarantined records alike, over judged rows."""
     accepted = F.col("reason") == OK
-    stored_at = F.current_timestamp()
+    stored_at = F.current_timestamp() if stored_at is None else stored_at
     return [
         F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
         utc_date(stored_at).alias("ingest_date"),
@@ -76,7 +77,7 @@ def start_record_ingest(
 ) -> StreamingQuery:
     """Start ingesting a stream of topic records into the outcome-partitioned sink."""
     judged = _judged_with_counts(_spread(records, decode_partitions), "value")
-    out = judged.select(*_outcome_columns("value", ["src_partition", "src_offset"], "published_at"))
+    out = judged.select(*outcome_columns("value", ["src_partition", "src_offset"], "published_at"))
     writer = (
         out.writeStream.format("parquet")
         .partitionBy("outcome", "ingest_date")
@@ -96,7 +97,7 @@ def start_file_ingest(
     """Start ingesting a stream of uploaded lines; blank lines are skipped, not quarantined."""
     kept = clean_lines(_spread(lines, decode_partitions)).where(~F.col("is_blank"))
     judged = _judged_with_counts(kept, "text")
-    out = judged.select(*_outcome_columns("text", ["file_path", "line_no"], "modified_at"))
+    out = judged.select(*outcome_columns("text", ["file_path", "line_no"], "modified_at"))
     writer = (
         out.writeStream.format("parquet")
         .partitionBy("outcome", "ingest_date")

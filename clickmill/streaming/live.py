@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.math import money_sum, pct
+from clickmill.functions.math import money_sum
 from clickmill.functions.time import utc_date
-from clickmill.operators import metrics
+from clickmill.operators import funnel, metrics
 from clickmill.operators.staging import parse_raw_events, staging_filter
-from clickmill.schemas import ADD_TO_CART, EVENT_TYPES, ORDER_PLACED, PAGE_VIEW
+from clickmill.schemas import EVENT_TYPES, ORDER_PLACED
 from clickmill.streaming import sinks
 
 FUNNEL_SCHEMA = (
@@ -42,6 +42,9 @@ FEED_SIZE = 20
 # Stands for every event type outside the funnel steps in the funnel's state.
 OTHER_TYPE = "~other"
 
+# Tasks that share the de-duplication of one user's events.
+SLICES = 8
+
 
 def _start(df: DataFrame, root: str, name: str, trigger: str | None, mode: str = "complete",
            writer=None) -> StreamingQuery:
@@ -61,34 +64,22 @@ def live_funnel(raw_stream: DataFrame) -> DataFrame:
     Users per step are distinct (user, type) pairs: ``dropDuplicates`` keeps
     one state entry per pair, forever (the funnel is all-time), and the
     aggregate counts pairs per step. Unknown types all become one
-    placeholder, so state holds at most four entries per user however many
-    odd types a client sends. No rows gives NULL totals.
+    placeholder, so a user has at most four pairs however many
+    odd types a client sends. A first ``dropDuplicates`` over slices of the
+    offsets spreads a very active user over ``SLICES`` tasks and leaves at
+    most one row a slice for the second. No rows gives NULL totals.
     """
-    parsed = parse_raw_events(raw_stream, columns=("user_id", "event_type"))
+    parsed = parse_raw_events(raw_stream, columns=("user_id", "event_type", "src_offset"))
     step_or_other = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type")).otherwise(
         F.lit(OTHER_TYPE)
     )
-    pairs = parsed.select("user_id", step_or_other.alias("event_type")).dropDuplicates(
-        ["user_id", "event_type"]
-    )
-    any_rows = F.count(F.lit(1)) > 0
-
-    def step(t: str):
-        return F.when(any_rows, F.count_if(F.col("event_type") == t))
-
-    totals = pairs.agg(
-        step(PAGE_VIEW).alias("total_visitors"),
-        step(ADD_TO_CART).alias("total_adds"),
-        step(ORDER_PLACED).alias("total_purchases"),
-    )
-    return totals.select(
-        "total_visitors",
-        "total_adds",
-        "total_purchases",
-        pct(F.col("total_purchases"), F.col("total_visitors")).alias("conversion_rate"),
-        pct(F.col("total_adds"), F.col("total_visitors")).alias("page_to_cart_pct"),
-        pct(F.col("total_purchases"), F.col("total_adds")).alias("cart_to_order_pct"),
+    part = F.pmod(F.coalesce("src_offset", F.lit(0)), F.lit(SLICES)).alias("slice")
+    pairs = (
+        parsed.select("user_id", step_or_other.alias("event_type"), part)
+        .dropDuplicates(["user_id", "event_type", "slice"])
+        .dropDuplicates(["user_id", "event_type"])
     )
+    return funnel.raw_funnel_from_totals(pairs.agg(*funnel.totals_per_type()))
 
 
 def live_hourly_counts(raw_stream: DataFrame) -> DataFrame:

@@ -84,6 +84,7 @@ def test_data_tests(raw):
     staged = staging.stage_events(raw)
     report = {(r.model, r.column_name, r.test): r for r in
               quality.dq_report(staged, funnel.conversion_funnel(staged)).collect()}
+    assert set(report.values()) == set(quality.dq_report(staged).collect())
     failing = {k: r.failures for k, r in report.items() if not r.passed}
     assert failing == {("stg_events", "user_id", "not_null"): 1, ("stg_events", "event_at", "not_null"): 1}
     assert len(report) == 11
@@ -102,3 +103,4 @@ def test_empty_table(spark, raw):
     nulls = {r.column_name: r.null_rows for r in quality.dq_not_null(
         staging.stage_events(empty), funnel.conversion_funnel(staging.stage_events(empty))).collect()}
     assert nulls["user_id"] == 0 and nulls["total_visitors"] == 1
+    assert nulls == {r.column_name: r.null_rows for r in quality.dq_not_null(staging.stage_events(empty)).collect()}

@@ -93,8 +93,7 @@ def test_resume_from_committed_positions(spark, small_dir, workdir):
     messages = read_table(spark, small_dir, "event_messages")
     commits = read_table(spark, small_dir, "group_offsets")
     stored = ingest.resume_ingest_from_offsets(
-        spark, messages, commits, os.path.join(workdir, "raw"), os.path.join(workdir, "q"),
-        os.path.join(workdir, "log"))
+        spark, messages, commits, os.path.join(workdir, "events"), os.path.join(workdir, "log"))
     positions = {p: off for g, t, p, off, *_ in brute.committed_positions(
         brute.load(os.path.join(small_dir, "group_offsets.parquet")))
         if g == "storefront-ingest-v1" and t == "storefront.events"}
@@ -176,13 +175,16 @@ def test_incremental_retry_does_not_duplicate(spark, small_dir, workdir):
 def test_resume_retry_stores_each_position_once(spark, small_dir, workdir):
     messages = read_table(spark, small_dir, "event_messages")
     commits = read_table(spark, small_dir, "group_offsets")
-    paths = [os.path.join(workdir, p) for p in ("raw", "q", "log")]
-    first = ingest.resume_ingest_from_offsets(spark, messages, commits, *paths).count()
-    # A retry from the same (uncommitted) positions stores nothing new.
-    ingest.resume_ingest_from_offsets(spark, messages, commits, *paths)
-    stored = spark.read.parquet(paths[0])
+    events, log, second_log = (os.path.join(workdir, p) for p in ("events", "log", "second_log"))
+    ingest.resume_ingest_from_offsets(spark, messages, commits, events, log)
+    first = spark.read.parquet(events).count()
+    # A retry from the same (uncommitted) positions stores nothing new, rejects included, but commits them.
+    assert ingest.resume_ingest_from_offsets(spark, messages, commits, events, second_log).count() == 0
+    stored = spark.read.parquet(events)
     assert stored.count() == first
     assert stored.groupBy("src_partition", "src_offset").count().where("count > 1").count() == 0
+    offsets = [sorted(r[2:4] for r in ingest.read_commit_log(spark, path).collect()) for path in (log, second_log)]
+    assert offsets[0] == offsets[1]
 
 
 def test_dashboard_snapshot_on_odd_and_empty_tables(spark, odd_dir):

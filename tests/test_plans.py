@@ -42,19 +42,27 @@ def test_recent_feed_parses_only_the_top_rows(spark, small_dir):
     assert plan.index("parseJson") < plan.index("GlobalLimit")
 
 
-def test_key_set_join_broadcasts_only_small_sets(spark):
-    from clickmill.operators.joins import key_set
+def test_a_stored_key_set_is_broadcast_only_when_small(spark):
+    from clickmill.session import stored
     rows = spark.range(1000).selectExpr("id % 100 as k", "id")
-    keys = spark.range(0, 100, 7).selectExpr("id as k")
-    small = key_set(keys, ["k"])
-    large = key_set(keys, ["k"], row_limit=0)
-    assert small.small and not large.small
-    for how in ("left_semi", "left_anti"):
-        got_small = sorted(r.id for r in small.filter(rows, how).collect())
-        got_large = sorted(r.id for r in large.filter(rows, how).collect())
-        assert got_small == got_large
-        assert len(got_small) == (150 if how == "left_semi" else 850)
-    assert "BroadcastHashJoin" in _plan(small.filter(rows, "left_semi"))
+    keys = stored(spark.range(0, 100, 7).selectExpr("id as k"), "keys")
+    assert "BroadcastHashJoin" in _plan(rows.join(keys, ["k"], "left_anti"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        assert "BroadcastHashJoin" not in _plan(rows.join(keys, ["k"], "left_anti"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_data_tests_and_audits_read_each_payload_once(spark, small_dir):
+    for name in ("dq_not_null", "extra_key_inventory", "abandoned_carts"):
+        df = getattr(jobs, name)(spark, small_dir)
+        assert _optimized(df).count("parseJson") == 1, name
+        assert _plan(df).count("FileScan") == 1, name
+    # The repeated positions are stored, then read for the report and for its payloads.
+    plan = _plan(jobs.replay_duplicates(spark, small_dir))
+    assert plan.count("raw_events.parquet") == 1
 
 
 def test_aggregates_combine_map_side(spark, small_dir):
