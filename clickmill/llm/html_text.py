@@ -138,7 +138,10 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
     """Which nodes stay on the source's side of the cheapest cut.
 
     A node's evidence is its capacity from the source or, if negative, to the
-    sink. Flow is pushed along shortest augmenting paths until none is left.
+    sink. Each node in turn pushes its flow along shortest augmenting paths.
+    Once it reaches no node with room to the sink, neither will any node that
+    it does reach: they are all kept and never searched again, so that the
+    time grows with the page and not with its square.
     """
     n = len(evidence)
     supply, demand = [max(e, 0.0) for e in evidence], [max(-e, 0.0) for e in evidence]
@@ -146,29 +149,33 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
     for a, b, price in edges:
         room[a][b] = room[a].get(b, 0.0) + price
         room[b][a] = room[b].get(a, 0.0) + price
-    while True:
-        came = {i: -1 for i in range(n) if supply[i] > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            i = queue.popleft()
-            for j, r in room[i].items():
-                if r > 1e-9 and j not in came:
-                    came[j] = i
-                    queue.append(j)
-                    if demand[j] > 1e-9:
-                        end = j
-                        break
-        if end is None:
-            return [i in came for i in range(n)]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(supply[path[-1]], demand[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        supply[path[-1]] -= flow
-        demand[end] -= flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    kept = [False] * n
+    for start in range(n):
+        while supply[start] > 1e-9 and not kept[start]:
+            came, queue, end = {start: -1}, deque([start]), None
+            while queue and end is None:
+                i = queue.popleft()
+                for j, r in room[i].items():
+                    if r > 1e-9 and j not in came and not kept[j]:
+                        came[j] = i
+                        queue.append(j)
+                        if demand[j] > 1e-9:
+                            end = j
+                            break
+            if end is None:
+                for i in came:
+                    kept[i] = True
+                break
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            flow = min(supply[start], demand[end], *(room[a][b] for b, a in zip(path, path[1:])))
+            supply[start] -= flow
+            demand[end] -= flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    return kept
 
 
 def main_text(html: str | None) -> str:

@@ -1,4 +1,5 @@
 import hashlib
+import time
 from collections import defaultdict
 
 from clickmill.llm import chat, html_text, language_id, mixing
@@ -41,6 +42,13 @@ def test_only_the_article_is_extracted():
     assert html_text.main_text("<p>Hi") == "Hi"
 
 
+def test_very_long_pages_take_time_in_proportion():
+    rows = "".join(f"<div><p>Row {i} {'word ' * (i * 7 % 10)}</p><p><a href=x>more {i}</a></p></div>" for i in range(20_000))
+    start = time.process_time()
+    assert html_text.main_text(f"<body>{rows}<article><p>The end.</p></article>") == "The end."
+    assert time.process_time() - start < 30  # minutes if every search went over the whole page
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     import itertools
     import random
