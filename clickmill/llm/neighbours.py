@@ -159,8 +159,10 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, pivots: tuple
            max_steps: int = 12) -> DataFrame:
     """Greedy search for ``queries`` (``query_id, target``): ``query_id, node, distance`` of the nearest found.
 
-    Every query keeps its ``wide`` nearest nodes. Each step follows the links
-    of the ``ahead`` nearest ones not followed yet, until none is left.
+    Every query starts at the pivots nearest to it and, if its vector is in the
+    table, at its own node: no link may lead into a group far from all others.
+    It keeps its ``wide`` nearest nodes. Each step follows the links of the
+    ``ahead`` nearest ones not followed yet, until none is left.
     """
     links = stored(_graph_links(graph, 16), "search_links")
 
@@ -171,7 +173,8 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, pivots: tuple
 
     order = Window.partitionBy("query_id").orderBy("distance", "node")
     starts = queries.select("query_id", F.explode(nearest_pivots(F.col("target"), *pivots, 4)).alias("node"))
-    pool = stored(measured(starts).withColumn("followed", F.lit(False)), "search_pool")
+    own = queries.join(nodes, F.col("target") == F.col("embedding")).select("query_id", "node")
+    pool = stored(measured(starts.union(own).distinct()).withColumn("followed", F.lit(False)), "search_pool")
     for _ in range(max_steps):
         front = (
             pool.where("not followed").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= ahead)

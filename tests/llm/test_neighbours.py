@@ -26,3 +26,11 @@ def test_neighbours_against_comparing_all(spark):
     assert neighbours.nearest_neighbours(few, few.where("vec_id = 100")).count() == 5
     assert neighbours.nearest_neighbours(few, table.where("vec_id = 5004")).count() == 0
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_queries_find_their_own_group_among_many_separated_ones(spark):
+    random = np.random.default_rng(6)
+    points = np.repeat(random.normal(size=(100, 16)) * 100, 30, axis=0) + random.normal(size=(3000, 16)) / 100
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 30 = 0")).collect()
+    assert len(found) == 1000 and sum(r.vec_id // 30 == r.query_id // 30 for r in found) == 1000
