@@ -3,10 +3,10 @@
 Documents first pass fixed base rules (length, repeated passages). Further
 rules reject a document when a share, such as symbols per character, lies
 above a cutoff. Cutoffs are not guessed: on labelled documents, an exact
-binomial bound must show that a cutoff rejects at most ``max_false_rejection``
-of the good documents of a stratum, with the error level divided by the
-number of cutoffs tried (Bonferroni). A stratum without a proven cutoff keeps
-its documents. Everything is built-in DataFrame functions.
+binomial bound must show that all cutoffs of a stratum together reject at most
+``max_false_rejection`` of its good documents, with the error level divided by
+the number of combinations tried (Bonferroni). A stratum without a proven
+combination keeps its documents. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickmill.session import stored
 
@@ -102,29 +103,37 @@ def proven_cutoffs(
     """Per stratum and rule, the cutoff to use: ``stratum, rule, cutoff``.
 
     ``labelled`` holds ``stratum``, ``good`` (boolean) and the counts of
-    documents that pass the base rules. Of the cutoffs proven safe, the one
-    that rejects most bad documents wins (the loosest on ties); a rule that
-    would reject no bad document is left out.
+    documents that pass the base rules. The limit holds for all rules of a
+    stratum together: every combination of cutoffs, with or without each rule,
+    is one test. Of the combinations proven safe, the one that rejects most bad
+    documents wins (the loosest on ties).
     """
-    values = labelled.select("stratum", "good", F.explode(F.create_map(*[
-        x for name, share in RULES.items() for x in (F.lit(name), F.expr(share))
-    ])).alias("rule", "value"))
-    over = [F.count_if(F.col("value") > c) for c in CUTOFFS]
-    groups = values.groupBy("stratum", "rule").agg(
-        F.count_if("good").alias("n_good"),
-        F.array(*[
-            F.struct(F.lit(c).alias("cutoff"), F.count_if(F.col("good") & (F.col("value") > c)).alias("k"), n.alias("n_over"))
-            for c, n in zip(CUTOFFS, over)
-        ]).alias("tests"),
-    )
-    tests = groups.select("stratum", "rule", "n_good", F.inline("tests"))
-    n_tests = labelled.select("stratum").distinct().count() * len(RULES) * len(CUTOFFS)
-    safe = tests.where((F.col("n_over") > F.col("k")) & (F.col("k") < max_false_rejection * F.col("n_good"))).where(
-        binomial_cdf(F.col("k"), F.col("n_good"), max_false_rejection) <= error_level / max(n_tests, 1)
-    )
-    return safe.groupBy("stratum", "rule").agg(
-        F.max_by("cutoff", F.struct(F.col("n_over") - 2 * F.col("k"), "cutoff")).alias("cutoff")
-    )
+    names, unused = list(RULES), len(CUTOFFS)
+    exceeded = [
+        sum((F.coalesce(F.expr(share) > c, F.lit(False)).cast("int") for c in CUTOFFS), F.lit(0)).alias(name)
+        for name, share in RULES.items()
+    ]
+    # Kept by a combination is what exceeds no more cutoffs of any rule than it allows: running sums, rule by rule.
+    kept = labelled.select("stratum", "good", *exceeded).groupBy("stratum", *names).agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+    ).repartition("stratum")
+    for name in names:
+        kept = kept.withColumn(name, F.explode(F.sequence(F.col(name), F.lit(unused)))).groupBy("stratum", *names).agg(
+            F.sum("good").alias("good"), F.sum("bad").alias("bad")
+        )
+    whole = Window.partitionBy("stratum")
+    tests = kept.select(
+        "stratum", F.struct(*names).alias("chosen"), F.max("good").over(whole).alias("n_good"),
+        (F.max("good").over(whole) - F.col("good")).alias("k"), (F.max("bad").over(whole) - F.col("bad")).alias("n_bad"),
+    ).where((F.col("n_bad") > 0) & (F.col("k") < max_false_rejection * F.col("n_good")))
+    looseness = sum((F.col("chosen")[name] for name in names), F.lit(0))
+    best = tests.groupBy("stratum", "n_good", "k").agg(F.max(F.struct((F.col("n_bad") - F.col("k")).alias("gain"), looseness.alias("loose"), "chosen")).alias("best"))
+    n_tests = labelled.select("stratum").distinct().count() * ((unused + 1) ** len(names) - 1)
+    safe = best.where(binomial_cdf(F.col("k"), F.col("n_good"), max_false_rejection) <= error_level / max(n_tests, 1))
+    cutoffs = F.array(*[F.lit(c) for c in CUTOFFS])
+    return safe.groupBy("stratum").agg(F.max("best").alias("best")).select("stratum", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.get(cutoffs, F.col("best.chosen")[name]).alias("cutoff")) for name in names
+    ]))).where("cutoff is not null")
 
 
 def _judged(

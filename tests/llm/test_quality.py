@@ -78,3 +78,16 @@ def test_proven_cutoffs_reject_bad_documents_and_spare_good_ones(spark, document
     assert passing.columns == documents(rows).columns
     assert sorted(r.doc_id or -1 for r in passing.collect()) == sorted([-1, *(i for i, k in kept.items() if k)])
     assert quality_rules.judge_documents(documents(rows).limit(0), marks.limit(0)).count() == 0
+
+
+def test_all_rules_together_spare_good_documents(spark):
+    # Each rule alone would reject another 1.2 % of the good documents and a quarter of the bad ones.
+    rule = F.when(F.col("id") % 10 == 0, F.floor(F.col("id") / 10) % 4).otherwise(F.floor(F.col("id") % 1009 / 12))
+    hit = [F.when(rule == i, 60).otherwise(0).alias(n) for i, n in enumerate(("n_symbols", "n_exclamations", "n_dup_lines", "n_repeat_words"))]
+    counts = spark.range(30_000).select(F.lit("en").alias("stratum"), (F.col("id") % 10 != 0).alias("good"), *hit, *[F.lit(100).alias(n) for n in ("word_chars", "n_lines", "n_words")])
+    cutoffs = {r.rule: r.cutoff for r in quality_rules.proven_cutoffs(counts).collect()}
+    rejected = F.lit(False)
+    for name, cutoff in cutoffs.items():
+        rejected = rejected | (F.expr(quality_rules.RULES[name]) > cutoff)
+    good = counts.where("good")
+    assert cutoffs and good.where(rejected).count() <= 0.02 * good.count()
