@@ -87,18 +87,26 @@ def format_conversations(conversations: DataFrame, budget: int = 1024, history:
     turns = turns.withColumn("first", first).withColumn(
         "window", F.when(end - F.col("first") > F.col("room"), F.col("start")).otherwise(F.col("first"))
     )
-    window_end = F.max(end).over(Window.partitionBy("conv_id", "window"))
-    turns = turns.withColumn("next", window_end)
-    repeat = (F.col("next") - F.col("start") <= history) & ~((F.col("number") == 0) & F.col("is_system"))
-    placed = turns.withColumn("place", F.explode(F.array_compact(F.array(
-        F.struct(F.col("window").alias("window"), F.lit(False).alias("again")),
-        F.when(repeat, F.struct(F.col("next").alias("window"), F.lit(True).alias("again"))),
-    ))))
+    # A turn is repeated in every window that opens at most ``history`` tokens after the turn's start. Those
+    # windows open in the turn's own stretch of ``history`` tokens or in the next one.
+    stretch = max(history, 1)
+    opened = F.floor(F.col("window") / stretch)
+    openings = turns.where("start = window").select(
+        F.col("conv_id").alias("of"), "window", F.explode(F.array(opened, opened - 1)).alias("of_stretch")
+    ).groupBy("of", "of_stretch").agg(F.collect_list("window").alias("openings"))
+    turns = turns.join(openings, same & (F.floor(F.col("start") / stretch) == F.col("of_stretch")), "left").drop("of", "of_stretch")
+    later = F.when(~((F.col("number") == 0) & F.col("is_system")), F.filter(
+        "openings", lambda w: (w > F.col("start")) & (w - F.col("start") <= history)
+    ))
+    placed = turns.withColumn("place", F.explode(F.concat(
+        F.array(F.struct(F.col("window").alias("window"), F.lit(False).alias("again"))),
+        F.coalesce(F.transform(later, lambda w: F.struct(w.alias("window"), F.lit(True).alias("again"))), F.array()),
+    )))
     windows = placed.groupBy("conv_id", "place.window").agg(
         F.sort_array(F.collect_list(F.struct(
             "number", "head", "body", "place.again", (F.col("learned") & ~F.col("place.again")).alias("learned")
         ))).alias("turns"),
-    ).where(F.exists("turns", lambda t: ~t["again"]))
+    )
 
     kept = F.when((F.col("window") > 0) & F.col("system").isNotNull(), F.array(F.struct(
         F.lit(0).cast("long").alias("number"), F.col("system.head").alias("head"), F.col("system.body").alias("body"),

@@ -31,6 +31,14 @@ def test_later_windows_open_with_the_system_turn(spark):
     assert found[0].n_repeated == 0 and all(w.n_repeated >= 2 for w in found[1:])
 
 
+def test_every_later_window_opens_with_the_whole_history(spark):
+    # Made-up turns of 10 tokens; those at 760, 1530 and so on overrun their stretch and open windows of their own.
+    rows = [(1, t, "assistant" if t % 2 else "user", "a b c d e f") for t in range(400)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    repeated = [w.n_repeated for w in windows.orderBy("window").collect()]
+    assert len(repeated) > 6 and repeated[0] == 0 and set(repeated[1:]) == {25}
+
+
 def test_only_the_article_is_extracted():
     page = """<html><head><title>no</title><style>no</style></head><body><header><h1>no</h1></header>
     <div class="cookie-notice">no</div><nav><ul><li><a href="/">no</a></li></ul></nav><main><article><h1>A &amp; B</h1>
