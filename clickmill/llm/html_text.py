@@ -37,6 +37,8 @@ ASIDE_WORDS = frozenset(
     "pagination pager popup promo promoted promotion related replies reply responses search share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription toolbar topbar widget alert complementary contentinfo".split()
 )
+#: Of these, words that also name parts of an article, such as a paper's discussion.
+AMBIGUOUS_WORDS = frozenset("discussion form notice notices related replies reply responses search share sharing".split())
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content post entry story main body text".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -51,6 +53,7 @@ class Block:
     heading: bool
     in_article: bool
     in_aside: bool
+    doubtful: bool  # in a part of the article with an ambiguous name
 
 
 class BlockReader(HTMLParser):
@@ -59,7 +62,7 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, in article, in aside
+        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, number, in article, in aside, doubtful
         self.elements = 0
         self.parts: list[str] = []
         self.linked = self.silent = self.links = 0
@@ -67,10 +70,10 @@ class BlockReader(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, _, in_article, in_aside = self.open[-1] if self.open else ("", 0, False, False)
+            marks = self.open[-1][2:] if self.open else (False, False, False)
             around = [x for x in self.open if x[0] in BLOCK_TAGS]
             heading = bool(around) and around[-1][0] in HEADINGS
-            self.blocks.append(Block(text, tuple(x[1] for x in around), self.linked, heading, in_article, in_aside))
+            self.blocks.append(Block(text, tuple(x[1] for x in around), self.linked, heading, *marks))
         self.parts, self.linked = [], 0
 
     def finish(self) -> None:
@@ -87,13 +90,19 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        _, _, in_article, in_aside = self.open[-1] if self.open else ("", 0, False, False)
+        in_article, in_aside, doubtful = self.open[-1][2:] if self.open else (False, False, False)
         if tag in BLOCK_TAGS and tag not in ("html", "body"):
             words = {w for k, v in attrs if v and k in ("class", "id", "role") for w in WORD.findall(v.lower())} if attrs else ()
-            in_aside = in_aside or tag in ASIDE_TAGS or tag == "header" and not in_article or not ASIDE_WORDS.isdisjoint(words)
+            aside = ASIDE_WORDS.intersection(words)
+            if in_article:
+                if tag in HEADINGS:  # named after their own text
+                    aside = frozenset()
+                doubtful = doubtful or not AMBIGUOUS_WORDS.isdisjoint(aside)
+                aside -= AMBIGUOUS_WORDS
+            in_aside = in_aside or tag in ASIDE_TAGS or tag == "header" and not in_article or bool(aside)
             in_article = in_article or tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(words)
         self.elements += 1
-        self.open.append((tag, self.elements, in_article, in_aside))
+        self.open.append((tag, self.elements, in_article, in_aside, doubtful))
         self.silent += tag in SILENT_TAGS
         self.links += tag == "a"
 
@@ -125,7 +134,7 @@ def content_evidence(block: Block) -> float:
     score = 0.3 + min(len(block.text), 400) / 200 - 4 * min(1.0, block.linked / len(block.text))
     score += 1.0 if block.heading else 0.0
     score += 0.5 if block.text[-1] in ".!?:;\"'”»)" else 0.0
-    return score + 6 * block.in_article - 14 * block.in_aside
+    return score + 6 * block.in_article - 14 * block.in_aside - 7 * block.doubtful
 
 
 def smoothness(a: Block, b: Block) -> float:

@@ -39,6 +39,15 @@ def test_every_later_window_opens_with_the_whole_history(spark):
     assert len(repeated) > 6 and repeated[0] == 0 and set(repeated[1:]) == {25}
 
 
+def test_parts_of_an_article_may_be_named_like_boilerplate():
+    long = "The samples differ in age and in size, which explains most of what the two groups were found to do. " * 2
+    page = f"""<article><h1>A study</h1><p>{long}</p><section id="related-work"><h2 id="search">Search</h2><p>{long}</p></section>
+    <section id="discussion"><h2 id="responses">Responses</h2><p>{long}</p></section><div class="share"><a href="x">Share this</a></div>
+    <div class="related"><ul><li><a href="y">Another study</a></li><li><a href="z">A third one</a></li></ul></div></article>"""
+    text = long.strip()
+    assert html_text.main_text(page) == "\n\n".join(["A study", text, "Search", text, "Responses", text])
+
+
 def test_only_the_article_is_extracted():
     page = """<html><head><title>no</title><style>no</style></head><body><header><h1>no</h1></header>
     <div class="cookie-notice">no</div><nav><ul><li><a href="/">no</a></li></ul></nav><main><article><h1>A &amp; B</h1>
