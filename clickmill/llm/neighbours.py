@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by a neighbour graph that Spark joins refine.
 
 NN-descent rests on one observation: a neighbour of a neighbour is likely a
-neighbour. A first graph comes from small cells around sampled pivots. Then,
-again and again, the known neighbours of each vector meet, and every one of
+neighbour. A first graph comes from cells around sampled pivots, which are halved
+until they are small. Then, until little changes, the known neighbours of each vector meet, and every one of
 them learns of the nearest others. Queries walk this graph greedily, all of
 them one step per join, and always go on from the nearest vectors found.
 """
@@ -23,6 +23,11 @@ from clickmill.session import stored
 CELL_ROWS = 150
 MAX_PIVOTS = 1024
 CELLS_PER_VECTOR = 3
+#: Random directions along which large cells are halved, and how many of them at once.
+DIRECTIONS = 16
+HALVINGS = 4
+#: Rounds of halving, each into up to 16 parts, before vectors count as too alike to be told apart.
+MAX_DIVISIONS = 12
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -134,25 +139,62 @@ def nearest_pivots(embedding: Column, ids: np.ndarray, vectors: np.ndarray, n: i
     return nearest(embedding)
 
 
-def neighbour_graph(nodes: DataFrame, pivots: tuple, neighbours: int = 24, reverse: int = 16, rounds: int = 3) -> DataFrame:
-    """Each node's nearest others as NN-descent finds them: ``node, other, distance``.
+def _along(embedding: Column, dimension: int) -> Column:
+    """How far a vector reaches along each of ``DIRECTIONS`` random directions."""
+    directions = np.random.default_rng(0).normal(size=(dimension, DIRECTIONS))
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def along(rows: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(rows.to_numpy()).astype(np.float64) @ directions) if len(rows) else [], dtype=object)
+
+    return along(embedding)
 
-    Ends after ``rounds`` or when a round changes less than one link in a hundred.
+
+def small_cells(nodes: DataFrame, pivots: tuple) -> DataFrame:
+    """Cells of near nodes, few rows in each however large the table: ``node, meeting``.
+
+    Every node is in the cells of its nearest pivots. Cells that are too large
+    are halved at the median along random directions, again and again, so that
+    near nodes mostly stay together. Only what no direction can tell apart is
+    divided by chance.
     """
-    cells = stored(nodes.select("node", F.explode(nearest_pivots(F.col("embedding"), *pivots, CELLS_PER_VECTOR)).alias("cell")), "cells")
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("parts"))
-    split = cells.join(parts, "cell").select(
-        "node", F.xxhash64("cell", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("meeting")
+    most = 2 * CELL_ROWS
+    cells = stored(nodes.select(
+        "node", _along(F.col("embedding"), pivots[1].shape[1]).alias("along"),
+        F.explode(nearest_pivots(F.col("embedding"), *pivots, CELLS_PER_VECTOR)).alias("meeting"),
+    ), "cells")
+    for division in range(MAX_DIVISIONS):
+        used = [F.col("along")[(division * HALVINGS + i) % DIRECTIONS] for i in range(HALVINGS)]
+        large = stored(cells.groupBy("meeting").agg(
+            F.count("*").alias("rows"), F.array(*[F.percentile_approx(x, 0.5, 100) for x in used]).alias("middle")
+        ).where(F.col("rows") > most), "large_cells")
+        if large.isEmpty():
+            break
+        sides = [(F.col("rows") > most * 2**i) & (x > F.col("middle")[i]) for i, x in enumerate(used)]
+        cells = stored(cells.join(large, "meeting", "left").select(
+            "node", "along",
+            F.when(F.col("rows").isNull(), F.col("meeting")).otherwise(F.xxhash64("meeting", F.lit(division), *sides)).alias("meeting"),
+        ), "cells")
+    parts = cells.groupBy("meeting").agg(F.ceil(F.count("*") / most).alias("parts"))
+    return cells.join(parts, "meeting").select(
+        "node", F.xxhash64("meeting", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("meeting")
     )
-    graph = stored(_nearest(_meetings(split, nodes, neighbours), "node", neighbours), "graph")
-    for _ in range(rounds):
+
+
+def neighbour_graph(nodes: DataFrame, pivots: tuple, neighbours: int = 24, reverse: int = 16) -> DataFrame:
+    """Each node's nearest others as NN-descent finds them: ``node, other, distance``.
+
+    Ends when a round changes less than one link in a hundred. Links only ever
+    get shorter, so that such a round comes.
+    """
+    graph = stored(_nearest(_meetings(small_cells(nodes, pivots), nodes, neighbours), "node", neighbours), "graph")
+    while True:
         links = _graph_links(graph, reverse).select(F.col("node").alias("meeting"), F.col("other").alias("node"))
         better = stored(_nearest(graph.union(_meetings(links, nodes, 5)), "node", neighbours), "graph")
         changed = better.join(graph, ["node", "other"], "left_anti").count()
         graph = better
         if 100 * changed <= graph.count():
-            break
-    return graph
+            return graph
 
 
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, pivots: tuple, wide: int = 600, ahead: int = 120,

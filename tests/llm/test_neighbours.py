@@ -34,3 +34,15 @@ def test_queries_find_their_own_group_among_many_separated_ones(spark):
     table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(table, table.where("vec_id % 30 = 0")).collect()
     assert len(found) == 1000 and sum(r.vec_id // 30 == r.query_id // 30 for r in found) == 1000
+
+
+def test_large_cells_are_divided_by_nearness(spark):
+    random = np.random.default_rng(7)
+    points = np.repeat(random.normal(size=(200, 16)), 30, axis=0) + random.normal(size=(6000, 16)) / 1000
+    nodes = spark.createDataFrame(list(enumerate(points.tolist())), "node long, embedding array<double>")
+    cells = {}
+    for r in neighbours.small_cells(nodes, (np.arange(3), points[[0, 30, 60]])).collect():  # 6,000 rows in each cell
+        cells.setdefault(r.meeting, []).append(r.node // 30)
+    assert max(map(len, cells.values())) <= 400
+    together = sum(groups.count(g) for groups in cells.values() for g in groups) / 18_000
+    assert together > 15  # of 30; 1.5 if chance divided the cells
