@@ -29,7 +29,10 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?(?:{other})+|\s+(?!\S
 NO_MERGE = 1 << 30
 
 #: Words that a worker remembers, and their greatest length.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+
+#: Texts whose ids a worker holds before it hands them on.
+ROWS_AT_ONCE = 200
 
 #: Characters beyond which a text's words are not listed all at once.
 LISTED_CHARS = 1_000_000
@@ -177,6 +180,22 @@ def decode(ids: Column, vocabulary: str | None = None) -> Column:
     return texts(ids)
 
 
+def round_trips(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id``, the token ``ids`` of every row's text, and the text ``decoded`` from them, by one worker per task."""
+    vocabulary = vocabulary or default_vocabulary()
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = byte_encoder(vocabulary)
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.iloc[first:first + ROWS_AT_ONCE]
+                ids = [encoder.encode(t or "") for t in some["text"]]
+                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": ids, "decoded": list(map(encoder.decode, ids))})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInPandas(both, f"doc_id {kind}, ids array<int>, decoded string")
+
+
 def round_trip_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per row of ``documents``, how many ids its text has and digests of the ids and of the text read back from them.
 
@@ -184,8 +203,7 @@ def round_trip_digests(documents: DataFrame, vocabulary: str | None = None) -> D
     and ``decoded_sha256``. A null text counts as empty, repeated rows stay,
     and other columns are not read.
     """
-    encoded = documents.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), vocabulary).alias("decoded")).select(
+    return round_trips(documents, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
