@@ -29,7 +29,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?(?:{other})+|\s+(?!\S
 NO_MERGE = 1 << 30
 
 #: Words that a worker remembers, and their greatest length.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+REMEMBERED, REMEMBERED_CHARS = 800_000, 40
 
 #: Texts whose ids a worker holds before it hands them on.
 ROWS_AT_ONCE = 200
@@ -56,9 +56,10 @@ def merge_pairs(ids: list[int], ranks: dict[tuple[int, int], int], merged: list[
     if n < 2:
         return ids
     leaves = 1 << (n - 2).bit_length()
+    rank_of = ranks.get
     numbers = list if n < 1000 else partial(array, "i")  # lists are faster, arrays smaller
     lowest = numbers([NO_MERGE]) * (2 * leaves)
-    lowest[leaves:leaves + n - 1] = numbers([ranks.get(pair, NO_MERGE) for pair in zip(ids, ids[1:])])
+    lowest[leaves:leaves + n - 1] = numbers([rank_of(pair, NO_MERGE) for pair in zip(ids, ids[1:])])
     for node in range(leaves - 1, 0, -1):
         a, b = lowest[2 * node], lowest[2 * node + 1]
         lowest[node] = a if a < b else b
@@ -74,13 +75,13 @@ def merge_pairs(ids: list[int], ranks: dict[tuple[int, int], int], merged: list[
         right = after[left]
         following = after[left] = after[right]
         ids[left], ids[right] = new, _ = merged[rank], -1
-        changed = [(node, NO_MERGE if following == n else ranks.get((new, ids[following]), NO_MERGE))]
+        changed = [(node, NO_MERGE if following == n else rank_of((new, ids[following]), NO_MERGE))]
         if right < n - 1:
             changed.append((leaves + right, NO_MERGE))
         if following < n:
             before[following] = left
         if left:
-            changed.append((leaves + before[left], ranks.get((ids[before[left]], new), NO_MERGE)))
+            changed.append((leaves + before[left], rank_of((ids[before[left]], new), NO_MERGE)))
         for node, rank in changed:
             while node and lowest[node] != rank:
                 lowest[node] = rank
@@ -108,20 +109,21 @@ class ByteEncoder(dict):
         self.bytes_of |= {i: token.encode() for token, i in self.added.items()}
         self.around_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.usual = regex.compile(WORDS.format(letter=r"\p{L}", digit=r"\p{N}", other=r"[^\s\p{L}\p{N}]"))
-        self.newer, self.strict = self.newer_characters(Tokenizer.from_file(path))
+        self.beyond, self.newer, self.strict = self.newer_characters(Tokenizer.from_file(path))
 
     def newer_characters(self, tokenizer: Tokenizer):
-        """Letters and digits that the tokenizer's older Unicode tables lack, and a pattern that treats them so."""
+        """Patterns for all characters from the first on that the tokenizer's older Unicode tables do not know as a
+        letter or digit, for these alone, and for words as the tokenizer sees them."""
         everything = "".join(map(chr, chain(range(0x80, 0xD800), range(0xE000, 0x110000))))
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         newer = [c for c in regex.findall(r"[\p{L}\p{N}]", everything) if not c.isalnum() and len(split("!" + c)) == 1]
         if not newer:
-            return None, None
-        codes = np.array(list(map(ord, newer)))
+            return None, None, None
+        beyond, codes = f"[{newer[0]}-\U0010ffff]", np.array(list(map(ord, newer)))
         runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
         newer = "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
         parts = {"letter": rf"(?:(?!{newer})\p{{L}})", "digit": rf"(?:(?!{newer})\p{{N}})", "other": rf"[^\s\p{{L}}\p{{N}}]|{newer}"}
-        return regex.compile(newer), regex.compile(WORDS.format(**parts))
+        return regex.compile(beyond), regex.compile(newer), regex.compile(WORDS.format(**parts))
 
     def __missing__(self, word: str) -> list[int]:
         ids = merge_pairs([self.first_ids[b] for b in word.encode()], self.ranks, self.merged)
@@ -138,7 +140,9 @@ class ByteEncoder(dict):
             if part in self.added:
                 ids.append(self.added[part])
                 continue
-            words = self.usual if part.isascii() or not self.newer or not self.newer.search(part) else self.strict
+            words = self.usual
+            if self.beyond and self.beyond.search(part) and self.newer.search(part):  # the first search is much faster
+                words = self.strict
             listed = words.findall(part) if len(part) < LISTED_CHARS else (m[0] for m in words.finditer(part))
             ids.extend(chain.from_iterable(map(self.__getitem__, listed)))
         return np.frombuffer(ids, np.int32) if ids else np.empty(0, np.int32)
