@@ -160,10 +160,13 @@ def edits_by_turn(roles: str, audit: str) -> list[str]:
 
 
 def _in_order(turns: DataFrame) -> DataFrame:
-    """Turns with their part of the conversation and a digest that tells equal turns."""
+    """Turns with their part of the conversation and a digest that tells equal turns.
+
+    The conversation's id is wrapped, since a null inside a structure equals another one in joins.
+    """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     return turns.select(
-        "conv_id", F.coalesce(F.floor(F.col("turn") / TURNS_AT_ONCE), F.lit(-(1 << 60))).alias("part"),
+        F.struct("conv_id").alias("conv"), F.coalesce(F.floor(F.col("turn") / TURNS_AT_ONCE), F.lit(-(1 << 60))).alias("part"),
         "turn", role.alias("role"), text.alias("text"), F.md5(F.concat_ws(":", F.length(role), role, text)).alias("digest"),
     )
 
@@ -178,19 +181,19 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     fault = F.when(rest == "", BLANK).when(F.right(rest, F.lit(1)).isin(".", "!", "?"), SOUND).otherwise(CUT_OFF)
     initial = F.substring("role", 1, 1)
     rows = _in_order(turns).select(
-        "conv_id", "part", F.struct(
+        "conv", "part", F.struct(
             "turn", "role", "digest", fault.alias("fault"), F.when(initial.isin("s", "u", "a"), initial).otherwise("x").alias("initial")
         ).alias("row"),
     )
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    parts = rows.groupBy("conv", "part").agg(F.sort_array(F.collect_list("row")).alias("rows"))
 
     # Texts that an earlier part of the same conversation has too.
-    spread = parts.select("conv_id", "part", F.explode(F.array_distinct("rows.digest")).alias("digest"))
-    repeated = spread.groupBy("conv_id", "digest").agg(F.sort_array(F.collect_list("part")).alias("found")).where(F.size("found") > 1)
+    spread = parts.select("conv", "part", F.explode(F.array_distinct("rows.digest")).alias("digest"))
+    repeated = spread.groupBy("conv", "digest").agg(F.sort_array(F.collect_list("part")).alias("found")).where(F.size("found") > 1)
     earlier = repeated.select(
-        F.col("conv_id").alias("of"), F.explode(F.slice("found", F.lit(2), F.size("found"))).alias("of_part"), "digest"
-    ).groupBy("of", "of_part").agg(F.collect_list("digest").alias("earlier"))
-    parts = parts.join(earlier, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")), "left")
+        "conv", F.explode(F.slice("found", F.lit(2), F.size("found"))).alias("part"), "digest"
+    ).groupBy("conv", "part").agg(F.collect_list("digest").alias("earlier"))
+    parts = parts.join(earlier, ["conv", "part"], "left")
 
     digests, seen = F.col("rows.digest"), F.coalesce("earlier", F.array().cast("array<string>"))
     first_fault = F.transform("rows", lambda r, i: F.when(r["fault"] == BLANK, BLANK).when(
@@ -198,9 +201,9 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     ).otherwise(r["fault"]))
     known = F.filter("rows.turn", lambda t: t.isNotNull())
     whole = parts.select(
-        "conv_id", F.struct("part", F.array_join("rows.initial", "").alias("roles"), F.array_join(first_fault, "").alias("faults")).alias("part"),
+        "conv", F.struct("part", F.array_join("rows.initial", "").alias("roles"), F.array_join(first_fault, "").alias("faults")).alias("part"),
         F.array_min(known).alias("first"), F.array_max(known).alias("last"), F.size(F.array_distinct(known)).alias("numbers"),
-    ).groupBy("conv_id").agg(
+    ).groupBy("conv").agg(
         F.sort_array(F.collect_list("part")).alias("parts"),
         F.coalesce(F.max("last") - F.min("first") + 1 - F.sum("numbers"), F.lit(0)).alias("gaps"),
     )
@@ -221,7 +224,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
 
     lengths = F.transform("parts.roles", lambda r: F.length(r))
     return whole.withColumn("repair", repair(_concat("parts.roles"), _concat("parts.faults"), lengths)).select(
-        "conv_id", "gaps", count(BLANK).alias("blank"), count(DUPLICATE).alias("duplicate"), count(CUT_OFF).alias("truncated"),
+        "conv.conv_id", "gaps", count(BLANK).alias("blank"), count(DUPLICATE).alias("duplicate"), count(CUT_OFF).alias("truncated"),
         "repair.illegal", "repair.cost", "repair.audit", F.arrays_zip(F.col("parts.part").alias("part"), F.col("repair.edits").alias("edits")).alias("edits"),
     )
 
@@ -232,17 +235,15 @@ def apply_repairs(turns: DataFrame, plans: DataFrame) -> DataFrame:
     ``edit`` is K for a kept turn, R for a changed role and I for an inserted
     turn, which has an empty text. Deleted turns are left out.
     """
-    of_part = plans.select(F.col("conv_id").alias("of"), F.inline("edits")).select("of", F.col("part").alias("of_part"), "edits")
-    order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "digest")
-    numbered = _in_order(turns).withColumn("number", F.row_number().over(order)).join(
-        of_part, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))
-    )
+    of_part = plans.select(F.struct("conv_id").alias("conv"), F.inline("edits"))
+    order = Window.partitionBy("conv", "part").orderBy("turn", "role", "digest")
+    numbered = _in_order(turns).withColumn("number", F.row_number().over(order)).join(of_part, ["conv", "part"])
     own = F.element_at(F.split("edits", " "), F.col("number"))
     one = numbered.select("*", F.posexplode(F.split(own, "")).alias("place", "letter")).where("letter not in ('D', '')")
     inserted = F.col("letter").isin("U", "A")
     role = F.when(F.lower("letter") == "u", "user").when(F.lower("letter") == "a", "assistant").otherwise(F.col("role"))
     return one.select(
-        "conv_id", "part", "number", "place", F.when(inserted, "I").when(F.col("letter") == "K", "K").otherwise("R").alias("edit"),
+        "conv.conv_id", "part", "number", "place", F.when(inserted, "I").when(F.col("letter") == "K", "K").otherwise("R").alias("edit"),
         F.when(~inserted, F.col("turn")).alias("turn"), role.alias("role"), F.when(inserted, "").otherwise(F.col("text")).alias("text"),
     )
 
