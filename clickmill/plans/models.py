@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.time import utc_date
 from clickmill.operators import funnel, metrics, quality, staging
+from clickmill.sources.markers import add_marker, names_in
 from clickmill.sources.tables import has_files
 
 STAGING_TABLE = "stg_events"
@@ -104,13 +105,16 @@ def incremental_stage_events(
     ``ingested_at`` reaches the parquet reader, so older row groups are
     skipped. The new high-water mark (the greatest ``ingested_at`` among
     the rows read, from a read of that column alone) is recorded at
-    ``mark_path`` after the write; without new rows it stays as it was. Returns the newly staged rows.
+    ``mark_path`` after the write, beside the earlier ones; without new rows it stays as it was. Returns the newly staged rows.
 
     Each run writes under its own ``since`` partition with dynamic overwrite:
     if a run dies after writing but before recording its mark, the retry
     (from the same mark) replaces that partition instead of adding the rows
-    a second time.
+    a second time. A first run on a table that already has rows of later
+    runs fails, since it would stage their rows again: the marks are lost.
     """
+    if since is None and set(names_in(spark, staged_path)) - {"run_since=-1", "_SUCCESS", "._SUCCESS.crc"}:
+        raise ValueError(f"{staged_path} has rows of several runs, but no mark says up to where; pass since")
     if since is not None and since.tzinfo is None:
         since = since.replace(tzinfo=timezone.utc)  # naive marks are UTC
     newer = raw if since is None else raw.where(F.col("ingested_at") > F.lit(since))
@@ -128,12 +132,8 @@ def incremental_stage_events(
         .partitionBy("run_since", "event_date")
         .parquet(staged_path)
     )
-    mark = newest if newest is not None else None if since is None else run_token
-    spark.createDataFrame([(mark,)], "micros long").select(
-        F.timestamp_micros("micros").alias("high_water_mark")
-    ).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(mark_path)
+    if newest is not None:
+        add_marker(spark, mark_path, f"micros={newest}")
     if not has_files(spark, staged_path):
         return read_staging(spark, staged_path)
     appended = spark.read.schema(f"{STAGED_TABLE_SCHEMA}, run_since long").parquet(staged_path).where(F.col("run_since") == run_token)
@@ -141,12 +141,9 @@ def incremental_stage_events(
 
 
 def read_high_water_mark(spark: SparkSession, mark_path: str) -> datetime | None:
-    """The mark recorded by the last incremental run, or None before the first."""
-    try:
-        rows = spark.read.parquet(mark_path).select(F.unix_micros("high_water_mark")).take(1)
-    except Exception:  # no mark recorded yet
-        return None
-    return EPOCH + timedelta(microseconds=rows[0][0]) if rows and rows[0][0] is not None else None
+    """The latest mark that an incremental run recorded, or None before the first."""
+    marks = [int(name.removeprefix("micros=")) for name in names_in(spark, mark_path) if name.startswith("micros=")]
+    return EPOCH + timedelta(microseconds=max(marks)) if marks else None
 
 
 def hourly_counts_backfill(parsed: DataFrame, path: str) -> DataFrame:

@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(warehouse, name))
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,13 +32,13 @@ def _filesystem(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
-    hadoop_path, fs = _filesystem(spark, path)
+    hadoop_path, fs = filesystem(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds at least one parquet data file."""
-    hadoop_path, fs = _filesystem(spark, path)
+    hadoop_path, fs = filesystem(spark, path)
     if not fs.exists(hadoop_path):
         return False
     files = fs.listFiles(hadoop_path, True)
@@ -77,7 +78,7 @@ def stream_path(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    hadoop_path, fs = _filesystem(spark, path)
+    hadoop_path, fs = filesystem(spark, path)
     if not any(c in path for c in "*?[{") and fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
         # The file source needs a folder or a glob. A one-character class on
         # the last character makes a glob that matches exactly this file.

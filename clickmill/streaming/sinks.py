@@ -1,10 +1,10 @@
 """Replay-safe sinks for streaming results that are replaced on every micro-batch.
 
 A complete-mode aggregate (or a merged feed) is written by ``foreachBatch``
-into one folder per batch id. A retried batch overwrites its own folder with
-the same content, and a folder only counts once Spark has written its
-``_SUCCESS`` marker, so readers always see one whole result. Older folders are never read once a newer one
-commits.
+into one of a few slots, which are used in turn, also after a restart. The
+number of folders therefore stays the same however long a query runs. A slot
+counts once it has the marker of its batch, which is written last, so readers
+always see one whole result; a retried batch writes the same slot again.
 """
 
 from __future__ import annotations
@@ -14,26 +14,23 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_EPOCH = re.compile(r"^epoch=(\d+)$")
+from clickmill.sources.markers import add_marker, names_in
+
+#: Results that are kept: the latest, and older ones for readers that are still at them.
+SLOTS = 5
+
+_BATCH = re.compile(r"^_batch=(\d+)$")
 
 
 def epoch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"epoch={batch_id:012d}")
+    """The slot that holds the result of ``batch_id``."""
+    return os.path.join(root, f"slot={batch_id % SLOTS}")
 
 
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose result folder under ``root`` is complete, ascending."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    epochs = []
-    for status in fs.listStatus(hadoop_path):
-        match = _EPOCH.match(status.getPath().getName())
-        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            epochs.append(int(match.group(1)))
-    return sorted(epochs)
+    """Batch ids whose result under ``root`` is complete, ascending."""
+    marks = (_BATCH.match(name) for slot in range(SLOTS) for name in names_in(spark, epoch_path(root, slot)))
+    return sorted(int(mark[1]) for mark in marks if mark)
 
 
 def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -50,26 +47,19 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
 
 
 def write_epoch(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's whole result to its own folder (idempotent on retry)."""
-    batch.write.mode("overwrite").parquet(epoch_path(root, batch_id))
+    """Write one batch's whole result to its slot, in place of an older one (idempotent on retry)."""
+    path = epoch_path(root, batch_id)
+    batch.write.mode("overwrite").parquet(path)  # takes away the old marker first
+    add_marker(batch.sparkSession, path, f"_batch={batch_id}")
 
 
-def snapshot_writer(root: str, keep: int = 5):
+def snapshot_writer(root: str):
     """A ``foreachBatch`` function that stores each batch's complete result.
 
     The result keeps Spark's partitions, so the state behind it is updated by
-    as many tasks. Of the folders written by this function, the last ``keep``
-    stay; folders of earlier runs are left alone.
+    as many tasks.
     """
-    written: list[int] = []
-
     def write(batch: DataFrame, batch_id: int) -> None:
         write_epoch(batch, root, batch_id)
-        if batch_id not in written:
-            written.append(batch_id)
-        while len(written) > keep:
-            spark = batch.sparkSession
-            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(epoch_path(root, written.pop(0)))
-            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
     return write

@@ -4,6 +4,8 @@ import json
 import os
 from datetime import datetime
 
+import pytest
+
 import brute
 from clickmill.operators import funnel, metrics, quality, staging
 from clickmill.plans import dashboard, ingest, models, raw_table
@@ -200,3 +202,20 @@ def test_dashboard_snapshot_on_odd_and_empty_tables(spark, odd_dir):
     assert [tuple(r) for r in empty.funnel.collect()] == [(None,) * 6]
     assert empty.total.collect()[0].total_events == 0
     assert empty.hourly.count() == empty.top_skus.count() == empty.recent.count() == 0
+
+
+def test_staging_without_its_mark_adds_no_row_twice(spark, small_dir, workdir):
+    raw = read_table(spark, small_dir, "raw_events")
+    cut = sorted(r.ingested_at for r in raw.select("ingested_at").collect())[100]
+    staged_path, mark_path = os.path.join(workdir, "stg"), os.path.join(workdir, "mark")
+    models.incremental_stage_events(spark, raw.where(raw.ingested_at <= cut), staged_path, mark_path)
+    # The first run's mark is lost: the next run stages everything anew in its place.
+    lost = os.path.join(workdir, "lost")
+    models.incremental_stage_events(spark, raw, staged_path, lost, models.read_high_water_mark(spark, lost))
+    assert models.read_staging(spark, staged_path).count() == staging.stage_events(raw).count()
+    # After a second run, a lost mark stops the job.
+    later = models.read_high_water_mark(spark, mark_path)
+    models.incremental_stage_events(spark, raw.limit(0), staged_path, lost, later)
+    models.incremental_stage_events(spark, raw, os.path.join(workdir, "two"), mark_path, later)
+    with pytest.raises(ValueError, match="no mark"):
+        models.incremental_stage_events(spark, raw, os.path.join(workdir, "two"), lost)

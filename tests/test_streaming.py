@@ -11,7 +11,7 @@ from clickmill.functions.time import utc_date
 from clickmill.operators import funnel, metrics, staging
 from clickmill.sources.tables import read_path, stream_path
 from clickmill.streaming import ingest as stream_ingest
-from clickmill.streaming import live
+from clickmill.streaming import live, sinks
 
 
 def _split_table(src: str, dest_dir: str, parts: int) -> list[str]:
@@ -189,3 +189,16 @@ def test_landed_file_stream_reads_only_new_files(spark, workdir):
     stored = stream_ingest.read_accepted(spark, sink, file_source=True).collect()
     assert len(stored) == 5
     assert sorted(r.line_no for r in stored if r.file_path.endswith("dt=2026-03-01/mobile-1-1.jsonl")) == [1, 3]
+
+
+def test_results_of_many_batches_and_restarts_keep_to_the_same_folders(spark, workdir):
+    root = os.path.join(workdir, "totals")
+    for start in (0, 7, 14):  # three runs, each with a writer of its own
+        write = sinks.snapshot_writer(root)
+        for batch_id in range(start, start + 7):
+            write(spark.range(batch_id).selectExpr("count(*) as total_events"), batch_id)
+            assert sinks.read_latest(spark, root, "total_events long").first().total_events == batch_id
+    assert len([name for name in os.listdir(root) if not name.startswith(".")]) == sinks.SLOTS
+    # A batch that died half-way leaves the result before it in place.
+    spark.range(3).selectExpr("id as total_events").write.mode("overwrite").parquet(sinks.epoch_path(root, 21))
+    assert sinks.read_latest(spark, root, "total_events long").first().total_events == 20
