@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 from datetime import datetime
 
@@ -32,7 +33,7 @@ from clickmill.schemas import INGEST_GROUP
 from clickmill.sources import kafka
 from clickmill.sources.tables import read_table, stream_table
 from clickmill.streaming import ingest as stream_ingest
-from clickmill.streaming import live
+from clickmill.streaming import live, mart
 
 
 def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -438,13 +439,19 @@ def ingest_to_mart(spark, warehouse, target=None, brokers=None, every=None):
     return flow.ingest_to_mart(spark, _records(spark, warehouse, brokers), store, every)
 
 
-def ingest_event_stream(spark, warehouse, target=None, brokers=None):
+def ingest_event_stream(spark, warehouse, target=None, brokers=None, every=None):
     """Stream topic records into the raw table, quarantining rejects; returns the stored rows."""
-    records = _records(spark, warehouse, brokers)
     root = target or session.scratch_path(spark, "ingest")
-    sink = os.path.join(root, "events")
-    stream_ingest.run_record_ingest(spark, records, sink, os.path.join(root, "_checkpoint"))
-    return stream_ingest.read_accepted(spark, sink)
+    flow.ingest_records(spark, _records(spark, warehouse, brokers), root, every)
+    return stream_ingest.read_accepted(spark, os.path.join(root, "events"))
+
+
+def funnel_mart_history(spark, warehouse, target=None):
+    """The funnel mart at the end of each storage date; later runs on ``target`` read only newly stored events."""
+    session.configure(spark)
+    root = target or session.scratch_path(spark, "funnel_history")
+    mart.update_mart(stream_table(spark, warehouse, "raw_events"), root)
+    return mart.mart_history(spark, root)
 
 
 def stream_ingest_counts(spark, warehouse):
@@ -558,6 +565,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--brokers", help="read the topic from these brokers (jobs that take brokers)")
     parser.add_argument("--every", help="go on at this pace until stopped, such as '1 minute' (jobs that take every)")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")  # such as the counts of an ingest
     spark = session.build_session(f"clickmill-{args.job}")
     job = globals()[args.job]
     params = inspect.signature(job).parameters
