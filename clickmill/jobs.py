@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill import session
 from clickmill.operators import files as landed
 from clickmill.operators import customers, funnel, latency, metrics, offsets, quality, staging, validation
-from clickmill.plans import dashboard, flow, history, ingest, models, raw_table, typed_reports
+from clickmill.plans import dashboard, event_store, flow, history, ingest, models, raw_table, typed_reports
 from clickmill.schemas import INGEST_GROUP
 from clickmill.sources import kafka
 from clickmill.sources.tables import read_table, stream_table
@@ -349,8 +349,16 @@ def dedupe_raw_events(spark, warehouse):
     return raw_table.write_deduplicated(raw, session.scratch_path(spark, "raw_events_deduplicated"))
 
 
+def event_store_versions(spark, warehouse, user_ids=("usr_1000",), target=None):
+    """Load the raw events into a versioned store, remove replays, recover lost records, erase users; one row per version."""
+    return event_store.repaired_store(
+        spark, _read(spark, warehouse, "raw_events"), _read(spark, warehouse, "event_messages"), user_ids,
+        target or session.scratch_path(spark, "event_store"),
+    ).history()
+
+
 def erase_user_events(spark, warehouse, user_ids=("usr_1000",), target=None):
-    """The raw table without the given users' events; staging and mart are rebuilt from it."""
+    """The stored events without those of the given users; staging and mart are rebuilt from them."""
     raw = _read(spark, warehouse, "raw_events")
     return history.erase_user_events(spark, raw, user_ids, target or session.scratch_path(spark, "erasure"))
 

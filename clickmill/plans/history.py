@@ -5,18 +5,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.json import decode_payload
 from clickmill.operators import staging
 from clickmill.operators.files import RETRY_MARKER, judge_lines
 from clickmill.operators.offsets import group_positions
 from clickmill.operators.quality import dedupe_raw_events
 from clickmill.operators.validation import OK, judge
 from clickmill.plans import models
-from clickmill.plans.raw_table import RAW_COLUMNS, stored_positions_in_range
-from clickmill.schemas import RAW_EVENTS
+from clickmill.plans.event_store import EventStore
+from clickmill.plans.raw_table import stored_positions_in_range
 
 POSITION = ["src_partition", "src_offset"]
 TYPED = ["user_id", "session_id", "event_type", "sku", "price", "event_at"]
@@ -58,33 +57,24 @@ def unify_event_history(raw: DataFrame, messages: DataFrame, lines: DataFrame, p
     return raw.sparkSession.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
-def plain_user(user_id: Column) -> Column:
-    """A user id without outer white space of any kind, in lower case."""
-    return F.lower(F.regexp_replace(user_id, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
-
-
 def erase_user_events(spark: SparkSession, raw: DataFrame, user_ids: Iterable[str], root: str) -> DataFrame:
-    """Write the raw table without the events of ``user_ids`` and rebuild what derives from it.
+    """Erase the events of ``user_ids`` from the event store at ``root`` and rebuild what derives from it.
 
-    Variants of an id that differ in case or outer white space go too. Below
-    ``root`` are then the new raw table, staging and mart, and ``erasures``
-    with the number of rows that went. The old table is not touched: switch
-    readers over, then delete it. Returns the remaining rows.
+    An empty store first takes over ``raw``; later runs work on what the
+    store holds. Variants of an id that differ in case or outer white space go
+    too. The store's live version changes in one step. Its history tells the
+    number of erased rows, and ``erasures`` the number and any older folders that are
+    left to delete. Staging and mart are rebuilt below ``root``. Returns the remaining rows.
     """
-    ids = spark.createDataFrame([(u,) for u in user_ids], "given string").select(plain_user(F.col("given")).alias("given"))
-    decoded = decode_payload(raw, "event_json", fields=("user_id",))
-    remaining = decoded.withColumn("plain", plain_user(F.col("user_id"))).join(
-        F.broadcast(ids), F.col("plain") == F.col("given"), "left_anti"
-    )
-    table = os.path.join(root, "raw_events")
-    remaining.select(*RAW_COLUMNS).write.mode("overwrite").parquet(table)
-    kept = spark.read.schema(RAW_EVENTS).parquet(table)
-    erased = raw.count() - kept.count()
-    spark.createDataFrame([(erased,)], "erased_rows long").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(root, "erasures")
-    )
-    models.refresh_models(spark, kept, root)
-    return kept
+    store = EventStore(spark, root)
+    if not store.versions():
+        store.load(raw)
+    left = store.erase(user_ids)
+    spark.createDataFrame(
+        [(store.versions()[-1]["removed_rows"], left)], "erased_rows long, folders_to_delete array<string>"
+    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "erasures"))
+    models.refresh_models(spark, store.read(), root)
+    return store.read()
 
 
 def audit_ingest_losses(
