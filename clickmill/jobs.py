@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import session
 from clickmill.operators import files as landed
-from clickmill.operators import customers, funnel, latency, metrics, offsets, quality, staging, validation
+from clickmill.operators import (
+    buyers, credit, customers, funnel, latency, metrics, offsets, quality, staging, validation, visits,
+)
 from clickmill.plans import dashboard, event_store, flow, history, ingest, models, raw_table, typed_reports
 from clickmill.schemas import INGEST_GROUP
 from clickmill.sources import kafka
@@ -51,6 +53,11 @@ def _staged(spark, warehouse, *columns: str) -> DataFrame:
     return staging.stage_events(_read(spark, warehouse, "raw_events"), columns=columns or None)
 
 
+def _typed_once(spark, warehouse, *columns: str) -> DataFrame:
+    """Staged events stored with the named columns, for reports that read them several times."""
+    return session.stored(_staged(spark, warehouse, *columns).select(*columns), "typed_events")
+
+
 def _records(spark, warehouse, brokers: str | None) -> DataFrame:
     """Topic records as a stream: from ``brokers``, or else from the stored table."""
     session.configure(spark)
@@ -276,6 +283,45 @@ def campaign_revenue(spark, warehouse):
     return customers.campaign_revenue(staging.stage_with_payload(_read(spark, warehouse, "raw_events")))
 
 
+def campaign_credit(spark, warehouse):
+    """Buyers shared among all campaign sources on their way, by what would be lost without each."""
+    return credit.campaign_credit(staging.stage_with_payload(_read(spark, warehouse, "raw_events")))
+
+
+def customer_scores(spark, warehouse):
+    """Buyers scored from 1 to 5 by how recently, how often and for how much they ordered."""
+    return buyers.customer_scores(_staged(spark, warehouse, "user_id", "event_type", "price", "event_at"))
+
+
+def recommend_skus(spark, warehouse):
+    """Five SKUs for each buyer that buyers of the same products ordered most."""
+    return buyers.recommend_skus(_staged(spark, warehouse, "user_id", "event_type", "sku"))
+
+
+def ordered_funnel(spark, warehouse):
+    """Viewers per date who went on to add and then to order within 24 hours."""
+    return visits.ordered_funnel(_typed_once(spark, warehouse, "user_id", "event_type", "event_at"))
+
+
+def user_visits(spark, warehouse):
+    """Whole visits of each user, told apart by pauses of more than 30 minutes."""
+    return visits.user_visits(
+        _typed_once(spark, warehouse, "user_id", "session_id", "event_type", "sku", "price", "event_at")
+    )
+
+
+def order_list_prices(spark, warehouse):
+    """Every order beside its SKU's list price on that date."""
+    return visits.order_list_prices(
+        _typed_once(spark, warehouse, "user_id", "session_id", "event_type", "sku", "price", "event_at")
+    )
+
+
+def unusual_hours(spark, warehouse):
+    """Every hour's events, and whether they are far from usual for that hour of the week."""
+    return metrics.unusual_hours(unify_event_history(spark, warehouse))
+
+
 def dashboard_snapshot(spark, warehouse, as_of=None):
     """The dashboard's five results from one consistent read, as (section, item, error) rows."""
     try:

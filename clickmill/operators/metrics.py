@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.format import money_text, thousands
 from clickmill.functions.math import money_parts, money_sum, money_total, pct, round_price
-from clickmill.functions.time import seconds_between, utc_date, utc_hour
+from clickmill.functions.time import MICROS_PER_HOUR, seconds_between, utc_date, utc_hour
 from clickmill.functions.json import decode_payload
 from clickmill.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW
+from clickmill.session import stored
 
 LOOK_BACK = "INTERVAL 24 HOURS"
 
@@ -261,3 +262,27 @@ def future_dated_events(parsed: DataFrame) -> DataFrame:
     )
 
 
+
+
+def unusual_hours(history: DataFrame, tolerance: float = 6.0) -> DataFrame:
+    """Every hour of each date with events, and whether its count is far from what is usual at that hour of the week.
+
+    Usual is the median of all hours with the same weekday and time, and far
+    is ``tolerance`` times the median deviation of all hours. Events are counted once; all
+    else works on a row per hour.
+    """
+    hour = F.floor(F.unix_micros("event_at") / MICROS_PER_HOUR)
+    counts = stored(history.where("event_at is not null").groupBy(hour.alias("hour")).count(), "hourly_totals")
+    day = F.floor(F.col("hour") / 24)
+    every = counts.select(day.alias("day")).distinct().select(F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour"))
+    hours = every.join(counts, "hour", "left").select("hour", F.coalesce("count", F.lit(0)).alias("event_count"))
+    expected = hours.groupBy((F.pmod(F.col("hour"), F.lit(168))).alias("slot")).agg(F.median("event_count").alias("expected"))
+    usual = F.when(F.col("expected") < 1, 1.0).otherwise(F.col("expected"))
+    rated = hours.withColumn("slot", F.pmod(F.col("hour"), F.lit(168))).join(expected, "slot").withColumn(
+        "deviation", (F.col("event_count") - F.col("expected")) / usual
+    )
+    typical = rated.agg(F.median(F.abs("deviation")).alias("typical"))
+    return rated.join(F.broadcast(typical)).select(
+        F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("hour"), "event_count", "expected", "deviation",
+        (F.abs("deviation") > tolerance * F.col("typical")).alias("unusual"),
+    )
