@@ -35,7 +35,7 @@ from clickmill.schemas import INGEST_GROUP
 from clickmill.sources import kafka
 from clickmill.sources.tables import read_table, stream_table
 from clickmill.streaming import ingest as stream_ingest
-from clickmill.streaming import live, mart
+from clickmill.streaming import follow_ups, live, mart
 
 
 def _read(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -597,6 +597,23 @@ def stream_daily_active_users(spark, warehouse):
     return _live(spark, warehouse, "daily_active_users")
 
 
+def _followed(spark, warehouse, target, name, writer) -> str:
+    session.configure(spark)
+    root = target or session.scratch_path(spark, name)
+    follow_ups.follow(stream_table(spark, warehouse, "raw_events"), writer, root)
+    return root
+
+
+def stream_order_views(spark, warehouse, target=None):
+    """Each order with the page view it came from, matched as events arrive."""
+    return follow_ups.order_views(spark, _followed(spark, warehouse, target, "order_views", follow_ups.order_view_writer))
+
+
+def cart_reminders(spark, warehouse, target=None):
+    """Carts without an order within a day, reminded of and withdrawn as events arrive."""
+    return follow_ups.open_reminders(spark, _followed(spark, warehouse, target, "reminders", follow_ups.reminder_writer))
+
+
 def live_dashboard_refresh(spark, warehouse, target=None, every=None):
     """Refresh every live dashboard metric, once or at a pace; returns (section, item) rows."""
     session.configure(spark)
