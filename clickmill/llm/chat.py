@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickmill.session import stored
+
 #: Strings with a meaning in this template or in other common ones.
 CONTROL = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 END_OF_TURN = "</s>\n"
@@ -73,7 +75,7 @@ def format_conversations(conversations: DataFrame, budget: int = 1024, history:
     numbers are put in order of role and text; repeated rows stay; a null
     ``conv_id`` is a conversation of its own.
     """
-    turns = _turns_with_running_sums(conversations)
+    turns = stored(_turns_with_running_sums(conversations), "chat_turns")  # read several times below
     systems = turns.where("number = 0 and is_system").select(
         F.col("conv_id").alias("of"), F.col("tokens").alias("system_tokens"), F.struct("head", "body").alias("system")
     )

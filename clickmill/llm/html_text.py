@@ -24,6 +24,12 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+NOT_PARAGRAPHS = BLOCK_TAGS - {"p"}
+#: Elements that end an open one of their kind, unless one of these lies between.
+BETWEEN = {
+    **dict.fromkeys(("li", "dt", "dd"), BLOCK_TAGS - frozenset("address div p li dt dd".split())),
+    **dict.fromkeys(("tr", "td", "th"), frozenset(["table"])),
+}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
 SILENT_TAGS = frozenset(
@@ -84,8 +90,9 @@ class BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
-            if self.open and tag in ("p", "li", "tr", "td", "th", "dt", "dd"):  # these end an open one of their kind
-                self.leave(tag, within=("ul", "ol", "table", "div", "article", "section", "dl", "body"))
+            self.leave("p", within=NOT_PARAGRAPHS)  # a paragraph ends where any block starts
+            if tag in BETWEEN:
+                self.leave(tag, within=BETWEEN[tag])
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID_TAGS:
@@ -106,7 +113,7 @@ class BlockReader(HTMLParser):
         self.silent += tag in SILENT_TAGS
         self.links += tag == "a"
 
-    def leave(self, tag: str, within: tuple[str, ...] = ()) -> None:
+    def leave(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 for gone in self.open[i:]:
@@ -129,18 +136,21 @@ class BlockReader(HTMLParser):
                 self.linked += len(data)
 
 
-def content_evidence(block: Block) -> float:
-    """How much dearer it is to call the block boilerplate than content; negative for boilerplate."""
-    score = 0.3 + min(len(block.text), 400) / 200 - 4 * min(1.0, block.linked / len(block.text))
+def content_evidence(block: Block, longest: int = 0) -> float:
+    """How much dearer it is to call the block boilerplate than content; negative for boilerplate.
+
+    Where nothing names the article and the page has long texts, short ones tell little: they go with their neighbours.
+    """
+    score = 0.3 - min(longest, 400) / 267 + min(len(block.text), 400) / 133 - 4 * min(1.0, block.linked / len(block.text))
     score += 1.0 if block.heading else 0.0
     score += 0.5 if block.text[-1] in ".!?:;\"'”»)" else 0.0
-    return score + 6 * block.in_article - 14 * block.in_aside - 7 * block.doubtful
+    return score + 6 * block.in_article - 14 * block.in_aside - 5.5 * block.doubtful
 
 
 def smoothness(a: Block, b: Block) -> float:
     """Price of labelling two blocks differently: high where they hang close together in the tree."""
     shared = next((i for i, (x, y) in enumerate(zip(a.path, b.path)) if x != y), min(len(a.path), len(b.path)))
-    return 2.0 / (len(a.path) + len(b.path) - 2 * shared + 1)
+    return 18.0 / (len(a.path) + len(b.path) - 2 * shared + 1) ** 2
 
 
 def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -202,7 +212,8 @@ def main_text(html: str | None) -> str:
         if before is not None and before < i - 1:  # siblings with something else between them
             edges.append((before, i, smoothness(blocks[before], block)))
         last_of_parent[parent] = i
-    kept = minimum_cut([content_evidence(b) for b in blocks], edges)
+    longest = max((len(b.text) - b.linked for b in blocks), default=0)
+    kept = minimum_cut([content_evidence(b, longest) for b in blocks], edges)
     return "\n\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

@@ -1,4 +1,6 @@
-"""Token ids as packed matrices that a training loop can map into memory.
+"""Token ids as the rows of packed matrices, in a table.
+
+A training loop reads a batch of rows and stacks their arrays.
 
 Every task packs its own documents: longest piece first, each into the open
 row with the least sufficient room, which a segment tree over room sizes

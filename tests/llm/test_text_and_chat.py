@@ -1,4 +1,5 @@
 import hashlib
+import random
 import time
 from collections import defaultdict
 
@@ -103,3 +104,31 @@ def test_mix_reaches_the_target_weights(documents):
     again = mixing.mix_sources(documents(rows), {"big": 0.5, "small": 0.5})
     assert mixed.exceptAll(again).isEmpty() and mixed.groupBy("doc_id", "copy").count().where("count > 1").isEmpty()
     assert mixing.mix_sources(documents(rows).limit(0)).count() == 0
+
+
+def test_boilerplate_after_an_unclosed_paragraph_stays_out():
+    text = "A paragraph of the article, long enough to tell that it is one of its own. " * 2
+    for tag in ("nav", "form", "aside", "footer", "header", "menu", "dialog"):
+        page = f"<body><p>{text}<{tag}><p>Leave this out.<p>This too.</{tag}><article><p>{text}<li>one<li>two</article>"
+        assert "eave" not in html_text.main_text(page) and "too" not in html_text.main_text(page)
+        assert html_text.main_text(page).endswith("one\n\ntwo")
+
+
+def test_neighbours_decide_where_no_tag_or_name_tells():
+    """Made-up pages of plain divisions: the cut labels more blocks rightly than each block's own score."""
+    chance, right = random.Random(2), {"cut": 0, "alone": 0}
+    for _ in range(60):
+        def text(least, most):
+            return " ".join(chance.choices(["stone", "river", "under", "a", "light"], k=chance.randint(least, most)))
+
+        menu = [f"<div>{text(1, 2)} menu</div>" if chance.random() < 0.3 else f"<div><a href='x'>{text(1, 3)} menu</a></div>" for _ in range(8)]
+        body = [f"<div>{text(1, 3) if chance.random() < 0.3 else text(40, 90)} body.</div>" for _ in range(8)]
+        reader = html_text.BlockReader()
+        page = f"<div>{''.join(menu)}</div><div>{''.join(body)}</div><div>{''.join(menu)}</div>"
+        reader.feed(page)
+        reader.finish()
+        longest = max(len(b.text) - b.linked for b in reader.blocks)
+        alone = [b.text for b in reader.blocks if html_text.content_evidence(b, longest) > 0]
+        for name, kept in (("cut", html_text.main_text(page).split("\n\n")), ("alone", alone)):
+            right[name] += sum("body" in t for t in kept) - sum("menu" in t for t in kept)
+    assert right["cut"] > 0.97 * 480 and right["alone"] < 0.9 * 480
