@@ -77,6 +77,10 @@ def split_words(texts: list[str]) -> Words:
     return Words(trigrams, starts, script[np.minimum(points[first], CODE_POINTS - 1)], text, first - text_starts[text])
 
 
+#: Words of a long text that are labelled one after the other, and a score that no other can outweigh.
+STRETCH_WORDS, FORCED = 2000, 1e9
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -91,7 +95,51 @@ class LanguageModel:
 
 
 def best_labels(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi labels of all words; ``text`` says which text a word is of, in order.
+    """Viterbi labels of all words; ``text`` says which text a word is of, in order."""
+    ends = np.flatnonzero(np.r_[text[1:] != text[:-1], True]) + 1 if len(text) else np.empty(0, int)
+    sizes = np.diff(np.r_[0, ends])
+    short = np.repeat(sizes <= 2 * STRETCH_WORDS, sizes)
+    labels = np.zeros(len(scores), np.int16)
+    labels[short] = labels_together(scores[short], text[short], penalty)
+    for end, size in zip(ends, sizes):
+        if size > 2 * STRETCH_WORDS:
+            labels[end - size:end] = labels_by_stretches(scores[end - size:end], penalty)
+    return labels
+
+
+def labels_by_stretches(scores: np.ndarray, penalty: float) -> np.ndarray:
+    """Viterbi labels of one long text, whose stretches advance together.
+
+    A table per stretch holds the best total for each label of its first and
+    of its last word. Joining the tables gives these labels for all stretches, which are then labelled between them.
+    """
+    n, n_labels = scores.shape
+    n_stretches = -(-n // STRETCH_WORDS)
+    filled = np.zeros((n_stretches * STRETCH_WORDS, n_labels))  # words of no weight at the end change nothing
+    filled[:n] = scores
+    steps = filled.reshape(n_stretches, STRETCH_WORDS, n_labels).transpose(1, 0, 2)
+    best = np.where(np.eye(n_labels, dtype=bool), steps[0][:, None, :], -np.inf)
+    for now in steps[1:]:
+        best = np.maximum(best, best.max(axis=2, keepdims=True) - penalty) + now[:, None, :]
+
+    total, ways = np.zeros(n_labels), []
+    for table in best:
+        top = total.argmax()
+        stays = total >= total[top] - penalty
+        entered = np.where(stays, total, total[top] - penalty)[:, None] + table
+        ways.append((entered.argmax(axis=0), np.where(stays, np.arange(n_labels), top)))
+        total = entered.max(axis=0)
+    forced, last = scores.astype(np.float64), total.argmax()
+    for stretch in range(n_stretches - 1, -1, -1):
+        first_of, before = ways[stretch]
+        forced[min((stretch + 1) * STRETCH_WORDS, n) - 1, last] += FORCED
+        forced[stretch * STRETCH_WORDS, first_of[last]] += FORCED
+        last = before[first_of[last]]
+    return labels_together(forced, np.arange(n) // STRETCH_WORDS, penalty)
+
+
+def labels_together(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarray:
+    """Viterbi labels of all words of texts of ordinary length.
 
     All texts advance together, one word a step; the longest come first, so
     that those still running are always a leading part of the arrays.

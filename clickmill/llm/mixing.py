@@ -71,18 +71,18 @@ def mix_sources(
     """
     columns = [c for c in documents.columns if c.lower() != "copy"]
     rates = repetition_rates(documents, weights, temperature, epochs)
-    cdfs = rates.select(F.col("source").alias("_of"), poisson_cdf(F.col("rate")).alias("_cdf"))
+    cdfs = rates.select(F.col("source").alias("of"), poisson_cdf(F.col("rate")).alias("cdf"))
     key = F.coalesce(F.xxhash64("doc_id") + F.when(F.col("doc_id").isNotNull(), 0), F.xxhash64("text"))
     draw = uniform(key, seed)
-    copies = (
-        documents.select(*columns, key.alias("_key"), draw.alias("_draw"))
-        .join(cdfs, F.col("source").eqNullSafe(F.col("_of")))
-        .withColumn("_n", F.size(F.filter("_cdf", lambda c: c <= F.col("_draw"))))
-        .where("_n > 0")
-        .select(*columns, "_key", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
+    copies = (  # rows are wrapped, so that no column of theirs can clash
+        documents.select(F.struct(*columns).alias("row"), key.alias("key"), draw.alias("draw"))
+        .join(cdfs, F.col("row.source").eqNullSafe(F.col("of")))
+        .withColumn("n", F.size(F.filter("cdf", lambda c: c <= F.col("draw"))))
+        .where("n > 0")
+        .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
     )
-    place = F.xxhash64("_key", "copy", F.lit(seed + 1))
-    return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*columns, "copy")
+    place = F.xxhash64("key", "copy", F.lit(seed + 1))
+    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*", "copy")
 
 
 def mixed_corpus(spark, warehouse):

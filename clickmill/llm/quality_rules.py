@@ -186,13 +186,14 @@ def keep_passing(
     never goes because another one with its ``doc_id``, or none, was rejected.
     """
     rejected = _judged(documents, labels, stratum, max_false_rejection, error_level).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("stratum").alias("_stratum")
+        "doc_id", "text_hash", "stratum"
     )
+    row = documents.select(F.struct("*").alias("row"))  # wrapped, so that no column of theirs can clash
     same = (
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-        & F.col(stratum).cast("string").eqNullSafe(F.col("_stratum"))
+        F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+        & F.col("row")[stratum].cast("string").eqNullSafe(F.col("stratum"))
     )
-    return documents.join(rejected, same, "left_anti")
+    return row.join(rejected, same, "left_anti").select("row.*")
 
 
 def document_rules(spark, warehouse):

@@ -236,11 +236,12 @@ def keep_first_of_group(documents: DataFrame, shingle_words: int = 4, max_bits:
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
     alone = F.when(F.col("component_id").isNull(), F.col("fp"))
     text_hash = F.coalesce("text_hash", F.lit(0)).alias("text_hash")  # never null; gives both keys the same type
-    order = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", text_hash).alias("_row"))
-    first = groups.groupBy("component_id", alone).agg(F.min(order).alias("first")).select("first._row")
+    order = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", text_hash).alias("key"))
+    first = groups.groupBy("component_id", alone).agg(F.min(order).alias("first")).select("first.key")
     # One key for the join and for dropping repeats, so that the texts are shuffled once.
-    found = documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(first, "_row", "left_semi")
-    return found.dropDuplicates(["_row"]).select(*documents.columns)
+    # Whole rows are wrapped, so that no column of theirs can have the key's name.
+    keyed = documents.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicates(spark, warehouse):
