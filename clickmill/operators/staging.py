@@ -93,7 +93,9 @@ def stage_with_payload(raw: DataFrame) -> DataFrame:
 def encode_events(raw: DataFrame) -> DataFrame:
     """Serialise stored events back to the six-key wire form, nulls written out.
 
-    ``timestamp`` is the original event-time text; ``price`` is a JSON number.
+    ``timestamp`` is the original event-time text; a time sent as a number
+    becomes the text of that number, which parses to no time, as before.
+    ``price`` is a JSON number.
     """
     decoded = decode_payload(raw, "event_json", with_time_json=True,
                              fields=("event_type", "user_id", "session_id", "sku", "price"))

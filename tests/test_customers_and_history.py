@@ -94,7 +94,8 @@ def test_hourly_series(spark, warehouse, raw):
     got = {r.event_type: r for r in jobs.hourly_series(spark, warehouse).collect()}
     assert set(got) == set(want)
     for event_type, points in want.items():
-        assert got[event_type].event_counts == [n for _, n in points] and len(got[event_type].hours) == len(points)
+        assert got[event_type].event_counts == [n for _, n in points]
+        assert got[event_type].hours == [hour for hour, _ in points]
 
 
 def test_reports_from_the_stored_table(spark, warehouse, raw, workdir):
@@ -160,14 +161,27 @@ def test_history_counts_each_position_once(spark, warehouse, raw):
             free.append(r)
         elif at not in first or (stored["ingested_at"], stored["event_json"]) < first[at][0]:
             first[at] = ((stored["ingested_at"], stored["event_json"]), r)
-    n_stored = sum(map(_is_staged, [*free, *(r for _, r in first.values())]))
-    n_topic = sum(valid and (p, o) not in first for p, o, valid, _ in brute.validate(messages))
+    typed = ("user_id", "session_id", "event_type", "sku", "price", "event_at")
+    want = [
+        ("stored", *[r[c] for c in typed], r["src_partition"], r["src_offset"], None, None)
+        for r in [*free, *(r for _, r in first.values())] if _is_staged(r)
+    ]
+    values = {(m["src_partition"], m["src_offset"]): m["value"] for m in messages}
+    for partition, offset, valid, _ in brute.validate(messages):
+        if valid and (partition, offset) not in first:
+            r = brute.R.parse_row(values[partition, offset])
+            want.append(("topic", *[r[c] for c in typed], partition, offset, None, None))
     paths = {r["file_path"] for r in lines}
-    once = [r for r in lines if "/retry/" not in r["file_path"] or r["file_path"].replace("/retry/", "/") not in paths]
-    n_file = sum(r[3] for r in brute.landed_file_inventory(once))
-    history = jobs.unify_event_history(spark, warehouse)
-    got = {r.source: r["count"] for r in history.groupBy("source").count().collect()}
-    assert got == {k: n for k, n in (("stored", n_stored), ("topic", n_topic), ("file", n_file)) if n}
+    for line in lines:
+        if "/retry/" in line["file_path"] and line["file_path"].replace("/retry/", "/") in paths:
+            continue
+        text = line["line"].removesuffix("\r")
+        text = text.removeprefix("\ufeff") if line["line_no"] == 1 else text
+        if text.strip() and brute.R.reason_of(text) == "ok":
+            r = brute.R.parse_row(text)
+            want.append(("file", *[r[c] for c in typed], None, None, line["file_path"], line["line_no"]))
+    assert {r[0] for r in want} == {"stored", "topic", "file"}
+    assert _rows(jobs.unify_event_history(spark, warehouse)) == brute.normalize(want)
 
 
 def test_a_lasting_store_goes_on_where_it_stopped(spark, warehouse, workdir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import reference_rules as R
 from clickmill.functions.time import parse_event_time
 from clickmill.operators import staging, validation
+from clickmill.schemas import RAW_EVENTS
 
 # A made-up base event; each case below changes it.
 BASE = {
@@ -186,3 +187,13 @@ def test_stored_payload_keeps_last_value_of_a_repeated_key(spark):
     assert [k for k, _ in first].count("event_type") == 1
     assert dict(first)["event_type"] == "page_view" and dict(first)["price"] == 1.5
     assert stored[2] == spaced.strip()
+
+
+def test_numeric_times_are_encoded_as_their_text(spark):
+    # Made-up event with a time in milliseconds.
+    rows = [('{"event_type": "page_view", "user_id": "u", "timestamp": 1772323200000}', None, 0, 1)]
+    raw = spark.createDataFrame(rows, RAW_EVENTS)
+    wire = staging.encode_events(raw).first().wire
+    assert json.loads(wire)["timestamp"] == "1772323200000"
+    again = spark.createDataFrame([(wire, None, 0, 1)], RAW_EVENTS)
+    assert staging.parse_raw_events(again).collect() == staging.parse_raw_events(raw).collect()
