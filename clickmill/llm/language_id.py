@@ -80,6 +80,9 @@ def split_words(texts: list[str]) -> Words:
 #: Words of a long text that are labelled one after the other, and a score that no other can outweigh.
 STRETCH_WORDS, FORCED = 2000, 1e9
 
+#: Words from which a text is labelled in stretches; shorter ones cost less together with others.
+LONG_WORDS = 100_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -98,11 +101,11 @@ def best_labels(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndar
     """Viterbi labels of all words; ``text`` says which text a word is of, in order."""
     ends = np.flatnonzero(np.r_[text[1:] != text[:-1], True]) + 1 if len(text) else np.empty(0, int)
     sizes = np.diff(np.r_[0, ends])
-    short = np.repeat(sizes <= 2 * STRETCH_WORDS, sizes)
+    short = np.repeat(sizes <= LONG_WORDS, sizes)
     labels = np.zeros(len(scores), np.int16)
     labels[short] = labels_together(scores[short], text[short], penalty)
     for end, size in zip(ends, sizes):
-        if size > 2 * STRETCH_WORDS:
+        if size > LONG_WORDS:
             labels[end - size:end] = labels_by_stretches(scores[end - size:end], penalty)
     return labels
 

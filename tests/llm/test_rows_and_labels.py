@@ -46,6 +46,7 @@ def test_labels_of_words_are_the_best_of_all_labellings():
 
 def test_long_texts_are_labelled_as_well_in_stretches(monkeypatch):
     monkeypatch.setattr(language_id, "STRETCH_WORDS", 7)
+    monkeypatch.setattr(language_id, "LONG_WORDS", 14)
     chance = np.random.default_rng(4)
     for n in (15, 21, 100, 333):
         for penalty in (0.5, 3.0):
