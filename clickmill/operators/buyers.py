@@ -12,6 +12,11 @@ from clickmill.session import stored
 
 SCORES = 5
 
+# Recommendations: rows that a task makes from its baskets, and pairs of SKUs of
+# which every task gets a copy (tens of MB).
+ROWS_PER_TASK = 1_000_000
+SHARED_IN_EACH_TASK = 500_000
+
 
 def _least_values(rows: DataFrame, column: str, n_rows: int) -> dict[int, object]:
     """The least value of ``column`` that gets each score, by the share of rows with a lower value.
@@ -49,22 +54,42 @@ def customer_scores(staged: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_out(sets: DataFrame, n_rows: int) -> DataFrame:
+    """The sets in as many partitions as the ``n_rows`` rows made from them need."""
+    return sets.repartition(1 + n_rows // ROWS_PER_TASK, "set")
+
+
 def recommend_skus(staged: DataFrame, limit: int = 5) -> DataFrame:
     """For each buyer, the SKUs that buyers of their own SKUs ordered most.
 
     Buyers with the same set of SKUs get the same recommendations, which are
-    worked out once per set.
+    worked out once per set. A set meets nearly every product once for each of
+    its SKUs, far more rows than the stored sets have, so the sets are dealt
+    out by that number. While the table of shared buyers is small, each task
+    has all of it and adds up the scores of its own sets without a shuffle.
     """
     orders = staged.where((F.col("event_type") == ORDER_PLACED) & F.col("user_id").isNotNull() & F.col("sku").isNotNull())
     baskets = stored(orders.groupBy("user_id").agg(F.array_sort(F.collect_set("sku")).alias("skus")), "baskets")
-    sets = stored(baskets.groupBy("skus").agg(F.count("*").alias("users")), "distinct_baskets")
-    one = sets.select("skus", "users", F.explode("skus").alias("sku"))
-    shared = one.select("sku", "users", F.explode("skus").alias("other")).where("sku <> other").groupBy("sku", "other").agg(
-        F.sum("users").alias("shared")
+    sets = stored(
+        baskets.groupBy("skus").agg(F.count("*").alias("users")).withColumn("set", F.monotonically_increasing_id()),
+        "distinct_baskets",
+    )
+    n_pairs = sets.agg(F.sum(F.size("skus").cast("long") * F.size("skus"))).first()[0] or 0
+    pairs = _dealt_out(sets, n_pairs).select("skus", "users", F.explode("skus").alias("sku")).select(
+        "sku", "users", F.explode("skus").alias("other")
+    )
+    # A SKU is paired with itself too: that row tells in how many sets it is.
+    shared = stored(pairs.groupBy("sku", "other").agg(F.sum("users").alias("shared"), F.count("*").alias("sets")), "shared_buyers")
+    size = shared.groupBy("sku").agg(F.count("*").alias("others"), F.max("sets").alias("sets")).agg(
+        F.sum("others").alias("shared"), F.sum(F.col("others") * F.col("sets")).alias("scored")
+    ).first()
+    if (size.shared or 0) <= SHARED_IN_EACH_TASK:
+        shared = F.broadcast(shared)
+    scores = _dealt_out(sets, size.scored or 0).select("set", F.explode("skus").alias("sku")).join(
+        shared.select("sku", "other", "shared"), "sku"
+    ).groupBy("set", "other").agg(F.sum("shared").alias("score"), F.bool_or(F.col("sku") == F.col("other")).alias("own"))
+    best = Window.partitionBy("set").orderBy(F.col("score").desc(), "other")
+    chosen = scores.where("not own").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
+    return baskets.join(chosen.join(sets.select("set", "skus"), "set"), "skus").select(
+        "user_id", "rank", F.col("other").alias("sku"), "score"
     )
-    scores = one.select("skus", "sku").join(shared, "sku").where(~F.array_contains("skus", F.col("other"))).groupBy(
-        "skus", "other"
-    ).agg(F.sum("shared").alias("score"))
-    best = Window.partitionBy("skus").orderBy(F.col("score").desc(), "other")
-    chosen = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
-    return baskets.join(chosen, "skus").select("user_id", "rank", F.col("other").alias("sku"), "score")
