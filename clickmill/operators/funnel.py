@@ -69,6 +69,12 @@ def conversion_funnel(staged: DataFrame) -> DataFrame:
     return totals.select("total_visitors", "total_adds", "total_purchases", *mart_rates())
 
 
+def grouped_funnel(staged: DataFrame, key: str) -> DataFrame:
+    """The funnel mart's columns for each value of the column ``key``."""
+    totals = _totals(user_journey(staged.select(key, "user_id", "event_type"), (key,)), (key,))
+    return totals.select(key, "total_visitors", "total_adds", "total_purchases", *mart_rates())
+
+
 def _dashboard_funnel_columns() -> list[Column]:
     """The dashboard funnel's columns over user totals, in display order."""
     return [
@@ -154,16 +160,7 @@ def daily_funnel(staged: DataFrame, event_date: Column | None = None) -> DataFra
     dated = staged.where(F.col("event_at").isNotNull()).select(
         date.alias("event_date"), "user_id", "event_type"
     )
-    totals = _totals(user_journey(dated, ("event_date",)), ("event_date",))
-    return totals.select(
-        "event_date",
-        "total_visitors",
-        "total_adds",
-        "total_purchases",
-        pct(F.col("total_adds"), F.col("total_visitors")).alias("page_to_cart_pct"),
-        pct(F.col("total_purchases"), F.col("total_adds")).alias("cart_to_order_pct"),
-        pct(F.col("total_purchases"), F.col("total_visitors")).alias("overall_conversion_pct"),
-    )
+    return grouped_funnel(dated, "event_date")
 
 
 def sku_funnel(staged: DataFrame) -> DataFrame:

@@ -2,52 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.math import money_parts, money_total, pct
-from clickmill.operators.funnel import STEPS
+from clickmill.functions.math import money_sum
+from clickmill.functions.time import utc_date, utc_hour
+from clickmill.operators.funnel import conversion_funnel, grouped_funnel
 from clickmill.schemas import ORDER_PLACED
 
 
 def funnel_and_revenue(staged: DataFrame) -> DataFrame:
     """Funnel, orders and revenue of all events and per UTC date, UTC hour and SKU.
 
-    Two aggregates serve all groupings: by (group, user), which shrinks busy
-    users before the shuffle, then by group. The row for all events is there
-    even without any.
+    Each grouping reads the table on its own and keeps only flags per user, so
+    that a task holds one short entry for each of its rows at most. Orders and
+    revenue need no users and are added up straight per group. The row for all
+    events is there even without any.
     """
-    def group(name: str, value):
-        return F.struct(F.lit(name).alias("grouping"), value.cast("string").alias("group_value"))
-
-    groups = F.filter(
-        F.array(
-            group("all", F.lit(None)),
-            group("date", F.date_format("event_at", "yyyy-MM-dd")),
-            group("hour", F.date_format("event_at", "yyyy-MM-dd HH:00")),
-            group("sku", F.col("sku")),
-        ),
-        lambda g: (g["grouping"] == "all") | g["group_value"].isNotNull(),
-    )
-    is_order = F.col("event_type") == ORDER_PLACED
-    parts = money_parts(F.when(is_order, F.col("price")))
-    per_user = staged.select("user_id", "event_type", "price", F.inline(groups)).groupBy("grouping", "group_value", "user_id").agg(
-        *[F.bool_or(F.col("event_type") == event_type).alias(step) for event_type, step in STEPS],
-        F.count_if(is_order).alias("orders"),
-        *[F.sum(part).alias(f"_{name}") for name, part in parts.items()],
-    )
-    totals = per_user.groupBy("grouping", "group_value").agg(
-        F.count_if("saw_page").alias("total_visitors"),
-        F.count_if("added_to_cart").alias("total_adds"),
-        F.count_if("purchased").alias("total_purchases"),
-        F.sum("orders").alias("orders"),
-        money_total({name: F.sum(f"_{name}") for name in parts}).alias("revenue"),
-    )
-    always = staged.sparkSession.range(1).select(F.lit("all").alias("grouping"))
-    return totals.join(always, "grouping", "full").select(
-        "grouping", "group_value", "total_visitors", "total_adds", "total_purchases",
-        pct(F.col("total_adds"), F.col("total_visitors")).alias("page_to_cart_pct"),
-        pct(F.col("total_purchases"), F.col("total_adds")).alias("cart_to_order_pct"),
-        pct(F.col("total_purchases"), F.col("total_visitors")).alias("overall_conversion_pct"),
-        F.coalesce("orders", F.lit(0)).alias("orders"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    values = {
+        "date": (utc_date(F.col("event_at")), lambda value: F.date_format(value, "yyyy-MM-dd")),
+        "hour": (utc_hour(F.col("event_at")), lambda value: F.date_format(value, "yyyy-MM-dd HH:00")),
+        "sku": (F.col("sku"), lambda value: value),
+    }
+
+    def named(name: str, value: Column) -> list[Column]:
+        return [F.lit(name).alias("grouping"), value.cast("string").alias("group_value")]
+
+    reports = conversion_funnel(staged).select(*named("all", F.lit(None)), "*")
+    orders = staged.where(F.col("event_type") == ORDER_PLACED)
+    sales = [F.count("*").alias("orders"), money_sum(F.col("price")).alias("revenue")]
+    sold = orders.agg(*sales).select(*named("all", F.lit(None)), "*")
+    for name, (value, text) in values.items():
+        funnel = grouped_funnel(staged.withColumn("value", value).where("value is not null"), "value")
+        reports = reports.union(funnel.select(*named(name, text(F.col("value"))), *funnel.columns[1:]))
+        per_value = orders.groupBy(value.alias("value")).agg(*sales).where("value is not null")
+        sold = sold.union(per_value.select(*named(name, text(F.col("value"))), "orders", "revenue"))
+    same_group = (reports["grouping"] == sold["grouping"]) & reports["group_value"].eqNullSafe(sold["group_value"])
+    return reports.join(sold, same_group, "left").select(
+        *[reports[name] for name in reports.columns],
+        F.coalesce(sold["orders"], F.lit(0)).alias("orders"), F.coalesce(sold["revenue"], F.lit(0.0)).alias("revenue"),
     )

@@ -117,6 +117,14 @@ def test_reports_from_the_stored_table(spark, warehouse, raw, workdir):
     assert "parse_json" not in report._jdf.queryExecution().toString()
 
 
+def test_reports_from_the_stored_table_keep_little_per_user(spark, small_dir, workdir):
+    report = jobs.staged_reports_from_table(spark, small_dir, target=workdir)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    per_user = [line for line in plan.splitlines() if "Aggregate [" in line and "user_id" in line.split("], [")[0]]
+    assert len(per_user) == 4 and not any("sum(" in line or "price" in line for line in per_user)
+    assert "Generate" not in plan  # no task holds a user once per kind of group
+
+
 def test_erased_users_leave_no_variant(spark, warehouse, raw, workdir):
     kept = [
         tuple(r.values()) for r, p in zip(raw, brute.parsed(raw))
